@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from posada.operators import analytics, audits, billing, operations, sales
+from posada.operators import analytics, audits, billing, operations, risk, sales
 from posada.sources.tables import Tables
 
 
@@ -164,3 +164,9 @@ def best_seller(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text lines of the sales job."""
     return sales.store_sales_report(Tables(spark, tables_dir).ventas)
+
+
+def cancellation_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancellation risk of evaluation and active bookings."""
+    t = Tables(spark, tables_dir)
+    return risk.cancellation_risk_scores(t.reservas, t.habitaciones, t.huesped_reserva)
