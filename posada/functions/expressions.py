@@ -24,20 +24,23 @@ def col(c: str | Column) -> Column:
 def is_live_booking(estado: str | Column = "estado") -> Column:
     """A booking counts as live unless its status is NULL or exactly 'cancelada'.
 
-    The comparison is exact: 'Cancelada' or 'cancelada ' are live.
+    The comparison is exact: 'Cancelada' or 'cancelada ' are live.  Written as
+    ``IS NOT NULL AND <>`` so it is never NULL and the scan can push it down.
     """
-    return F.coalesce(col(estado) != F.lit(CANCELLED), F.lit(False))
+    c = col(estado)
+    return c.isNotNull() & (c != F.lit(CANCELLED))
 
 
 def is_live_charge(anulado: str | Column = "anulado") -> Column:
-    """A charge line is live when ``anulado = 0``; a NULL flag is not live."""
-    return F.coalesce(col(anulado) == F.lit(0), F.lit(False))
+    """A charge line is live when ``anulado = 0``; a NULL flag is not live (never NULL)."""
+    c = col(anulado)
+    return c.isNotNull() & (c == F.lit(0))
 
 
 def is_unpaid_live_charge(anulado: str | Column = "anulado",
                           pagado: str | Column = "pagado") -> Column:
-    """``anulado = 0 AND pagado = 0``; NULL flags fail the test."""
-    return F.coalesce((col(anulado) == F.lit(0)) & (col(pagado) == F.lit(0)), F.lit(False))
+    """``anulado = 0 AND pagado = 0``; NULL flags fail the test (never NULL)."""
+    return is_live_charge(anulado) & col(pagado).isNotNull() & (col(pagado) == F.lit(0))
 
 
 def year_of(d: str | Column) -> Column:

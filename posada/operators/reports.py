@@ -117,7 +117,7 @@ def service_amount_per_booking(consumo: DataFrame, unpaid_only: bool = False) ->
     """
     lines = live_charges(consumo)
     if unpaid_only:
-        lines = lines.filter(F.coalesce(F.col("pagado") == 0, F.lit(False)))
+        lines = lines.filter(F.col("pagado").isNotNull() & (F.col("pagado") == 0))
     return (lines.groupBy("id_reserva")
             .agg(F.sum(line_amount()).alias("importe_servicios")))
 
