@@ -68,6 +68,12 @@ def bill_errors(reservas: DataFrame, habitaciones: DataFrame) -> DataFrame:
             .select("id_reserva", "id_habitacion", F.lit("habitacion_inexistente").alias("motivo")))
 
 
+RESERVATION_BILL_ERRORS_SQL = """
+SELECT id_reserva, id_habitacion, 'habitacion_inexistente' AS motivo FROM reservas
+WHERE id_habitacion IS NULL OR id_habitacion NOT IN (SELECT id FROM habitaciones)
+"""
+
+
 def outstanding_balances(reservas: DataFrame, habitaciones: DataFrame,
                          consumo: DataFrame) -> DataFrame:
     """Full room cost plus live unpaid charges of every booking whose room exists.

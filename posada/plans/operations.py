@@ -170,3 +170,9 @@ def cancellation_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cancellation risk of evaluation and active bookings."""
     t = Tables(spark, tables_dir)
     return risk.cancellation_risk_scores(t.reservas, t.habitaciones, t.huesped_reserva)
+
+
+def reservation_bill_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings that cannot be billed because their room no longer exists."""
+    t = Tables(spark, tables_dir)
+    return billing.bill_errors(t.reservas, t.habitaciones)

@@ -90,3 +90,17 @@ def test_operation_writes_new_snapshots(spark, scratch):
     assert os.path.exists(os.path.join(out, "rechazadas_admit_reservations.parquet"))
     with pytest.raises(ValueError):
         pm.apply_operation(spark, "void_charges", tables, tables)
+
+
+def test_snapshot_copies_every_row_typed_by_key_range(spark, scratch):
+    from posada.plans.snapshots import OPERATIONAL, snapshot_tables
+    tables = data_dir("sf0.001")
+    readers = {n: (lambda n=n: read_table(spark, tables, n, keep_password=True))
+               for n in OPERATIONAL}
+    summary = {r.tabla: r for r in snapshot_tables(spark, readers, scratch, 3).collect()}
+    for name in OPERATIONAL:
+        source = read_table(spark, tables, name, keep_password=True)
+        copy = read_table(spark, scratch, name, keep_password=True)
+        assert summary[name].filas == source.count() == copy.count()
+        assert copy.schema == source.schema
+        assert summary[name].archivos <= 3
