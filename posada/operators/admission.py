@@ -10,46 +10,58 @@ decide.  The plan:
 3. the survivors of each room are cut into *islands*: maximal runs of requests
    whose date ranges chain into each other when sorted by check-in.  Requests in
    different islands never overlap, so each island is decided alone: a greedy
-   pass in ``seq`` order with ``applyInPandas``.  Memory is bounded by one island,
+   pass in ``seq`` order (``map_sorted_groups``).  Memory is bounded by one island,
    not one room or the whole log.
 """
 
 from __future__ import annotations
 
 import bisect
+import sys
 
-import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from posada.functions.expressions import is_live_booking
+from posada.functions.grouped import map_sorted_groups
 from posada.functions.intervals import overlap_join
-from posada.sources.schemas import MONEY
 from posada.operators.maintenance import Outcome, first_failure, next_id, requests_of, with_flag
+from posada.sources.schemas import MONEY
+
+# The per-group functions below run in Python workers; ship them by value so the
+# workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ISLAND_RESULT = T.StructType([T.StructField("seq", T.LongType()),
                                T.StructField("_admitted", T.BooleanType())])
 
 
-def _greedy_island(pdf: pd.DataFrame) -> pd.DataFrame:
+def _greedy_island(rows: list[dict]) -> list[dict]:
     """Admit requests of one island in ``seq`` order unless they overlap an admitted one.
 
     Admitted stays never overlap each other, so they are kept sorted by check-in
     and a new stay only has to be compared with its two neighbours.
     """
-    pdf = pdf.sort_values("seq")
     starts: list[int] = []
     ends: list[int] = []
-    admitted = []
-    for s, e in zip(pdf["_ini"].tolist(), pdf["_fin"].tolist()):
+    out = []
+    for r in sorted(rows, key=lambda r: r["seq"]):
+        s, e = r["_ini"], r["_fin"]
         i = bisect.bisect_left(starts, s)
         clash = (i > 0 and ends[i - 1] > s) or (i < len(starts) and starts[i] < e)
         if not clash:
             starts.insert(i, s)
             ends.insert(i, e)
-        admitted.append(not clash)
-    return pd.DataFrame({"seq": pdf["seq"].astype("int64").values, "_admitted": admitted})
+        out.append({"seq": r["seq"], "_admitted": not clash})
+    return out
+
+
+def decide_islands(free: DataFrame) -> DataFrame:
+    """``seq`` and ``_admitted`` of requests (``seq``, ``id_habitacion``, ``_ini``, ``_fin``)."""
+    return map_sorted_groups(_islands(free), ["id_habitacion", "_island"], ["seq"],
+                             _greedy_island, _ISLAND_RESULT)
 
 
 def _islands(candidates: DataFrame) -> DataFrame:
@@ -98,8 +110,7 @@ def admit_reservations(solicitudes: DataFrame, reservas: DataFrame, usuarios: Da
     free = (candidates.join(blocked, "seq", "left_anti")
             .select("seq", "id_habitacion", F.unix_date("r_inicio").alias("_ini"),
                     F.unix_date("r_fin").alias("_fin")))
-    decided = (_islands(free).groupBy("id_habitacion", "_island")
-               .applyInPandas(_greedy_island, _ISLAND_RESULT))
+    decided = decide_islands(free)
 
     base = next_id(reservas, "id_reserva")
     out = (req.join(decided, "seq", "left").crossJoin(F.broadcast(base))

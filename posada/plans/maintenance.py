@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from posada.operators import admission, catalog, maintenance
+from posada.operators import admission, catalog, maintenance, request_log
 from posada.operators.maintenance import Outcome
 from posada.sources.sinks import write_snapshot
 from posada.sources.tables import Tables
@@ -84,7 +84,14 @@ def _delete_catalog_rows(t: Tables) -> Outcome:
     return catalog.delete_catalog_rows(t.cambios_catalogo, users, t.habitaciones, t.servicios)
 
 
+def _apply_request_log(t: Tables) -> Outcome:
+    return request_log.apply_request_log(t.solicitudes, t.reservas, t.huesped_reserva,
+                                         t.consumo_servicio, t.habitaciones, t.usuarios,
+                                         t.servicios)
+
+
 OPERATIONS: dict[str, Callable[[Tables], Outcome]] = {
+    "apply_request_log": _apply_request_log,
     "validate_reservations": _validate_reservations,
     "validate_charges": _validate_charges,
     "void_charges": _void_charges,
@@ -188,3 +195,8 @@ def update_catalog_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def delete_catalog_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows deleted and requests without effect per catalog table."""
     return _delete_catalog_rows(Tables(spark, tables_dir)).result
+
+
+def apply_request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome of every request when the whole log is replayed in order."""
+    return _apply_request_log(Tables(spark, tables_dir)).result
