@@ -23,6 +23,17 @@ from posada.functions.intervals import overlap_join
 from posada.functions.numbering import sequence_number
 
 
+def lookup(keys: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Rows of ``table`` for a batch of ``keys`` (one column named ``key``), with ``encontrado``.
+
+    Every requested key gives at least one row; a missing key gives NULL columns
+    and ``encontrado`` false, the batch form of a not-found answer.
+    """
+    found = table.withColumn("encontrado", F.lit(True))
+    return (keys.select(key).join(found, key, "left")
+            .withColumn("encontrado", F.coalesce(F.col("encontrado"), F.lit(False))))
+
+
 def reservation_guests(huesped_reserva: DataFrame, reservas: DataFrame,
                        usuarios: DataFrame) -> DataFrame:
     """Guest rows of existing bookings with the person's name and email.

@@ -85,3 +85,8 @@ def dashboard_top_users(frequent: DataFrame, n: int = 10) -> DataFrame:
     ranked = head.withColumn("posicion", F.row_number().over(order).cast("int"))
     return ranked.select("posicion", "anio", "mes", "id", "nombre_completo", "rol",
                          "total_estadias").orderBy("posicion")
+
+
+def report_head(report: DataFrame, order: list, n: int = 20) -> DataFrame:
+    """The first ``n`` rows of a report in ``order`` (a preview; the limit is the feature)."""
+    return report.orderBy(*order).limit(n)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from posada.functions.expressions import nights
 from posada.functions.numbering import sequence_number
+from posada.session import ensure_checkpoint_dir
 
 CUTOFF = dt.date(2026, 1, 1)
 NUMERIC = ["antelacion", "noches", "capacidad", "precio", "personas", "reservas_previas",
@@ -82,7 +83,10 @@ def _pipeline() -> Pipeline:
 def score_bookings(reservas: DataFrame, habitaciones: DataFrame, huesped_reserva: DataFrame,
                    cutoff: dt.date = CUTOFF) -> DataFrame:
     """Scores of evaluation and active bookings, with the evaluation rows' ``label``."""
-    feats = booking_features(reservas, habitaciones, huesped_reserva)
+    # Every pipeline stage scans the features; materialise them once in the shared
+    # checkpoint folder instead of recomputing the joins per stage and iteration.
+    ensure_checkpoint_dir(reservas.sparkSession)
+    feats = booking_features(reservas, habitaciones, huesped_reserva).checkpoint(eager=True)
     labelled = feats.filter(F.col("label").isNotNull())
     train = labelled.filter(F.col("fecha_inicio") < F.lit(cutoff))
     model = _pipeline().fit(train)

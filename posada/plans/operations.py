@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from posada.operators import analytics, audits, billing, operations, risk, sales
-from posada.sources.tables import Tables
+from posada.sources.sinks import write_text_lines
+from posada.sources.tables import TABLE_NAMES, Tables, read_sales_text
 
 
 def status_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,3 +177,28 @@ def reservation_bill_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bookings that cannot be billed because their room no longer exists."""
     t = Tables(spark, tables_dir)
     return billing.bill_errors(t.reservas, t.habitaciones)
+
+
+def publish_store_sales(spark: SparkSession, sales_path: str, out_dir: str) -> DataFrame:
+    """The whole sales job: read the headerless text file, write three text folders.
+
+    ``{out_dir}/totales`` gets ``producto,total`` per product, ``{out_dir}/total`` the
+    ``Total tienda`` line and ``{out_dir}/mas_vendido`` the best seller, each
+    replaced as a whole.  Returns the lines written.
+    """
+    lines = sales.store_sales_report(read_sales_text(spark, sales_path))
+    for archivo in ("totales", "total", "mas_vendido"):
+        write_text_lines(lines.filter(lines.archivo == archivo), f"{out_dir.rstrip('/')}/{archivo}")
+    return lines
+
+
+def sql_over_tables(spark: SparkSession, tables_dir: str, query: str,
+                    args: dict[str, object] | None = None) -> DataFrame:
+    """Run Spark SQL over the folder's tables, registered as temporary views by name.
+
+    Values are bound as named parameters (``:name`` in the query), never pasted in.
+    """
+    t = Tables(spark, tables_dir)
+    for name in TABLE_NAMES:
+        t.read(name).createOrReplaceTempView(name)
+    return spark.sql(query, args=args or {})

@@ -11,6 +11,9 @@ from pyspark.sql import types as T
 from posada.sources import schemas
 
 
+TABLE_NAMES = list(schemas.TABLES)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str,
                keep_password: bool = False) -> DataFrame:
     """Scan one Parquet snapshot ``{tables_dir}/{name}.parquet`` with its declared schema.

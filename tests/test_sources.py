@@ -104,3 +104,35 @@ def test_snapshot_copies_every_row_typed_by_key_range(spark, scratch):
         assert summary[name].filas == source.count() == copy.count()
         assert copy.schema == source.schema
         assert summary[name].archivos <= 3
+
+
+def test_sales_job_writes_three_folders(spark, scratch):
+    from posada.plans.operations import publish_store_sales
+    src = os.path.join(scratch, "ventas.txt")
+    with open(src, "w") as fh:
+        # Made-up shop sales lines.
+        fh.write("Té,2.50,2\nPan, 1 ,3,x\nTé,1,1\n")
+    out = os.path.join(scratch, "out")
+    publish_store_sales(spark, src, out)
+    read = {d: sorted(r.value for r in spark.read.text(os.path.join(out, d)).collect())
+            for d in ("totales", "total", "mas_vendido")}
+    assert read == {"totales": ["Pan,3.00", "Té,6.00"], "total": ["Total tienda,9.00"],
+                    "mas_vendido": ["Té,6.00"]}
+
+
+def test_sql_over_tables_binds_parameters(spark):
+    from posada.plans.operations import sql_over_tables
+    df = sql_over_tables(spark, data_dir("sf0.001"),
+                         "SELECT COUNT(*) AS n FROM reservas WHERE estado = :estado",
+                         {"estado": "cancelada"})
+    want = read_table(spark, data_dir("sf0.001"), "reservas").filter("estado = 'cancelada'")
+    assert df.first().n == want.count()
+
+
+def test_lookup_flags_missing_keys(spark):
+    from posada.operators.audits import lookup
+    table = read_table(spark, data_dir("sf0.001"), "habitaciones")
+    some = table.select("id").limit(2).collect()
+    keys = spark.createDataFrame([(r.id,) for r in some] + [(-5,)], "id long")
+    got = {r.id: r.encontrado for r in lookup(keys, table, "id").collect()}
+    assert got == {some[0].id: True, some[1].id: True, -5: False}
