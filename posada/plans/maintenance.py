@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from posada.operators import admission, catalog, maintenance, request_log
+from posada.operators import admission, billing, catalog, maintenance, request_log
 from posada.operators.maintenance import Outcome
 from posada.sources.sinks import write_snapshot
 from posada.sources.tables import Tables
@@ -90,7 +90,31 @@ def _apply_request_log(t: Tables) -> Outcome:
                                          t.servicios)
 
 
+def _reservation_bills(t: Tables) -> Outcome:
+    return Outcome(result=billing.reservation_bills(t.reservas, t.habitaciones,
+                                                    t.consumo_servicio),
+                   tables={"facturas": billing.reservation_bills(t.reservas, t.habitaciones,
+                                                                 t.consumo_servicio)},
+                   rejected=billing.bill_errors(t.reservas, t.habitaciones))
+
+
+def _outstanding_balances(t: Tables) -> Outcome:
+    balances = billing.outstanding_balances(t.reservas, t.habitaciones, t.consumo_servicio)
+    return Outcome(result=balances, tables={"saldos": balances},
+                   rejected=billing.bill_errors(t.reservas, t.habitaciones))
+
+
+def _refresh_totals(t: Tables) -> Outcome:
+    return Outcome(result=billing.refresh_totals(t.reservas, t.habitaciones, t.consumo_servicio),
+                   tables={"reservas": billing.refreshed_bookings(t.reservas, t.habitaciones,
+                                                                  t.consumo_servicio)},
+                   rejected=billing.bill_errors(t.reservas, t.habitaciones))
+
+
 OPERATIONS: dict[str, Callable[[Tables], Outcome]] = {
+    "reservation_bills": _reservation_bills,
+    "outstanding_balances": _outstanding_balances,
+    "refresh_totals": _refresh_totals,
     "apply_request_log": _apply_request_log,
     "validate_reservations": _validate_reservations,
     "validate_charges": _validate_charges,

@@ -136,3 +136,13 @@ def test_lookup_flags_missing_keys(spark):
     keys = spark.createDataFrame([(r.id,) for r in some] + [(-5,)], "id long")
     got = {r.id: r.encontrado for r in lookup(keys, table, "id").collect()}
     assert got == {some[0].id: True, some[1].id: True, -5: False}
+
+
+def test_bills_job_writes_bills_and_errors(spark, scratch):
+    tables = data_dir("sf0.001")
+    out = os.path.join(scratch, "bills")
+    outcome = pm.apply_operation(spark, "reservation_bills", tables, out)
+    bills = spark.read.parquet(os.path.join(out, "facturas.parquet"))
+    errors = spark.read.parquet(os.path.join(out, "rechazadas_reservation_bills.parquet"))
+    assert bills.count() + errors.count() == read_table(spark, tables, "reservas").count()
+    assert outcome.result.count() == bills.count()

@@ -87,6 +87,14 @@ def test_stream_matches_reconciliation_across_restarts(spark, scratch):
     assert_same_rows(spark_rows(_flat(live.select("window", "nombre_servicio",
                                                   "total_consumido", "ingresos_generados"))),
                      spark_rows(_flat(reconcile.stream_live_service_totals(stored))))
+    from posada.plans.streaming import publish_latest_windows
+    snaps = publish_latest_windows(spark, out, os.path.join(scratch, "snap"))
+    assert_same_rows(spark_rows(_flat(snaps["service_windows"])),
+                     spark_rows(_flat(reconcile.latest_service_window(
+                         reconcile.stream_service_windows(stored)))))
+    assert_same_rows(spark_rows(_flat(snaps["activity_windows"])),
+                     spark_rows(_flat(reconcile.latest_activity_window(
+                         reconcile.stream_activity_windows(stored)))))
     live_act = charges.latest_updates(spark, os.path.join(out, "live_activity_totals"),
                                       ["window"])
     assert_same_rows(spark_rows(_flat(live_act.select("window", "total_eventos",
@@ -110,3 +118,17 @@ def test_reconciliation_rules(spark):
     backfill = reconcile.activity_window_backfill(stored)
     readable = stored.filter(F.col("timestamp").rlike("^2026")).count()
     assert backfill.agg(F.sum("total_eventos")).first()[0] == readable
+
+
+def test_csv_event_files_are_read_with_the_guest_column_renamed(spark, scratch):
+    inp, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    os.makedirs(inp)
+    header = ("id_consumo,id_reserva,id_huesped_reserva,id_servicio,nombre_servicio,"
+              "precio_aplicado,cantidad,total,timestamp\n")
+    rows = ["1,7,70,3,Spa,10.0,1,10.0,2026-07-01T10:00:10\n",
+            "2,7,70,3,Spa,10.0,2,20.0,2026-07-01T10:05:00\n"]
+    with open(os.path.join(inp, "e.csv"), "w") as fh:
+        fh.write(header + "".join(rows))
+    charges.run_charge_stream(spark, inp, out, ckpt, queries=("activity_windows",), fmt="csv")
+    got = spark.read.parquet(os.path.join(out, "activity_windows")).collect()
+    assert [(r.window.start.strftime("%H:%M"), r.total_eventos) for r in got] == [("10:00", 1)]
