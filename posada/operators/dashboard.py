@@ -34,10 +34,17 @@ def dashboard_kpis(occupancy: DataFrame, revenue: DataFrame, cancellation: DataF
     return occ.crossJoin(rev).crossJoin(can).crossJoin(fre)
 
 
+def report_totals(report: DataFrame, by: str, measure: str) -> DataFrame:
+    """``measure`` summed per value of ``by`` (exact text for strings): a chart series.
+
+    NULL measures are skipped; a group whose measures are all NULL sums to NULL.
+    """
+    return report.groupBy(by).agg(F.sum(measure).cast("long").alias(measure))
+
+
 def chart_reservations_by_month(monthly: DataFrame) -> DataFrame:
     """Bookings per calendar month number summed across years."""
-    return (monthly.groupBy("mes").agg(F.sum("total_reservas").cast("long").alias("total_reservas"))
-            .orderBy("mes"))
+    return report_totals(monthly, "mes", "total_reservas").orderBy("mes")
 
 
 CHART_RESERVATIONS_BY_MONTH_SQL = """
@@ -48,7 +55,7 @@ FROM reservas GROUP BY 1 ORDER BY 1
 
 def chart_bookings_by_room_type(popular: DataFrame) -> DataFrame:
     """Live bookings per room type (exact text) summed over all months."""
-    return (popular.groupBy("tipo").agg(F.sum("total_reservas").cast("long").alias("total_reservas"))
+    return (report_totals(popular, "tipo", "total_reservas")
             .orderBy(F.desc("total_reservas"), "tipo"))
 
 
@@ -62,15 +69,13 @@ GROUP BY 1 ORDER BY 2 DESC, 1
 
 def chart_units_by_service(top_services: DataFrame) -> DataFrame:
     """Units per catalog name summed over each month's top rows."""
-    return (top_services.groupBy("nombre")
-            .agg(F.sum("total_consumido").cast("long").alias("total_consumido"))
+    return (report_totals(top_services, "nombre", "total_consumido")
             .orderBy(F.desc_nulls_last("total_consumido"), "nombre"))
 
 
 def chart_visits_by_guest(visits: DataFrame) -> DataFrame:
     """Guest listings per full name (exact text) summed over all months."""
-    return (visits.groupBy("nombre_completo")
-            .agg(F.sum("total_visitas").cast("long").alias("total_visitas"))
+    return (report_totals(visits, "nombre_completo", "total_visitas")
             .orderBy(F.desc("total_visitas"), "nombre_completo"))
 
 

@@ -68,40 +68,52 @@ def next_id(table: DataFrame, key: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ingest checks
 
+def validate_rows(df: DataFrame, rules: list[tuple[Column, str]], key: str, table: str,
+                  defaults: dict[str, Column] | None = None,
+                  shown: list[str] | None = None) -> Outcome:
+    """Fill ``defaults``, then check ``rules`` in order; ``motivo`` is the first broken.
+
+    ``tables`` holds the valid rows under ``table`` and the others, with their
+    ``motivo``, under ``{table}_cuarentena``; ``result`` has ``key``, ``valido``,
+    ``motivo`` and the ``shown`` columns.
+    """
+    filled = df
+    for name, value in (defaults or {}).items():
+        filled = filled.withColumn(name, value)
+    checked = filled.withColumn("motivo", first_failure(*rules))
+    return Outcome(
+        result=checked.select(key, F.col("motivo").isNull().alias("valido"), "motivo",
+                              *(shown or [])),
+        tables={table: checked.filter(F.col("motivo").isNull()).drop("motivo"),
+                f"{table}_cuarentena": checked.filter(F.col("motivo").isNotNull())})
+
+
 def validate_reservations(reservas: DataFrame) -> Outcome:
     """Ingest check of bookings: NULL required fields, status outside the four, end before start.
 
     Zero-night stays pass.  ``tables`` holds the curated rows (unchanged) and the
     quarantined rows with their ``motivo``.
     """
-    motivo = first_failure(
+    rules = [
         (F.col("id_cliente").isNull() | F.col("id_habitacion").isNull()
          | F.col("fecha_inicio").isNull() | F.col("fecha_fin").isNull(), "campo_nulo"),
         (F.col("estado").isNull() | ~F.col("estado").isin(*ESTADOS_RESERVA), "estado_invalido"),
-        (F.col("fecha_fin") < F.col("fecha_inicio"), "fechas_invertidas"))
-    checked = reservas.withColumn("motivo", motivo)
-    return Outcome(
-        result=checked.select("id_reserva", F.col("motivo").isNull().alias("valido"), "motivo"),
-        tables={"reservas": checked.filter(F.col("motivo").isNull()).drop("motivo"),
-                "reservas_cuarentena": checked.filter(F.col("motivo").isNotNull())})
+        (F.col("fecha_fin") < F.col("fecha_inicio"), "fechas_invertidas")]
+    return validate_rows(reservas, rules, "id_reserva", "reservas")
 
 
 def validate_charges(consumo: DataFrame) -> Outcome:
     """Ingest check of charge lines after defaults (NULL quantity 1, NULL flags 0)."""
-    filled = (consumo.withColumn("cantidad", F.coalesce("cantidad", F.lit(1)))
-              .withColumn("anulado", F.coalesce("anulado", F.lit(0)))
-              .withColumn("pagado", F.coalesce("pagado", F.lit(0))))
-    motivo = first_failure(
+    defaults = {"cantidad": F.coalesce("cantidad", F.lit(1)),
+                "anulado": F.coalesce("anulado", F.lit(0)),
+                "pagado": F.coalesce("pagado", F.lit(0))}
+    rules = [
         (F.col("id_reserva").isNull() | F.col("id_servicio").isNull()
          | F.col("nombre_servicio").isNull() | F.col("precio_aplicado").isNull(), "campo_nulo"),
         (~F.col("anulado").isin(0, 1) | ~F.col("pagado").isin(0, 1), "bandera_invalida"),
-        (F.col("cantidad") < 0, "cantidad_negativa"))
-    checked = filled.withColumn("motivo", motivo)
-    return Outcome(
-        result=checked.select("id_consumo", F.col("motivo").isNull().alias("valido"), "motivo",
-                              "cantidad", "anulado", "pagado"),
-        tables={"consumo_servicio": checked.filter(F.col("motivo").isNull()).drop("motivo"),
-                "consumo_servicio_cuarentena": checked.filter(F.col("motivo").isNotNull())})
+        (F.col("cantidad") < 0, "cantidad_negativa")]
+    return validate_rows(consumo, rules, "id_consumo", "consumo_servicio", defaults,
+                         ["cantidad", "anulado", "pagado"])
 
 
 # ------------------------------------------------------------- charge flags

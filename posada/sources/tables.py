@@ -113,6 +113,14 @@ def read_report(spark: SparkSession, report_dir: str, schema: T.StructType) -> D
             .csv(report_dir))
 
 
+def union_parts(*parts: DataFrame) -> DataFrame:
+    """Concatenate frames by column name, keeping duplicates; missing columns are NULL."""
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out
+
+
 def read_sales_text(spark: SparkSession, path: str) -> DataFrame:
     """Headerless ``producto,precio,cantidad`` text lines, one ``linea`` per row."""
     return spark.read.text(path).withColumnRenamed("value", "linea")

@@ -146,3 +146,11 @@ def test_bills_job_writes_bills_and_errors(spark, scratch):
     errors = spark.read.parquet(os.path.join(out, "rechazadas_reservation_bills.parquet"))
     assert bills.count() + errors.count() == read_table(spark, tables, "reservas").count()
     assert outcome.result.count() == bills.count()
+
+
+def test_union_parts_keeps_duplicates_and_fills_missing_columns(spark):
+    from posada.sources.tables import union_parts
+    a = spark.createDataFrame([(1, "x"), (1, "x")], "k int, v string")
+    b = spark.createDataFrame([(2,)], "k int")
+    got = sorted((r.k, r.v) for r in union_parts(a, b).collect())
+    assert got == [(1, "x"), (1, "x"), (2, None)]
