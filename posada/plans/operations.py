@@ -182,13 +182,15 @@ def reservation_bill_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_store_sales(spark: SparkSession, sales_path: str, out_dir: str) -> DataFrame:
     """The whole sales job: read the headerless text file, write three text folders.
 
-    ``{out_dir}/totales`` gets ``producto,total`` per product, ``{out_dir}/total`` the
-    ``Total tienda`` line and ``{out_dir}/mas_vendido`` the best seller, each
-    replaced as a whole.  Returns the lines written.
+    ``{out_dir}/totales`` gets ``producto,total`` per product (as many files as
+    tasks: it grows with the catalogue), ``{out_dir}/total`` the ``Total tienda``
+    line and ``{out_dir}/mas_vendido`` the best seller (one small file each), each
+    folder replaced as a whole.  Returns the lines written.
     """
     lines = sales.store_sales_report(read_sales_text(spark, sales_path))
     for archivo in ("totales", "total", "mas_vendido"):
-        write_text_lines(lines.filter(lines.archivo == archivo), f"{out_dir.rstrip('/')}/{archivo}")
+        write_text_lines(lines.filter(lines.archivo == archivo), f"{out_dir.rstrip('/')}/{archivo}",
+                         single_file=archivo != "totales")
     return lines
 
 

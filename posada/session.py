@@ -26,7 +26,12 @@ DEFAULT_CONF = {
 def build_session(master: str | None = None, app_name: str = "posada",
                   shuffle_partitions: int | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """Return a session with the settings the jobs expect (UTC session zone, AQE on)."""
+    """Return a session with the settings the jobs expect (UTC session zone, AQE on).
+
+    On a cluster, also size ``spark.sql.shuffle.partitions`` (or rely on AQE's
+    coalescing from a generous value) and ``spark.sql.files.maxPartitionBytes`` so
+    one task's share of the largest table fits executor memory.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

@@ -12,7 +12,9 @@ windows, per service name and overall.  Four queries share the logic:
   its batch id, so the last value per window can be read back at any time.
 
 Each query has its own checkpoint, so a stopped run resumes without losing or
-recounting events.
+recounting events.  The number of state partitions is fixed by
+``spark.sql.shuffle.partitions`` at a query's first run and kept in its
+checkpoint, so size it for the stream's peak rate before starting.
 
 Lateness: an event is dropped when its window end is at or before the watermark.
 Spark judges late rows against the watermark of the *previous* micro-batch and
