@@ -75,16 +75,19 @@ WHERE id_habitacion IS NULL OR id_habitacion NOT IN (SELECT id FROM habitaciones
 
 
 def outstanding_balances(reservas: DataFrame, habitaciones: DataFrame,
-                         consumo: DataFrame) -> DataFrame:
+                         consumo: DataFrame, zero_when_paid: bool = False) -> DataFrame:
     """Full room cost plus live unpaid charges of every booking whose room exists.
 
     The room cost stays in even for a paid booking, as the operations service
-    computes it.
+    computes it; ``zero_when_paid`` drops it for bookings whose status is exactly
+    'pagada'.
     """
     lines = bill_lines(reservas, habitaciones, consumo, unpaid_only=True)
+    room = F.col("total_habitacion")
+    if zero_when_paid:
+        room = F.when(F.coalesce(F.col("estado") == "pagada", F.lit(False)), _zero()).otherwise(room)
     return lines.select("id_reserva",
-                        money(F.col("total_habitacion") + F.col("total_servicios"))
-                        .alias("saldo_pendiente"))
+                        money(room + F.col("total_servicios")).alias("saldo_pendiente"))
 
 
 OUTSTANDING_BALANCES_SQL = """
@@ -132,26 +135,29 @@ LEFT JOIN s ON s.id_reserva = r.id_reserva
 
 
 def refreshed_bookings(reservas: DataFrame, habitaciones: DataFrame,
-                       consumo: DataFrame) -> DataFrame:
+                       consumo: DataFrame, room_only: bool = False) -> DataFrame:
     """The whole bookings table with ``precio_total`` set to the current bill total.
 
     Bookings whose room is missing keep their stored total.  The stored total then
     includes services, so the monthly revenue report counts them twice on such a
-    table, as the operations service does.
+    table, as the operations service does; ``room_only`` stores the room cost
+    alone, which keeps that report free of the double count.
     """
     bills = bill_lines(reservas.select("id_reserva", "id_habitacion", "fecha_inicio",
                                        "fecha_fin"), habitaciones, consumo)
-    totals = bills.select("id_reserva",
-                          (F.col("total_habitacion") + F.col("total_servicios"))
-                          .alias("nuevo_total"))
+    total = F.col("total_habitacion")
+    if not room_only:
+        total = total + F.col("total_servicios")
+    totals = bills.select("id_reserva", total.alias("nuevo_total"))
     cols = [F.coalesce(F.col("nuevo_total"), F.col("precio_total")).alias("precio_total")
             if c == "precio_total" else F.col(c) for c in reservas.columns]
     return reservas.join(totals, "id_reserva", "left").select(*cols)
 
 
-def refresh_totals(reservas: DataFrame, habitaciones: DataFrame, consumo: DataFrame) -> DataFrame:
+def refresh_totals(reservas: DataFrame, habitaciones: DataFrame, consumo: DataFrame,
+                   room_only: bool = False) -> DataFrame:
     """``id_reserva`` and the refreshed ``precio_total`` of every booking."""
-    return refreshed_bookings(reservas, habitaciones, consumo).select(
+    return refreshed_bookings(reservas, habitaciones, consumo, room_only).select(
         "id_reserva", money("precio_total").alias("precio_total"))
 
 

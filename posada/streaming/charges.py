@@ -102,17 +102,25 @@ def write_closed_windows(agg: DataFrame, path: str, checkpoint: str, name: str,
 
 
 def write_updates(agg: DataFrame, path: str, checkpoint: str, name: str,
-                  available_now: bool = True) -> StreamingQuery:
-    """Emit the windows changed by each micro-batch, appending them with ``batch_id``.
+                  available_now: bool = True, sink: str = "parquet") -> StreamingQuery:
+    """Emit the windows changed by each micro-batch.
 
-    A retried batch rewrites its own ``batch_id`` partition, so replays after a
-    failure do not duplicate rows.
+    ``sink='parquet'`` appends each batch under ``{path}/batch_id=N``; a retried
+    batch rewrites its own partition, so replays after a failure do not duplicate
+    rows.  ``'memory'`` keeps the updates in a table named ``name`` and
+    ``'console'`` prints them, for watching a stream by hand.
     """
-    def sink(batch: DataFrame, batch_id: int) -> None:
+    def to_parquet(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     writer = (agg.writeStream.queryName(name).outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(sink))
+              .option("checkpointLocation", checkpoint))
+    if sink == "parquet":
+        writer = writer.foreachBatch(to_parquet)
+    elif sink in ("memory", "console"):
+        writer = writer.format(sink)
+    else:
+        raise ValueError(f"unsupported sink {sink!r}")
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -290,3 +290,37 @@ def test_delete_rows_counts_requests_without_effect(spark):
     got = {r.tabla: (r.filas_eliminadas, r.solicitudes_sin_efecto) for r in out.result.collect()}
     assert got == {"usuarios": (1, 3), "habitaciones": (0, 0), "servicios": (0, 0)}
     assert [r.id for r in out.tables["usuarios"].collect()] == [2]
+
+
+def test_billing_options_for_paid_bookings_and_room_only_totals(spark):
+    res = frame(spark, [booking(1, 1, D(2025, 7, 1), D(2025, 7, 4), "pagada",
+                                total=Decimal("1.00"))], schemas.RESERVAS)
+    lines = frame(spark, [charge(1, 1, 1, "30.00")], schemas.CONSUMO_SERVICIO)
+    hab = rooms(spark, 1)
+    assert billing.outstanding_balances(res, hab, lines).first().saldo_pendiente == 330.0
+    assert billing.outstanding_balances(res, hab, lines, zero_when_paid=True) \
+        .first().saldo_pendiente == 30.0
+    assert billing.refresh_totals(res, hab, lines).first().precio_total == 330.0
+    assert billing.refresh_totals(res, hab, lines, room_only=True).first().precio_total == 300.0
+
+
+def test_live_updates_to_memory_sink(spark, scratch):
+    import json
+    import os
+
+    from posada.streaming import charges
+    inp = os.path.join(scratch, "in")
+    os.makedirs(inp)
+    with open(os.path.join(inp, "a.json"), "w") as fh:
+        # Made-up charge events.
+        for t, q in (("10:00:10", 1), ("10:00:40", 2)):
+            fh.write(json.dumps({"id_consumo": 1, "id_reserva": 1, "id_huesped": 1,
+                                 "id_servicio": 1, "nombre_servicio": "Spa",
+                                 "precio_aplicado": 1.0, "cantidad": q, "total": float(q),
+                                 "timestamp": f"2026-07-01T{t}"}) + "\n")
+    timed = charges.with_event_time(charges.read_event_stream(spark, inp))
+    query = charges.write_updates(charges.activity_windows(timed), "", os.path.join(scratch, "ck"),
+                                  "live_activity_test", sink="memory")
+    query.awaitTermination()
+    rows = spark.sql("SELECT total_eventos, ingresos_totales FROM live_activity_test").collect()
+    assert [(r.total_eventos, r.ingresos_totales) for r in rows] == [(2, 3.0)]
