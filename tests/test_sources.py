@@ -154,3 +154,13 @@ def test_union_parts_keeps_duplicates_and_fills_missing_columns(spark):
     b = spark.createDataFrame([(2,)], "k int")
     got = sorted((r.k, r.v) for r in union_parts(a, b).collect())
     assert got == [(1, "x"), (1, "x"), (2, None)]
+
+
+def test_command_line_runs_a_query(spark, scratch):
+    from posada.cli import main, query_registry
+    assert {"monthly_revenue", "apply_request_log", "stream_service_windows"} <= set(query_registry())
+    out = os.path.join(scratch, "q")
+    assert main(["query", "monthly_reservations", "--tables", data_dir("sf0.001"),
+                 "--out", out, "--format", "csv"]) == 0
+    rows = spark.read.option("header", True).csv(out).count()
+    assert rows == pr.monthly_reservations(spark, data_dir("sf0.001")).count()
