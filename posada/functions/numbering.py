@@ -59,3 +59,16 @@ def sequence_number(df: DataFrame, order: list[Column], group_cols: list[str] |
     joined = tagged.alias("t").join(slices.alias("s"), cond, "inner")
     number = (F.col("s._seq_offset") + F.col("t._seq_idx") - F.col("s._seq_first") + 1)
     return joined.select(*[F.col(f"t.{c}") for c in df.columns], number.cast("long").alias(name))
+
+
+def top_n_per_group(df: DataFrame, keys: list[str], order: list[Column], n: int,
+                    name: str = "ranking") -> DataFrame:
+    """Rows ranked 1..``n`` within each group of ``keys`` by ``order`` (ties broken by ``order``).
+
+    Spark plans ``row_number() <= n`` with a ``WindowGroupLimit`` on both sides of
+    the shuffle, so each map task forwards at most ``n`` rows per group and a hot
+    group never ships all its rows.
+    """
+    ranked = df.withColumn(name, F.row_number().over(
+        Window.partitionBy(*keys).orderBy(*order)).cast("int"))
+    return ranked.filter(F.col(name) <= n)

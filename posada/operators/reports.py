@@ -11,7 +11,7 @@ join is left to the planner, whose broadcast threshold is the size check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from posada.functions.expressions import (
@@ -23,6 +23,7 @@ from posada.functions.expressions import (
     nights,
     period,
 )
+from posada.functions.numbering import top_n_per_group
 
 
 def live_bookings(reservas: DataFrame) -> DataFrame:
@@ -295,10 +296,8 @@ def monthly_top_services(consumo: DataFrame, reservas: DataFrame, servicios: Dat
            .groupBy("anio", "mes", "id_servicio", "nombre")
            .agg(F.sum("u").alias("total_consumido"), F.sum("a").alias("a"),
                 F.sum("l").alias("veces_solicitado")))
-    rank_w = Window.partitionBy("anio", "mes").orderBy(
-        F.col("total_consumido").desc_nulls_last(), F.col("id_servicio").asc())
-    return (agg.withColumn("ranking", F.row_number().over(rank_w).cast("int"))
-            .filter(F.col("ranking") <= n)
+    order = [F.col("total_consumido").desc_nulls_last(), F.col("id_servicio").asc()]
+    return (top_n_per_group(agg, ["anio", "mes"], order, n)
             .select("anio", "mes", F.col("id_servicio").alias("id"), "nombre",
                     F.col("total_consumido").cast("long").alias("total_consumido"),
                     money("a").alias("ingresos_generados"),
