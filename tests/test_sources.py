@@ -164,3 +164,15 @@ def test_command_line_runs_a_query(spark, scratch):
                  "--out", out, "--format", "csv"]) == 0
     rows = spark.read.option("header", True).csv(out).count()
     assert rows == pr.monthly_reservations(spark, data_dir("sf0.001")).count()
+
+
+def test_report_reader_skips_unreadable_parts(spark, scratch):
+    df = spark.createDataFrame([(2025, 1, 2.0)], SCHEMA)
+    path = os.path.join(scratch, "r")
+    write_report(df, path, ["anio", "mes"])
+    # A made-up damaged part: garbage bytes and a malformed line.
+    with open(os.path.join(path, "part-99999-broken.csv"), "wb") as fh:
+        fh.write(b"anio,mes,total\n\x00\xff\xfe,not,a,row\nabc,1,2\n")
+    got = [tuple(r) for r in read_report(spark, path, SCHEMA).collect()]
+    assert (2025, 1, 2.0) in got
+    assert all(r[0] is not None for r in got)
