@@ -254,7 +254,10 @@ def apply_request_log(solicitudes: DataFrame, reservas: DataFrame, huesped_reser
     booking_req = booking_req.join(rooms, booking_req["id_habitacion"] == rooms["_rid"], "left")
     booking_req = with_flag(booking_req, "id_cliente", usuarios, "id", "_user")
     booking_req = booking_req.join(catalog, booking_req["id_servicio"] == catalog["_sid"], "left")
-    pairs = (huesped_reserva.select("id_reserva", F.col("id_cliente").alias("_pc")).distinct()
+    named_pairs = (booking_req.select("id_reserva", F.col("id_cliente").alias("_pc"))
+                   .filter(F.col("id_reserva").isNotNull() & F.col("_pc").isNotNull()).distinct())
+    pairs = (huesped_reserva.select("id_reserva", F.col("id_cliente").alias("_pc"))
+             .join(named_pairs, ["id_reserva", "_pc"], "left_semi").distinct()
              .withColumn("_listed", F.lit(True)))
     booking_req = booking_req.join(
         pairs, (booking_req["id_reserva"] == pairs["id_reserva"])
