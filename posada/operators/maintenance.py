@@ -176,7 +176,10 @@ def add_companions(solicitudes: DataFrame, reservas: DataFrame, usuarios: DataFr
                                                              "rol")
     req = with_flag(req, "id_reserva", reservas, "id_reserva", "_booking")
     req = with_flag(req, "id_cliente", usuarios, "id", "_user")
-    listed = (huesped_reserva.select("id_reserva", "id_cliente").distinct()
+    named = (req.select("id_reserva", "id_cliente")
+             .filter(F.col("id_reserva").isNotNull() & F.col("id_cliente").isNotNull()).distinct())
+    listed = (huesped_reserva.select("id_reserva", "id_cliente")
+              .join(named, ["id_reserva", "id_cliente"], "left_semi").distinct()
               .withColumn("_listed", F.lit(True)))
     req = req.join(listed, ["id_reserva", "id_cliente"], "left")
     base_ok = F.col("_booking") & (F.coalesce(F.col("rol") == "acompanante", F.lit(False))) \
