@@ -220,7 +220,9 @@ def post_charges(solicitudes: DataFrame, reservas: DataFrame, servicios: DataFra
     """
     req = requests_of(solicitudes, "registrar_consumo").select("seq", "recibido", "id_reserva",
                                                                "id_servicio", "cantidad")
-    bookings = reservas.select(F.col("id_reserva").alias("_rid"), F.col("estado").alias("_estado"))
+    named = req.select("id_reserva").filter(F.col("id_reserva").isNotNull()).distinct()
+    bookings = (reservas.select("id_reserva", "estado").join(named, "id_reserva", "left_semi")
+                .select(F.col("id_reserva").alias("_rid"), F.col("estado").alias("_estado")))
     req = req.join(bookings, req["id_reserva"] == bookings["_rid"], "left")
     catalog = F.broadcast(servicios.select(F.col("id").alias("_sid"), F.col("nombre").alias("_nombre"),
                                            F.col("precio").alias("_precio")))
