@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from posada.operators import reports as _reports
+
 
 def _mean_2dp(c: str):
     # Mean of values already rounded to cents, taken on exact decimals, then half-up.
@@ -95,3 +97,35 @@ def dashboard_top_users(frequent: DataFrame, n: int = 10) -> DataFrame:
 def report_head(report: DataFrame, order: list, n: int = 20) -> DataFrame:
     """The first ``n`` rows of a report in ``order`` (a preview; the limit is the feature)."""
     return report.orderBy(*order).limit(n)
+
+
+CHART_UNITS_BY_SERVICE_SQL = """
+SELECT nombre, CAST(SUM(total_consumido) AS BIGINT) AS total_consumido
+FROM (""" + _reports.MONTHLY_TOP_SERVICES_SQL + """) t GROUP BY nombre
+"""
+
+CHART_VISITS_BY_GUEST_SQL = """
+SELECT nombre_completo, CAST(SUM(total_visitas) AS BIGINT) AS total_visitas
+FROM (""" + _reports.VISIT_FREQUENCY_SQL + """) t GROUP BY nombre_completo
+"""
+
+DASHBOARD_TOP_USERS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY anio, mes, total_estadias DESC, id) AS INTEGER) AS posicion,
+       anio, mes, id, nombre_completo, rol, total_estadias
+FROM (""" + _reports.FREQUENT_GUESTS_SQL + """) t
+ORDER BY anio, mes, total_estadias DESC, id LIMIT 10
+"""
+
+# Means of values already rounded to cents, in integer cents, rounded half-up.
+DASHBOARD_KPIS_SQL = """
+SELECT
+  (SELECT CAST((2 * SUM(CAST(round(ocupacion_porcentaje * 100) AS BIGINT)) + COUNT(ocupacion_porcentaje))
+               // NULLIF(2 * COUNT(ocupacion_porcentaje), 0) AS DOUBLE) / 100
+   FROM (""" + _reports.MONTHLY_OCCUPANCY_SQL + """) o) AS ocupacion_promedio,
+  (SELECT CAST(SUM(CAST(round(ingresos_totales * 100) AS BIGINT)) AS DOUBLE) / 100
+   FROM (""" + _reports.MONTHLY_REVENUE_SQL + """) r) AS ingresos_totales,
+  (SELECT CAST((2 * SUM(CAST(round(tasa_cancelacion * 100) AS BIGINT)) + COUNT(tasa_cancelacion))
+               // NULLIF(2 * COUNT(tasa_cancelacion), 0) AS DOUBLE) / 100
+   FROM (""" + _reports.CANCELLATION_RATE_SQL + """) c) AS tasa_cancelacion_promedio,
+  (SELECT COUNT(*) FROM (""" + _reports.FREQUENT_GUESTS_SQL + """) f) AS usuarios_frecuentes
+"""

@@ -96,3 +96,22 @@ def store_sales_report(ventas: DataFrame) -> DataFrame:
         F.lit("mas_vendido").alias("archivo"),
         F.concat_ws(",", F.col("producto"), _two_decimals(F.col("t"))).alias("linea"))
     return totals.unionByName(grand).unionByName(best)
+
+
+STORE_SALES_REPORT_SQL = """
+WITH p AS (
+  SELECT split_part(linea, ',', 1) AS producto,
+         SUM(CAST(trim(split_part(linea, ',', 2)) AS DECIMAL(20, 6))
+             * CAST(trim(split_part(linea, ',', 3)) AS INTEGER)) AS t
+  FROM ventas GROUP BY 1
+)
+SELECT 'totales' AS archivo, producto || ',' || CAST(CAST(round(t, 2) AS DECIMAL(38, 2)) AS VARCHAR)
+  AS linea FROM p
+UNION ALL
+SELECT 'total', 'Total tienda,' || CAST(CAST(round(SUM(t), 2) AS DECIMAL(38, 2)) AS VARCHAR)
+FROM p HAVING SUM(t) IS NOT NULL
+UNION ALL
+SELECT * FROM (
+  SELECT 'mas_vendido', producto || ',' || CAST(CAST(round(t, 2) AS DECIMAL(38, 2)) AS VARCHAR)
+  FROM p ORDER BY t DESC, producto COLLATE "C" LIMIT 1)
+"""
