@@ -38,8 +38,7 @@ def room_nights_by_month(reservas: DataFrame, habitaciones: DataFrame) -> DataFr
             .withColumn("noches_disponibles", (F.col("_rooms") * F.col("dias")).cast("long"))
             .select("anio", "mes", "noches_ocupadas", "habitaciones_usadas", "noches_disponibles",
                     half_up_ratio("noches_ocupadas", "noches_disponibles")
-                    .alias("ocupacion_noches"))
-            .orderBy("anio", "mes"))
+                    .alias("ocupacion_noches")))
 
 
 ROOM_NIGHTS_BY_MONTH_SQL = """
@@ -76,8 +75,7 @@ def approx_distinct_guests_by_month(reservas: DataFrame, huesped_reserva: DataFr
     """
     return (guest_listings(reservas, huesped_reserva)
             .groupBy("anio", "mes")
-            .agg(F.approx_count_distinct("id_cliente", rsd).alias("huespedes_distintos"))
-            .orderBy("anio", "mes"))
+            .agg(F.approx_count_distinct("id_cliente", rsd).alias("huespedes_distintos")))
 
 
 APPROX_DISTINCT_GUESTS_BY_MONTH_SQL = """

@@ -46,7 +46,7 @@ def report_totals(report: DataFrame, by: str, measure: str) -> DataFrame:
 
 def chart_reservations_by_month(monthly: DataFrame) -> DataFrame:
     """Bookings per calendar month number summed across years."""
-    return report_totals(monthly, "mes", "total_reservas").orderBy("mes")
+    return report_totals(monthly, "mes", "total_reservas")
 
 
 CHART_RESERVATIONS_BY_MONTH_SQL = """
@@ -57,8 +57,7 @@ FROM reservas GROUP BY 1 ORDER BY 1
 
 def chart_bookings_by_room_type(popular: DataFrame) -> DataFrame:
     """Live bookings per room type (exact text) summed over all months."""
-    return (report_totals(popular, "tipo", "total_reservas")
-            .orderBy(F.desc("total_reservas"), "tipo"))
+    return report_totals(popular, "tipo", "total_reservas")
 
 
 CHART_BOOKINGS_BY_ROOM_TYPE_SQL = """
@@ -71,14 +70,12 @@ GROUP BY 1 ORDER BY 2 DESC, 1
 
 def chart_units_by_service(top_services: DataFrame) -> DataFrame:
     """Units per catalog name summed over each month's top rows."""
-    return (report_totals(top_services, "nombre", "total_consumido")
-            .orderBy(F.desc_nulls_last("total_consumido"), "nombre"))
+    return report_totals(top_services, "nombre", "total_consumido")
 
 
 def chart_visits_by_guest(visits: DataFrame) -> DataFrame:
     """Guest listings per full name (exact text) summed over all months."""
-    return (report_totals(visits, "nombre_completo", "total_visitas")
-            .orderBy(F.desc("total_visitas"), "nombre_completo"))
+    return report_totals(visits, "nombre_completo", "total_visitas")
 
 
 def dashboard_top_users(frequent: DataFrame, n: int = 10) -> DataFrame:

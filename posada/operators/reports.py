@@ -2,8 +2,9 @@
 
 Month always means ``(anio, mes)`` of the booking's check-in date ``fecha_inicio``;
 a charge takes its booking's month, not its own date.  Each report starts with
-``anio, mes``.  Joins to large tables aggregate first (per booking, per month) so
-the shuffle carries one row per key instead of one per charge line, and hot keys
+``anio, mes``; rows come unordered and the report writer sorts them.  Joins to
+large tables aggregate first (per booking, per month) so the shuffle carries one
+row per key instead of one per charge line, and hot keys
 (a house booking with a tenth of all charges) collapse in the map-side partial
 aggregate.  Only the fixed-size service catalog is broadcast by hint; every other
 join is left to the planner, whose broadcast threshold is the size check.
@@ -39,8 +40,7 @@ def live_charges(consumo: DataFrame) -> DataFrame:
 def monthly_reservations(reservas: DataFrame) -> DataFrame:
     """Bookings per check-in month, every status counted (cancelled and NULL included)."""
     return (reservas.groupBy(*period("fecha_inicio"))
-            .agg(F.count(F.lit(1)).alias("total_reservas"))
-            .orderBy("anio", "mes"))
+            .agg(F.count(F.lit(1)).alias("total_reservas")))
 
 
 MONTHLY_RESERVATIONS_SQL = """
@@ -60,8 +60,7 @@ def cancellation_rate(reservas: DataFrame) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("total_reservas"),
                 F.count_if(F.col("estado") == "cancelada").alias("reservas_canceladas")))
     return (agg.withColumn("tasa_cancelacion",
-                           half_up_ratio("reservas_canceladas", "total_reservas"))
-            .orderBy("anio", "mes"))
+                           half_up_ratio("reservas_canceladas", "total_reservas")))
 
 
 CANCELLATION_RATE_SQL = """
@@ -92,8 +91,7 @@ def monthly_occupancy(reservas: DataFrame, habitaciones: DataFrame) -> DataFrame
     total = habitaciones.agg(F.count(F.lit(1)).alias("total_habitaciones"))
     return (occupied.crossJoin(F.broadcast(total))
             .withColumn("ocupacion_porcentaje",
-                        half_up_ratio("habitaciones_ocupadas", "total_habitaciones"))
-            .orderBy("anio", "mes"))
+                        half_up_ratio("habitaciones_ocupadas", "total_habitaciones")))
 
 
 MONTHLY_OCCUPANCY_SQL = """
@@ -142,8 +140,7 @@ def monthly_revenue(reservas: DataFrame, consumo: DataFrame) -> DataFrame:
     return (agg.select("anio", "mes",
                        money("r").alias("ingresos_reservas"),
                        money("s").alias("ingresos_servicios"),
-                       money(F.col("r") + F.col("s")).alias("ingresos_totales"))
-            .orderBy("anio", "mes"))
+                       money(F.col("r") + F.col("s")).alias("ingresos_totales")))
 
 
 MONTHLY_REVENUE_SQL = """
@@ -179,8 +176,7 @@ def popular_rooms(reservas: DataFrame, habitaciones: DataFrame) -> DataFrame:
                                 "tipo", "piso", "capacidad", "precio")
     return (counts.join(rooms, "id_habitacion", "inner")
             .select("anio", "mes", "numero_habitacion", "tipo", "piso", "capacidad",
-                    F.col("precio").cast("double").alias("precio"), "total_reservas")
-            .orderBy("anio", "mes", F.desc("total_reservas"), "numero_habitacion"))
+                    F.col("precio").cast("double").alias("precio"), "total_reservas"))
 
 
 POPULAR_ROOMS_SQL = """
@@ -218,8 +214,7 @@ def frequent_guests(reservas: DataFrame, huesped_reserva: DataFrame,
     users = usuarios.select(F.col("id").alias("id_cliente"), "nombre_completo", "rol")
     return (counts.join(users, "id_cliente", "inner")
             .select("anio", "mes", F.col("id_cliente").alias("id"), "nombre_completo", "rol",
-                    "total_estadias")
-            .orderBy("anio", "mes", F.desc("total_estadias"), "id"))
+                    "total_estadias"))
 
 
 FREQUENT_GUESTS_SQL = """
@@ -251,8 +246,7 @@ def visit_frequency(reservas: DataFrame, huesped_reserva: DataFrame,
             .select("anio", "mes", F.col("id_cliente").alias("id"), "nombre_completo",
                     "total_visitas", "reservas_distintas",
                     half_up_ratio("noches", "total_visitas", factor=1)
-                    .alias("promedio_dias_estadia"))
-            .orderBy("anio", "mes", F.desc("total_visitas"), "id"))
+                    .alias("promedio_dias_estadia")))
 
 
 VISIT_FREQUENCY_SQL = """
@@ -302,8 +296,7 @@ def monthly_top_services(consumo: DataFrame, reservas: DataFrame, servicios: Dat
                     F.col("total_consumido").cast("long").alias("total_consumido"),
                     money("a").alias("ingresos_generados"),
                     F.col("veces_solicitado").cast("long").alias("veces_solicitado"),
-                    "ranking")
-            .orderBy("anio", "mes", "ranking"))
+                    "ranking"))
 
 
 MONTHLY_TOP_SERVICES_SQL = """

@@ -233,8 +233,8 @@ def test_room_nights_spread_over_months(spark):
     res = frame(spark, [booking(1, 1, D(2025, 1, 30), D(2025, 2, 3)),
                         booking(2, 1, D(2025, 2, 1), D(2025, 2, 1))], schemas.RESERVAS)
     from posada.operators.analytics import room_nights_by_month
-    got = [(r.mes, r.noches_ocupadas, r.noches_disponibles, r.ocupacion_noches)
-           for r in room_nights_by_month(res, rooms(spark, 2)).collect()]
+    got = sorted((r.mes, r.noches_ocupadas, r.noches_disponibles, r.ocupacion_noches)
+                 for r in room_nights_by_month(res, rooms(spark, 2)).collect())
     assert got == [(1, 2, 62, 3.23), (2, 2, 56, 3.57)]
 
 
