@@ -61,6 +61,46 @@ def sequence_number(df: DataFrame, order: list[Column], group_cols: list[str] |
     return joined.select(*[F.col(f"t.{c}") for c in df.columns], number.cast("long").alias(name))
 
 
+def running_max(df: DataFrame, value: Column, order: list[Column],
+                group_cols: list[str] | None = None, name: str = "running_max",
+                inclusive: bool = False, num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the maximum of ``value`` over the rows before each row of its group.
+
+    Rows are ordered by ``order`` (make it total); with ``inclusive`` the row itself
+    counts too.  NULL when no earlier row has a value.  Equal to ``max(value)`` over
+    ``Window.partitionBy(group_cols).orderBy(order)`` with a frame ending one row
+    (or zero rows) before the current one, computed like ``sequence_number``: the
+    rows are range-partitioned so a big group is spread over many tasks, each
+    task's slice of a group is scanned on its own, and the maxima of earlier
+    slices are carried over from a window over one row per slice.
+    """
+    groups = list(group_cols or [])
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = num_partitions or _shuffle_partitions(df)
+    keys = [F.col(g).asc_nulls_last() for g in groups] + list(order)
+    tagged = (df.withColumn("_rm_value", value)
+              .repartitionByRange(n, *keys)
+              .sortWithinPartitions(*keys)
+              .withColumn("_rm_tag", F.monotonically_increasing_id())
+              .checkpoint(eager=True)
+              .withColumn("_rm_part", F.shiftright(F.col("_rm_tag"), _ROW_BITS)))
+    end = 0 if inclusive else -1
+    in_slice = Window.partitionBy("_rm_part", *groups).orderBy("_rm_tag").rowsBetween(
+        Window.unboundedPreceding, end)
+    tagged = tagged.withColumn("_rm_in", F.max("_rm_value").over(in_slice))
+    slices = tagged.groupBy("_rm_part", *groups).agg(F.max("_rm_value").alias("_rm_slice"))
+    earlier = Window.partitionBy(*groups).orderBy("_rm_part").rowsBetween(
+        Window.unboundedPreceding, -1)
+    slices = slices.withColumn("_rm_before", F.max("_rm_slice").over(earlier))
+    cond = F.col("t._rm_part") == F.col("s._rm_part")
+    for g in groups:
+        cond = cond & F.col(f"t.{g}").eqNullSafe(F.col(f"s.{g}"))
+    joined = tagged.alias("t").join(slices.alias("s"), cond, "inner")
+    result = F.greatest(F.col("s._rm_before"), F.col("t._rm_in"))
+    return joined.select(*[F.col(f"t.{c}") for c in df.columns], result.alias(name))
+
+
 def top_n_per_group(df: DataFrame, keys: list[str], order: list[Column], n: int,
                     name: str = "ranking") -> DataFrame:
     """Rows ranked 1..``n`` within each group of ``keys`` by ``order`` (ties broken by ``order``).

@@ -20,13 +20,14 @@ import bisect
 import sys
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from posada.functions.expressions import is_live_booking
 from posada.functions.grouped import map_sorted_groups
 from posada.functions.intervals import overlap_join
+from posada.functions.numbering import running_max
 from posada.operators.maintenance import Outcome, first_failure, next_id, requests_of, with_flag
 from posada.sources.schemas import MONEY
 
@@ -65,13 +66,21 @@ def decide_islands(free: DataFrame) -> DataFrame:
 
 
 def _islands(candidates: DataFrame) -> DataFrame:
-    """Add ``_island``: id of the chain of mutually reachable overlapping requests of a room."""
-    order = Window.partitionBy("id_habitacion").orderBy("_ini", "seq")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    starts_new = F.coalesce(F.col("_ini") >= F.max("_fin").over(before), F.lit(True))
-    flagged = candidates.withColumn("_new", starts_new.cast("int"))
-    return flagged.withColumn("_island", F.sum("_new").over(
-        order.rowsBetween(Window.unboundedPreceding, 0)))
+    """Add ``_island``: the ``seq`` of the first request of each chain of overlapping requests.
+
+    Sorted by check-in, a request starts a new chain when it begins at or after the
+    latest check-out of every earlier request of its room.  Both running maxima are
+    computed with ``running_max``, so a room with a large share of the requests is
+    spread over many tasks.
+    """
+    order = [F.col("_ini").asc(), F.col("seq").asc()]
+    prior = running_max(candidates, F.col("_fin"), order, ["id_habitacion"], "_prior_fin")
+    starts = F.col("_prior_fin").isNull() | (F.col("_ini") >= F.col("_prior_fin"))
+    marked = prior.withColumn("_start", F.when(starts, F.struct("_ini", "seq")))
+    chained = running_max(marked, F.col("_start"), order, ["id_habitacion"], "_chain",
+                          inclusive=True)
+    return chained.withColumn("_island", F.col("_chain.seq")).drop("_prior_fin", "_start",
+                                                                   "_chain")
 
 
 def admit_reservations(solicitudes: DataFrame, reservas: DataFrame, usuarios: DataFrame,

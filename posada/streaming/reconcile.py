@@ -10,18 +10,19 @@ largest event time of the whole stream minus the delay.
 
 ``stream_outcome`` applies these rules as a batch plan, so one can audit what the
 stream dropped, rebuild its outputs from stored events and compare them with a
-full recount that drops nothing.  The running maximum over arrivals is computed in
-two levels, per arrival hour and across hours, so no single task sees every
-arrival: within an hour a window partitioned by the hour, across hours a window
-over one row per hour.
+full recount that drops nothing.  The running maximum over arrivals is computed
+with ``running_max``: arrivals are range-partitioned, each task scans its own
+slice, and the maxima of earlier slices come from a window over one row per
+slice, so no single task sees every arrival.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from posada.functions.expressions import event_time
+from posada.functions.numbering import running_max
 
 DELAY_SECONDS = 60
 WIDTH_SECONDS = 60
@@ -44,17 +45,9 @@ def minute_window(ts: str, width_seconds: int = WIDTH_SECONDS):
 def _prior_max_per_arrival(timed: DataFrame) -> DataFrame:
     """``llegada`` and ``prior_max``: max event time over strictly earlier arrivals."""
     arrivals = (timed.filter(F.col("evento_timestamp").isNotNull())
-                .groupBy("llegada").agg(F.max("evento_timestamp").alias("_mx"))
-                .withColumn("_hour", F.date_trunc("hour", F.col("llegada"))))
-    hours = arrivals.groupBy("_hour").agg(F.max("_mx").alias("_hmx"))
-    # One row per arrival hour: the stream's duration, not its volume, sets its size.
-    across = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = hours.withColumn("_before_hour", F.max("_hmx").over(across)).drop("_hmx")
-    within = Window.partitionBy("_hour").orderBy("llegada").rowsBetween(
-        Window.unboundedPreceding, -1)
-    arrivals = arrivals.withColumn("_before_in_hour", F.max("_mx").over(within))
-    return (arrivals.join(hours, "_hour")
-            .select("llegada", F.greatest("_before_hour", "_before_in_hour").alias("prior_max")))
+                .groupBy("llegada").agg(F.max("evento_timestamp").alias("_mx")))
+    return running_max(arrivals, F.col("_mx"), [F.col("llegada").asc()], name="prior_max") \
+        .select("llegada", "prior_max")
 
 
 def stream_outcome(eventos: DataFrame, delay_seconds: int = DELAY_SECONDS,

@@ -180,3 +180,22 @@ def test_room_updates_see_earlier_applied_updates(spark):
     assert got == want
     final = {r.id: r.numero_habitacion for r in out.tables["habitaciones"].collect()}
     assert final == state
+
+
+def test_running_max_equals_window_max_with_a_hot_group(spark):
+    from posada.functions.numbering import running_max
+    rng = random.Random(13)
+    rows = [(i, 1 if rng.random() < 0.4 else rng.randint(2, 20),
+             None if rng.random() < 0.1 else rng.randint(0, 1000)) for i in range(2500)]
+    df = spark.createDataFrame(rows, "id long, g long, v int")
+    for inclusive in (False, True):
+        got = running_max(df, F.col("v"), [F.col("id").asc()], ["g"], "m", inclusive,
+                          num_partitions=6)
+        end = 0 if inclusive else -1
+        w = Window.partitionBy("g").orderBy("id").rowsBetween(Window.unboundedPreceding, end)
+        want = df.withColumn("m", F.max("v").over(w))
+        assert sorted(got.select("id", "m").collect()) == sorted(want.select("id", "m").collect())
+    whole = running_max(df, F.struct("v", "id"), [F.col("id").asc()], name="m", num_partitions=5)
+    w = Window.orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.withColumn("m", F.max(F.struct("v", "id")).over(w))
+    assert sorted(whole.select("id", "m").collect()) == sorted(want.select("id", "m").collect())
