@@ -75,7 +75,7 @@ def _pipeline() -> Pipeline:
     scaler = StandardScaler(inputCol="num", outputCol="num_scaled", withMean=True)
     assembler = VectorAssembler(inputCols=["num_scaled"] + [f"{c}_vec" for c in CATEGORICAL],
                                 outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20,
                                regParam=0.001)
     return Pipeline(stages=indexers + [encoder, numeric, scaler, assembler, model])
 
