@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from posada.functions.expressions import col
-from posada.operators.maintenance import Outcome, first_failure, next_id
+from posada.operators.maintenance import Outcome, first_failure, next_id, with_flag
 from posada.session import ensure_checkpoint_dir
 from posada.sources.schemas import (
     DISPONIBILIDAD_SERVICIO,
@@ -147,9 +147,11 @@ def insert_rows(cambios: DataFrame, tabla: str, table: DataFrame, key: str = "id
         cand = req.filter(F.col("_motivo").isNull()).select(
             "seq", *[unique_key(u, u).alias(f"_k_{u}") for u in uniques])
         for u in uniques:
-            existing = table.select(unique_key(u, u).alias(f"_k_{u}")).filter(
-                F.col(f"_k_{u}").isNotNull())
-            cand = cand.join(existing, f"_k_{u}", "left_anti")
+            kcol = f"_k_{u}"
+            wanted = cand.select(kcol).filter(F.col(kcol).isNotNull()).distinct()
+            taken = (table.select(unique_key(u, u).alias(kcol))
+                     .join(wanted, kcol, "left_semi").distinct())
+            cand = cand.join(taken, kcol, "left_anti")
         accepted = _first_claims(cand, [f"_k_{u}" for u in uniques]).withColumn("_acc", F.lit(True))
         req = (req.join(accepted, "seq", "left")
                .withColumn("_motivo", F.coalesce(
@@ -193,20 +195,31 @@ def _merge(parts: list[Outcome]) -> Outcome:
     return Outcome(result=result, tables=tables, rejected=rejected)
 
 
-def _value_intervals(table: DataFrame, applied: DataFrame, u: str) -> DataFrame:
-    """Rows' values of unique column ``u`` over the request order.
+def _value_intervals(table: DataFrame, applied: DataFrame, probe_keys: DataFrame,
+                     u: str) -> DataFrame:
+    """Rows' values of unique column ``u`` over the request order, for the probed values.
 
-    One row per (row id, value, ``(from_seq, to_seq]``): the value is in place for
-    requests with ``from_seq < seq <= to_seq``.  The stored value holds until the
-    row's first applied update; each applied update holds until the next one.
+    One row per (row id, value, ``(_from, _to]``): the value is in place for
+    requests with ``_from < seq <= _to`` (NULL bounds are open).  Rows no applied
+    update touches keep their stored value throughout; only they are read from the
+    table, and only those holding a probed value, so the cost follows the log, not
+    the table.  Touched rows hold their stored value until their first applied
+    update and each update's value until the next one.
     """
+    key = f"_k_{u}"
+    touched = applied.select("id").distinct()
+    still = (table.join(touched, "id", "left_anti")
+             .select("id", unique_key(u, u).alias(key))
+             .join(probe_keys, key, "left_semi")
+             .select("id", key, F.lit(None).cast("long").alias("_from"),
+                     F.lit(None).cast("long").alias("_to")))
+    originals = (table.join(touched, "id", "left_semi")
+                 .select("id", F.col(u).alias("_val"), F.lit(None).cast("long").alias("seq")))
     edits = applied.select("id", "seq", F.col(u).alias("_val"))
-    originals = table.select("id", F.col(u).alias("_val"), F.lit(None).cast("long").alias("seq"))
-    timeline = originals.unionByName(edits)
-    w = Window.partitionBy("id").orderBy(F.col("seq").asc_nulls_first())
-    timeline = timeline.withColumn("_to", F.lead("seq").over(w))
-    return timeline.select("id", unique_key("_val", u).alias(f"_k_{u}"),
-                           F.col("seq").alias("_from"), "_to").filter(F.col(f"_k_{u}").isNotNull())
+    per_row = Window.partitionBy("id").orderBy(F.col("seq").asc_nulls_first())
+    moving = (originals.unionByName(edits).withColumn("_to", F.lead("seq").over(per_row))
+              .select("id", unique_key("_val", u).alias(key), F.col("seq").alias("_from"), "_to"))
+    return still.unionByName(moving).filter(F.col(key).isNotNull())
 
 
 def update_rows(cambios: DataFrame, tabla: str, table: DataFrame) -> Outcome:
@@ -220,9 +233,8 @@ def update_rows(cambios: DataFrame, tabla: str, table: DataFrame) -> Outcome:
     """
     req = cambios.filter((F.col("tabla") == tabla) & (F.col("accion") == "actualizar"))
     req = parse_body(req, tabla)
-    ids = table.select(F.col("id").alias("_tid")).withColumn("_known", F.lit(True))
-    req = req.join(ids, req["id"] == ids["_tid"], "left").drop("_tid")
-    motivo = first_failure((F.col("_known").isNull(), "id_inexistente"),
+    req = with_flag(req, "id", table, "id", "_known")
+    motivo = first_failure((~F.col("_known"), "id_inexistente"),
                            (~F.col("_json_ok"), "json_invalido"),
                            (_missing(tabla, True), "campo_faltante"),
                            (_invalid_value(tabla), "valor_invalido"))
@@ -239,9 +251,10 @@ def update_rows(cambios: DataFrame, tabla: str, table: DataFrame) -> Outcome:
         while True:
             clashing = None
             for u in uniques:
-                spans = _value_intervals(table, applied, u)
                 probe = valid.select("seq", F.col("id").alias("_rid"),
                                      unique_key(u, u).alias(f"_k_{u}"))
+                keys = probe.select(f"_k_{u}").filter(F.col(f"_k_{u}").isNotNull()).distinct()
+                spans = _value_intervals(table, applied, keys, u)
                 hits = (probe.join(spans, f"_k_{u}", "inner")
                         .filter((F.col("id") != F.col("_rid"))
                                 & (F.col("_from").isNull() | (F.col("_from") < F.col("seq")))

@@ -199,3 +199,37 @@ def test_running_max_equals_window_max_with_a_hot_group(spark):
     w = Window.orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     want = df.withColumn("m", F.max(F.struct("v", "id")).over(w))
     assert sorted(whole.select("id", "m").collect()) == sorted(want.select("id", "m").collect())
+
+
+def test_user_updates_compare_names_ignoring_case_and_accents(spark):
+    rng = random.Random(21)
+    names = ["jose", "José", "maria", "MARÍA", "luis", "ana", "Ána"]
+    users = {1: ("jose", "a@x.test"), 2: ("maria", "b@x.test"), 3: ("luis", "c@x.test")}
+    table = spark.createDataFrame(
+        [(i, u, "h", e, "N", "HUESPED", 1, None) for i, (u, e) in users.items()], schemas.USUARIOS)
+    ts = dt.datetime(2026, 7, 1)
+    cambios, reqs = [], []
+    for seq in range(1, 70):
+        rid = rng.choice([1, 2, 3, 42])
+        u = rng.choice(names)
+        e = rng.choice(["a", "b", "c", "d", "Á"]) + "@x.test"
+        body = (f'{{"username": "{u}", "email": "{e}", "nombre_completo": "N", '
+                f'"rol": "HUESPED"}}')
+        cambios.append((seq, ts, "usuarios", "actualizar", rid, body))
+        reqs.append((seq, rid, u, e))
+    df = spark.createDataFrame(cambios, schemas.CAMBIOS_CATALOGO)
+    out = catalog.update_rows(df, "usuarios", table)
+    got = {r.seq: r.motivo for r in out.result.collect()}
+    state, want = dict(users), {}
+    for seq, rid, u, e in reqs:
+        if rid not in state:
+            want[seq] = "id_inexistente"
+        elif any(i != rid and (_fold(su) == _fold(u) or _fold(se) == _fold(e))
+                 for i, (su, se) in state.items()):
+            want[seq] = "duplicado"
+        else:
+            want[seq] = None
+            state[rid] = (u, e)
+    assert got == want
+    final = {r.id: (r.username, r.email) for r in out.tables["usuarios"].collect()}
+    assert final == state
