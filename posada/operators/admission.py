@@ -28,7 +28,14 @@ from posada.functions.expressions import is_live_booking
 from posada.functions.grouped import map_sorted_groups
 from posada.functions.intervals import overlap_join
 from posada.functions.numbering import running_max
-from posada.operators.maintenance import Outcome, first_failure, next_id, requests_of, with_flag
+from posada.operators.maintenance import (
+    Outcome,
+    first_failure,
+    keys_named,
+    next_id,
+    requests_of,
+    with_flag,
+)
 from posada.sources.schemas import MONEY
 
 # The per-group functions below run in Python workers; ship them by value so the
@@ -98,7 +105,8 @@ def admit_reservations(solicitudes: DataFrame, reservas: DataFrame, usuarios: Da
     req = requests_of(solicitudes, "crear_reserva").select(
         "seq", "recibido", "id_cliente", "id_habitacion", "fecha_inicio", "fecha_fin")
     req = with_flag(req, "id_cliente", usuarios, "id", "_user")
-    rooms = habitaciones.select(F.col("id").alias("_room_id"), F.col("precio").alias("_precio"))
+    rooms = keys_named(habitaciones, "id", req, "id_habitacion").select(
+        F.col("id").alias("_room_id"), F.col("precio").alias("_precio"))
     req = req.join(rooms, req["id_habitacion"] == rooms["_room_id"], "left")
     row_motivo = first_failure(
         (F.col("fecha_inicio").isNull() | F.col("fecha_fin").isNull(), "fechas_faltantes"),

@@ -61,6 +61,17 @@ def with_flag(df: DataFrame, column: str, keys: DataFrame, key: str, flag: str)
             .withColumn(flag, F.coalesce(F.col("_fv"), F.lit(False))).drop("_fk", "_fv"))
 
 
+def keys_named(table: DataFrame, key: str, named: DataFrame, column: str) -> DataFrame:
+    """Rows of ``table`` whose ``key`` is one of the non-NULL ``named[column]`` values.
+
+    Narrowing a big table to the keys a request log names, with the small side
+    where the planner can broadcast it, keeps a lookup from shuffling the table.
+    """
+    wanted = (named.select(F.col(column).alias(key)).filter(F.col(key).isNotNull())
+              .distinct())
+    return table.join(wanted, key, "left_semi")
+
+
 def next_id(table: DataFrame, key: str) -> DataFrame:
     """One row with ``_base``: the largest id of ``table`` (0 when empty)."""
     return table.agg(F.coalesce(F.max(key), F.lit(0)).cast("long").alias("_base"))
@@ -348,11 +359,11 @@ def settle_reservations(solicitudes: DataFrame, reservas: DataFrame, habitacione
     balance.
     """
     req = requests_of(solicitudes, "pagar_reserva").select("seq", "id_reserva")
-    rooms = habitaciones.select(F.col("id").alias("id_habitacion"),
-                                F.col("precio").alias("_precio"))
-    bookings = (reservas.select("id_reserva", "id_habitacion", "fecha_inicio", "fecha_fin")
-                .join(req.select("id_reserva").distinct(), "id_reserva", "left_semi")
-                .join(rooms, "id_habitacion", "left")
+    named = (reservas.select("id_reserva", "id_habitacion", "fecha_inicio", "fecha_fin")
+             .join(req.select("id_reserva").distinct(), "id_reserva", "left_semi"))
+    rooms = keys_named(habitaciones, "id", named, "id_habitacion").select(
+        F.col("id").alias("id_habitacion"), F.col("precio").alias("_precio"))
+    bookings = (named.join(rooms, "id_habitacion", "left")
                 .withColumn("_room_cost", nights() * F.col("_precio"))
                 .withColumn("_booking", F.lit(True)))
     unpaid = (consumo.filter(is_unpaid_live_charge())

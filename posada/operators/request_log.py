@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from posada.functions.grouped import map_sorted_groups
 from posada.functions.intervals import overlap_join
 from posada.operators.admission import decide_islands
-from posada.operators.maintenance import Outcome, first_failure, next_id, with_flag
+from posada.operators.maintenance import Outcome, first_failure, keys_named, next_id, with_flag
 from posada.session import ensure_checkpoint_dir
 from posada.sources.schemas import ESTADOS_RESERVA, MONEY
 
@@ -242,7 +242,10 @@ def apply_request_log(solicitudes: DataFrame, reservas: DataFrame, huesped_reser
     base_res = next_id(reservas, "id_reserva")
     base_line = next_id(consumo, "id_consumo")
     base_guest = next_id(huesped_reserva, "id_huesped_reserva")
-    rooms = habitaciones.select(F.col("id").alias("_rid"), _cents(F.col("precio")).alias("_rc"))
+    def rooms_named(named: DataFrame, column: str) -> DataFrame:
+        return keys_named(habitaciones, "id", named, column).select(
+            F.col("id").alias("_rid"), _cents(F.col("precio")).alias("_rc"))
+
     catalog = F.broadcast(servicios.select(F.col("id").alias("_sid"), "nombre",
                                            _cents(F.col("precio")).alias("_sc"),
                                            F.col("precio").alias("_sprecio")))
@@ -251,6 +254,7 @@ def apply_request_log(solicitudes: DataFrame, reservas: DataFrame, huesped_reser
 
     # Requests on bookings, with what their checks need joined in.
     booking_req = req.filter(F.col("operacion").isin(*BOOKING_OPS))
+    rooms = rooms_named(booking_req, "id_habitacion")
     booking_req = booking_req.join(rooms, booking_req["id_habitacion"] == rooms["_rid"], "left")
     booking_req = with_flag(booking_req, "id_cliente", usuarios, "id", "_user")
     booking_req = booking_req.join(catalog, booking_req["id_servicio"] == catalog["_sid"], "left")
@@ -306,6 +310,7 @@ def apply_request_log(solicitudes: DataFrame, reservas: DataFrame, huesped_reser
               .agg(F.sum(_cents(F.col("precio_aplicado")) * F.col("cantidad")).alias("_u")))
     named_bookings = reservas.join(routed.withColumnRenamed("_route", "id_reserva"),
                                    "id_reserva", "left_semi")
+    rooms = rooms_named(named_bookings, "id_habitacion")
     b_rows = _rows(
         named_bookings.join(rooms, named_bookings["id_habitacion"] == rooms["_rid"], "left")
         .join(unpaid, "id_reserva", "left"),
@@ -323,6 +328,7 @@ def apply_request_log(solicitudes: DataFrame, reservas: DataFrame, huesped_reser
     crear = req.filter(F.col("operacion") == "crear_reserva").select(
         "seq", "recibido", "id_cliente", "id_habitacion", "fecha_inicio", "fecha_fin")
     crear = with_flag(crear, "id_cliente", usuarios, "id", "_user")
+    rooms = rooms_named(crear, "id_habitacion")
     crear = crear.join(rooms, crear["id_habitacion"] == rooms["_rid"], "left")
     crear = crear.withColumn("_row_motivo", first_failure(
         (F.col("fecha_inicio").isNull() | F.col("fecha_fin").isNull(), "fechas_faltantes"),
