@@ -132,3 +132,20 @@ def test_csv_event_files_are_read_with_the_guest_column_renamed(spark, scratch):
     charges.run_charge_stream(spark, inp, out, ckpt, queries=("activity_windows",), fmt="csv")
     got = spark.read.parquet(os.path.join(out, "activity_windows")).collect()
     assert [(r.window.start.strftime("%H:%M"), r.total_eventos) for r in got] == [("10:00", 1)]
+
+
+def test_replayed_charges_feed_the_stream(spark, scratch):
+    import datetime as dt
+
+    from posada.plans.streaming import replay_charges, replay_charges_as_events
+    from tests.compare import data_dir
+    inp, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    replay_charges(spark, data_dir("sf0.001"), inp)
+    charges.run_charge_stream(spark, inp, out, ckpt, queries=("service_windows",))
+    # One delivery: the stored form of the same events shares one arrival time.
+    stored = replay_charges_as_events(spark, data_dir("sf0.001")).withColumn(
+        "llegada", F.lit(dt.datetime(2026, 7, 1)).cast("timestamp"))
+    written = spark.read.parquet(os.path.join(out, "service_windows"))
+    assert written.count() > 0
+    assert_same_rows(spark_rows(_flat(written)),
+                     spark_rows(_flat(reconcile.stream_service_windows(stored))))
