@@ -149,3 +149,18 @@ def test_replayed_charges_feed_the_stream(spark, scratch):
     assert written.count() > 0
     assert_same_rows(spark_rows(_flat(written)),
                      spark_rows(_flat(reconcile.stream_service_windows(stored))))
+
+
+def test_continuous_run_processes_new_files_until_stopped(spark, scratch):
+    inp, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    os.makedirs(inp)
+    started = charges.run_charge_stream(spark, inp, out, ckpt, queries=("live_activity_totals",),
+                                        available_now=False)
+    query = started["live_activity_totals"]
+    try:
+        _write_arrival(inp, 0, _events_by_arrival()[0])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    live = charges.latest_updates(spark, os.path.join(out, "live_activity_totals"), ["window"])
+    assert live.agg(F.sum("total_eventos")).first()[0] == 4
