@@ -51,7 +51,7 @@ def _configured_root(spark: SparkSession) -> str | None:
     return value or None
 
 
-_LOCAL_ROOTS: dict[int, str] = {}
+_LOCAL_ROOTS: dict[str, str] = {}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -66,7 +66,7 @@ def shared_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    key = id(sc._jsc)
+    key = sc.applicationId
     if key not in _LOCAL_ROOTS:
         _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="posada-")
         spark.conf.set("spark.checkpoint.dir", _LOCAL_ROOTS[key])

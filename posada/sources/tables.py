@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -97,20 +98,20 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 
 def read_report(spark: SparkSession, report_dir: str, schema: T.StructType) -> DataFrame:
-    """Read every ``part-*.csv`` of a saved report; unreadable parts are skipped.
+    """Read every ``part-*.csv`` of a saved report; unreadable parts and lines are skipped.
 
     An absent folder, or one without parts, yields an empty frame of ``schema``.
     """
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(report_dir)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path) or not fs.globStatus(
-            spark.sparkContext._jvm.org.apache.hadoop.fs.Path(report_dir + "/part-*.csv")):
+    reader = (spark.read.schema(schema).option("header", True)
+              .option("mode", "DROPMALFORMED")
+              .option("ignoreCorruptFiles", True)
+              .option("pathGlobFilter", "part-*.csv"))
+    try:
+        return reader.csv(report_dir)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
         return spark.createDataFrame([], schema)
-    return (spark.read.schema(schema).option("header", True)
-            .option("mode", "DROPMALFORMED")
-            .option("ignoreCorruptFiles", True)
-            .option("pathGlobFilter", "part-*.csv")
-            .csv(report_dir))
 
 
 def union_parts(*parts: DataFrame) -> DataFrame:
