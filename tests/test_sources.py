@@ -176,3 +176,15 @@ def test_report_reader_skips_unreadable_parts(spark, scratch):
     got = [tuple(r) for r in read_report(spark, path, SCHEMA).collect()]
     assert (2025, 1, 2.0) in got
     assert all(r[0] is not None for r in got)
+
+
+def test_command_line_publishes_reports_and_applies_operations(spark, scratch):
+    from posada.cli import main
+    tables = data_dir("sf0.001")
+    assert main(["reports", "--tables", tables, "--out", os.path.join(scratch, "rep")]) == 0
+    assert sorted(os.listdir(os.path.join(scratch, "rep"))) == sorted(pr.REPORT_FOLDERS)
+    out = os.path.join(scratch, "next")
+    assert main(["apply", "void_charges", "--tables", tables, "--out", out]) == 0
+    voided = read_table(spark, out, "consumo_servicio").filter("anulado = 1").count()
+    before = read_table(spark, tables, "consumo_servicio").filter("anulado = 1").count()
+    assert voided >= before
