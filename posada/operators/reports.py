@@ -315,3 +315,71 @@ SELECT anio, mes, id, nombre, CAST(total_consumido AS BIGINT) AS total_consumido
        CAST(ingresos AS DOUBLE) AS ingresos_generados, veces_solicitado, ranking
 FROM k WHERE ranking <= 10 ORDER BY 1, 2, ranking
 """
+
+
+def monthly_revenue_by_room_type(reservas: DataFrame, habitaciones: DataFrame,
+                                 consumo: DataFrame) -> DataFrame:
+    """Monthly revenue of live bookings split by room type (exact text).
+
+    The breakdown of ``monthly_revenue`` for bookings whose room exists: bookings,
+    stored room revenue (NULL as 0) and live service revenue per check-in month
+    and ``tipo``.
+    """
+    rooms = habitaciones.select(F.col("id").alias("id_habitacion"), "tipo")
+    bookings = (live_bookings(reservas).join(rooms, "id_habitacion", "inner")
+                .select("id_reserva", *period("fecha_inicio"), "tipo",
+                        F.coalesce(F.col("precio_total"), F.lit(0).cast("decimal(10,2)"))
+                        .alias("precio_total")))
+    joined = bookings.join(service_amount_per_booking(consumo), "id_reserva", "left")
+    agg = (joined.groupBy("anio", "mes", "tipo")
+           .agg(F.count(F.lit(1)).alias("reservas"), F.sum("precio_total").alias("r"),
+                F.coalesce(F.sum("importe_servicios"), F.lit(0)).alias("s")))
+    return agg.select("anio", "mes", "tipo", "reservas", money("r").alias("ingresos_reservas"),
+                      money("s").alias("ingresos_servicios"),
+                      money(F.col("r") + F.col("s")).alias("ingresos_totales"))
+
+
+MONTHLY_REVENUE_BY_ROOM_TYPE_SQL = """
+WITH b AS (
+  SELECT r.id_reserva, CAST(year(r.fecha_inicio) AS INTEGER) AS anio,
+         CAST(month(r.fecha_inicio) AS INTEGER) AS mes, h.tipo,
+         COALESCE(r.precio_total, 0) AS precio_total
+  FROM reservas r JOIN habitaciones h ON h.id = r.id_habitacion
+  WHERE r.estado IS NOT NULL AND r.estado <> 'cancelada'
+), s AS (SELECT id_reserva, SUM(precio_aplicado * cantidad) AS s
+         FROM consumo_servicio WHERE anulado = 0 GROUP BY 1)
+SELECT anio, mes, tipo, COUNT(*) AS reservas, CAST(SUM(precio_total) AS DOUBLE) AS ingresos_reservas,
+       CAST(COALESCE(SUM(s.s), 0) AS DOUBLE) AS ingresos_servicios,
+       CAST(SUM(precio_total) + COALESCE(SUM(s.s), 0) AS DOUBLE) AS ingresos_totales
+FROM b LEFT JOIN s ON s.id_reserva = b.id_reserva
+GROUP BY 1, 2, 3
+"""
+
+
+def charges_on_cancelled_bookings(consumo: DataFrame, reservas: DataFrame) -> DataFrame:
+    """Live charge lines of bookings whose status is exactly 'cancelada', per check-in month.
+
+    The top-services report counts these lines and the revenue report leaves them
+    out, so this is what keeps the two from reconciling: lines, units (NULL
+    skipped) and amount per month.
+    """
+    per_booking = (live_charges(consumo).groupBy("id_reserva")
+                   .agg(F.count(F.lit(1)).alias("l"), F.sum("cantidad").alias("u"),
+                        F.sum(line_amount()).alias("a")))
+    cancelled = (reservas.filter(F.col("estado") == "cancelada")
+                 .select("id_reserva", *period("fecha_inicio")))
+    return (per_booking.join(cancelled, "id_reserva", "inner")
+            .groupBy("anio", "mes")
+            .agg(F.sum("l").cast("long").alias("lineas"),
+                 F.sum("u").cast("long").alias("unidades"),
+                 money(F.coalesce(F.sum("a"), F.lit(0))).alias("importe")))
+
+
+CHARGES_ON_CANCELLED_BOOKINGS_SQL = """
+SELECT CAST(year(r.fecha_inicio) AS INTEGER) AS anio, CAST(month(r.fecha_inicio) AS INTEGER) AS mes,
+       COUNT(*) AS lineas, CAST(SUM(c.cantidad) AS BIGINT) AS unidades,
+       CAST(COALESCE(SUM(c.precio_aplicado * c.cantidad), 0) AS DOUBLE) AS importe
+FROM consumo_servicio c JOIN reservas r ON r.id_reserva = c.id_reserva
+WHERE c.anulado = 0 AND r.estado = 'cancelada'
+GROUP BY 1, 2
+"""

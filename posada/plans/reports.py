@@ -66,6 +66,18 @@ def monthly_top_services(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.monthly_top_services(t.consumo_servicio, t.reservas, t.servicios)
 
 
+def monthly_revenue_by_room_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue of live bookings by room type."""
+    t = Tables(spark, tables_dir)
+    return rep.monthly_revenue_by_room_type(t.reservas, t.habitaciones, t.consumo_servicio)
+
+
+def charges_on_cancelled_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live charges of cancelled bookings per check-in month."""
+    t = Tables(spark, tables_dir)
+    return rep.charges_on_cancelled_bookings(t.consumo_servicio, t.reservas)
+
+
 def dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline figures computed from freshly built reports."""
     t = Tables(spark, tables_dir)

@@ -324,3 +324,17 @@ def test_live_updates_to_memory_sink(spark, scratch):
     query.awaitTermination()
     rows = spark.sql("SELECT total_eventos, ingresos_totales FROM live_activity_test").collect()
     assert [(r.total_eventos, r.ingresos_totales) for r in rows] == [(2, 3.0)]
+
+
+def test_room_type_revenue_adds_up_to_monthly_revenue(spark):
+    from tests.compare import data_dir
+    from posada.sources.tables import Tables
+    t = Tables(spark, data_dir("sf0.01"))
+    by_type = reports.monthly_revenue_by_room_type(t.reservas, t.habitaciones, t.consumo_servicio)
+    whole = reports.monthly_revenue(t.reservas.join(
+        t.habitaciones.select(t.habitaciones.id.alias("id_habitacion")), "id_habitacion",
+        "left_semi"), t.consumo_servicio)
+    summed = {(r.anio, r.mes): round(r.t, 2) for r in
+              by_type.groupBy("anio", "mes").sum("ingresos_totales")
+              .withColumnRenamed("sum(ingresos_totales)", "t").collect()}
+    assert summed == {(r.anio, r.mes): round(r.ingresos_totales, 2) for r in whole.collect()}
