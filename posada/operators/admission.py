@@ -157,3 +157,42 @@ def admit_reservations(solicitudes: DataFrame, reservas: DataFrame, usuarios: Da
                 "huesped_reserva": huesped_reserva.unionByName(holders)},
         rejected=out.filter(~F.col("aceptada")).select(
             "seq", "id_cliente", "id_habitacion", "fecha_inicio", "fecha_fin", "motivo"))
+
+
+# Walks the candidates in seq order, carrying the stays admitted so far.
+ADMIT_RESERVATIONS_SQL = """WITH RECURSIVE
+checked AS (
+  SELECT q.seq, q.id_habitacion AS room, q.fecha_inicio AS ini, q.fecha_fin AS fin, h.precio,
+    CASE WHEN q.fecha_inicio IS NULL OR q.fecha_fin IS NULL THEN 'fechas_faltantes'
+         WHEN q.fecha_inicio >= q.fecha_fin THEN 'fechas_invalidas'
+         WHEN q.id_cliente IS NULL OR q.id_cliente NOT IN (SELECT id FROM usuarios)
+           THEN 'usuario_inexistente'
+         WHEN h.id IS NULL THEN 'habitacion_inexistente'
+         WHEN EXISTS (SELECT 1 FROM reservas r WHERE r.id_habitacion = q.id_habitacion
+                      AND r.estado IS NOT NULL AND r.estado <> 'cancelada'
+                      AND r.fecha_inicio < q.fecha_fin AND r.fecha_fin > q.fecha_inicio)
+           THEN 'conflicto' END AS m
+  FROM solicitudes q LEFT JOIN habitaciones h ON h.id = q.id_habitacion
+  WHERE q.operacion = 'crear_reserva'
+),
+cand AS (SELECT *, row_number() OVER (ORDER BY seq) AS rn FROM checked WHERE m IS NULL),
+walk AS (
+  SELECT CAST(0 AS BIGINT) AS rn, CAST(NULL AS BIGINT) AS seq, CAST(NULL AS BOOLEAN) AS ok,
+         CAST([] AS STRUCT(room BIGINT, ini DATE, fin DATE)[]) AS acc
+  UNION ALL
+  SELECT c.rn, c.seq,
+         len(list_filter(w.acc, lambda x: x.room = c.room AND x.ini < c.fin AND x.fin > c.ini)) = 0,
+         CASE WHEN len(list_filter(w.acc, lambda x: x.room = c.room AND x.ini < c.fin
+                                                 AND x.fin > c.ini)) = 0
+              THEN list_append(w.acc, {'room': c.room, 'ini': c.ini, 'fin': c.fin})
+              ELSE w.acc END
+  FROM walk w JOIN cand c ON c.rn = w.rn + 1
+)
+SELECT k.seq, k.m IS NULL AND w.ok AS aceptada,
+       CASE WHEN k.m IS NOT NULL THEN k.m WHEN w.ok THEN NULL ELSE 'conflicto' END AS motivo,
+       CASE WHEN k.m IS NULL AND w.ok THEN (SELECT max(id_reserva) FROM reservas) + k.seq END
+         AS id_reserva,
+       CASE WHEN k.m IS NULL AND w.ok THEN CAST((k.fin - k.ini) * k.precio AS DOUBLE) END
+         AS precio_total
+FROM checked k LEFT JOIN walk w ON w.seq = k.seq
+"""
