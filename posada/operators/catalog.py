@@ -331,3 +331,78 @@ SELECT g.tabla, g.n AS filas_eliminadas,
        (SELECT COUNT(*) FROM r WHERE r.tabla = g.tabla) - g.n AS solicitudes_sin_efecto
 FROM g
 """
+
+
+# Walks the valid inserts in seq order, carrying the usernames, emails (compared
+# without case or accents) and room numbers taken so far.
+INSERT_CATALOG_ROWS_SQL = """WITH RECURSIVE
+r AS (
+  SELECT seq, tabla, cuerpo,
+         COALESCE(CASE WHEN json_valid(cuerpo) THEN json_type(cuerpo) = 'OBJECT' END, FALSE)
+           AS ok_json
+  FROM cambios_catalogo WHERE accion = 'insertar'
+),
+f AS (
+  SELECT seq, tabla, ok_json,
+    CASE WHEN ok_json THEN cuerpo ->> '$.username' END AS username,
+    CASE WHEN ok_json THEN cuerpo ->> '$.password' END AS password,
+    CASE WHEN ok_json THEN cuerpo ->> '$.email' END AS email,
+    CASE WHEN ok_json THEN cuerpo ->> '$.nombre_completo' END AS nombre_completo,
+    CASE WHEN ok_json THEN cuerpo ->> '$.rol' END AS rol,
+    CASE WHEN ok_json THEN TRY_CAST(cuerpo ->> '$.numero_habitacion' AS INTEGER) END AS numero,
+    CASE WHEN ok_json THEN TRY_CAST(cuerpo ->> '$.piso' AS INTEGER) END AS piso,
+    CASE WHEN ok_json THEN cuerpo ->> '$.tipo' END AS tipo,
+    CASE WHEN ok_json THEN TRY_CAST(cuerpo ->> '$.capacidad' AS INTEGER) END AS capacidad,
+    CASE WHEN ok_json THEN TRY_CAST(cuerpo ->> '$.precio' AS DECIMAL(10, 2)) END AS precio,
+    CASE WHEN ok_json THEN cuerpo ->> '$.estado' END AS estado,
+    CASE WHEN ok_json THEN cuerpo ->> '$.nombre' END AS nombre,
+    CASE WHEN ok_json THEN cuerpo ->> '$.disponibilidad' END AS disponibilidad
+  FROM r
+),
+c AS (
+  SELECT *, strip_accents(lower(username)) AS ku, strip_accents(lower(email)) AS ke,
+    CASE
+      WHEN NOT ok_json THEN 'json_invalido'
+      WHEN tabla = 'usuarios' AND (username IS NULL OR password IS NULL OR email IS NULL
+           OR nombre_completo IS NULL OR rol IS NULL) THEN 'campo_faltante'
+      WHEN tabla = 'habitaciones' AND (numero IS NULL OR piso IS NULL OR tipo IS NULL
+           OR capacidad IS NULL OR precio IS NULL) THEN 'campo_faltante'
+      WHEN tabla = 'servicios' AND (nombre IS NULL OR precio IS NULL) THEN 'campo_faltante'
+      WHEN tabla = 'usuarios' AND rol NOT IN ('ADMIN', 'RECEPCIONISTA', 'HUESPED')
+        THEN 'valor_invalido'
+      WHEN tabla = 'habitaciones' AND estado IS NOT NULL
+           AND estado NOT IN ('disponible', 'ocupado', 'mantenimiento') THEN 'valor_invalido'
+      WHEN tabla = 'servicios' AND disponibilidad IS NOT NULL
+           AND disponibilidad NOT IN ('disponible', 'no disponible') THEN 'valor_invalido'
+      WHEN tabla = 'usuarios' AND (strip_accents(lower(username)) IN
+             (SELECT strip_accents(lower(username)) FROM usuarios)
+           OR strip_accents(lower(email)) IN (SELECT strip_accents(lower(email)) FROM usuarios))
+        THEN 'duplicado'
+      WHEN tabla = 'habitaciones' AND numero IN (SELECT numero_habitacion FROM habitaciones)
+        THEN 'duplicado'
+    END AS m
+  FROM f
+),
+cand AS (SELECT *, row_number() OVER (ORDER BY seq) AS rn FROM c WHERE m IS NULL),
+walk AS (
+  SELECT CAST(0 AS BIGINT) AS rn, CAST(NULL AS BIGINT) AS seq, CAST(NULL AS BOOLEAN) AS ok,
+         CAST([] AS VARCHAR[]) AS tu, CAST([] AS VARCHAR[]) AS te, CAST([] AS INTEGER[]) AS tn
+  UNION ALL
+  SELECT c.rn, c.seq, x.ok,
+         CASE WHEN x.ok AND c.tabla = 'usuarios' THEN list_append(w.tu, c.ku) ELSE w.tu END,
+         CASE WHEN x.ok AND c.tabla = 'usuarios' THEN list_append(w.te, c.ke) ELSE w.te END,
+         CASE WHEN x.ok AND c.tabla = 'habitaciones' THEN list_append(w.tn, c.numero) ELSE w.tn END
+  FROM walk w JOIN cand c ON c.rn = w.rn + 1,
+  LATERAL (SELECT CASE
+      WHEN c.tabla = 'usuarios' THEN NOT list_contains(w.tu, c.ku) AND NOT list_contains(w.te, c.ke)
+      WHEN c.tabla = 'habitaciones' THEN NOT list_contains(w.tn, c.numero)
+      ELSE TRUE END AS ok) x
+)
+SELECT k.seq, k.tabla, k.m IS NULL AND w.ok AS aceptada,
+       CASE WHEN k.m IS NOT NULL THEN k.m WHEN w.ok THEN NULL ELSE 'duplicado' END AS motivo,
+       CASE WHEN k.m IS NULL AND w.ok THEN k.seq + CASE k.tabla
+            WHEN 'usuarios' THEN (SELECT max(id) FROM usuarios)
+            WHEN 'habitaciones' THEN (SELECT max(id) FROM habitaciones)
+            ELSE (SELECT max(id) FROM servicios) END END AS id
+FROM c k LEFT JOIN walk w ON w.seq = k.seq
+"""
