@@ -406,3 +406,92 @@ SELECT k.seq, k.tabla, k.m IS NULL AND w.ok AS aceptada,
             ELSE (SELECT max(id) FROM servicios) END END AS id
 FROM c k LEFT JOIN walk w ON w.seq = k.seq
 """
+
+
+# Walks the valid updates in seq order, carrying each updated row's current unique
+# values; a stored row keeps its value until an applied update replaces it.
+UPDATE_CATALOG_ROWS_SQL = """WITH RECURSIVE
+r AS (
+  SELECT seq, tabla, id, cuerpo,
+         COALESCE(CASE WHEN json_valid(cuerpo) THEN json_type(cuerpo) = 'OBJECT' END, FALSE)
+           AS ok_json,
+         CASE tabla WHEN 'usuarios' THEN id IN (SELECT id FROM usuarios)
+                    WHEN 'habitaciones' THEN id IN (SELECT id FROM habitaciones)
+                    ELSE id IN (SELECT id FROM servicios) END AS known
+  FROM cambios_catalogo WHERE accion = 'actualizar'
+),
+f AS (
+  SELECT seq, tabla, id, ok_json, COALESCE(known, FALSE) AS known,
+    CASE WHEN ok_json THEN cuerpo ->> '$.username' END AS username,
+    CASE WHEN ok_json THEN cuerpo ->> '$.email' END AS email,
+    CASE WHEN ok_json THEN cuerpo ->> '$.nombre_completo' END AS nombre_completo,
+    CASE WHEN ok_json THEN cuerpo ->> '$.rol' END AS rol,
+    CASE WHEN ok_json THEN TRY_CAST(cuerpo ->> '$.numero_habitacion' AS INTEGER) END AS numero,
+    CASE WHEN ok_json THEN TRY_CAST(cuerpo ->> '$.piso' AS INTEGER) END AS piso,
+    CASE WHEN ok_json THEN cuerpo ->> '$.tipo' END AS tipo,
+    CASE WHEN ok_json THEN TRY_CAST(cuerpo ->> '$.capacidad' AS INTEGER) END AS capacidad,
+    CASE WHEN ok_json THEN TRY_CAST(cuerpo ->> '$.precio' AS DECIMAL(10, 2)) END AS precio,
+    CASE WHEN ok_json THEN cuerpo ->> '$.estado' END AS estado,
+    CASE WHEN ok_json THEN cuerpo ->> '$.nombre' END AS nombre,
+    CASE WHEN ok_json THEN cuerpo ->> '$.disponibilidad' END AS disponibilidad
+  FROM r
+),
+c AS (
+  SELECT *, strip_accents(lower(username)) AS ku, strip_accents(lower(email)) AS ke,
+    CASE
+      WHEN NOT known THEN 'id_inexistente'
+      WHEN NOT ok_json THEN 'json_invalido'
+      WHEN tabla = 'usuarios' AND (username IS NULL OR email IS NULL
+           OR nombre_completo IS NULL OR rol IS NULL) THEN 'campo_faltante'
+      WHEN tabla = 'habitaciones' AND (numero IS NULL OR piso IS NULL OR tipo IS NULL
+           OR capacidad IS NULL OR precio IS NULL) THEN 'campo_faltante'
+      WHEN tabla = 'servicios' AND (nombre IS NULL OR precio IS NULL) THEN 'campo_faltante'
+      WHEN tabla = 'usuarios' AND rol NOT IN ('ADMIN', 'RECEPCIONISTA', 'HUESPED')
+        THEN 'valor_invalido'
+      WHEN tabla = 'habitaciones' AND estado IS NOT NULL
+           AND estado NOT IN ('disponible', 'ocupado', 'mantenimiento') THEN 'valor_invalido'
+      WHEN tabla = 'servicios' AND disponibilidad IS NOT NULL
+           AND disponibilidad NOT IN ('disponible', 'no disponible') THEN 'valor_invalido'
+    END AS m
+  FROM f
+),
+cand AS (
+  SELECT c.*, row_number() OVER (ORDER BY c.seq) AS rn,
+    CASE WHEN c.tabla = 'usuarios' THEN (SELECT COALESCE(list(u.id), []) FROM usuarios u
+         WHERE strip_accents(lower(u.username)) = c.ku) ELSE [] END AS orig_u,
+    CASE WHEN c.tabla = 'usuarios' THEN (SELECT COALESCE(list(u.id), []) FROM usuarios u
+         WHERE strip_accents(lower(u.email)) = c.ke) ELSE [] END AS orig_e,
+    CASE WHEN c.tabla = 'habitaciones' THEN (SELECT COALESCE(list(h.id), []) FROM habitaciones h
+         WHERE h.numero_habitacion = c.numero) ELSE [] END AS orig_n
+  FROM c WHERE c.m IS NULL
+),
+walk AS (
+  SELECT CAST(0 AS BIGINT) AS rn, CAST(NULL AS BIGINT) AS seq, CAST(NULL AS BOOLEAN) AS ok,
+         CAST([] AS STRUCT(t VARCHAR, id BIGINT, ku VARCHAR, ke VARCHAR, n INTEGER)[]) AS acc
+  UNION ALL
+  SELECT c.rn, c.seq, x.ok,
+         CASE WHEN x.ok AND c.tabla <> 'servicios' THEN list_append(
+                list_filter(w.acc, lambda a: NOT (a.t = c.tabla AND a.id = c.id)),
+                {'t': c.tabla, 'id': c.id, 'ku': c.ku, 'ke': c.ke, 'n': c.numero})
+              ELSE w.acc END
+  FROM walk w JOIN cand c ON c.rn = w.rn + 1,
+  LATERAL (SELECT CASE
+    WHEN c.tabla = 'usuarios' THEN NOT (
+      len(list_filter(c.orig_u, lambda i: i <> c.id AND NOT list_contains(
+          list_transform(list_filter(w.acc, lambda a: a.t = 'usuarios'), lambda a: a.id), i))) > 0
+      OR len(list_filter(c.orig_e, lambda i: i <> c.id AND NOT list_contains(
+          list_transform(list_filter(w.acc, lambda a: a.t = 'usuarios'), lambda a: a.id), i))) > 0
+      OR len(list_filter(w.acc, lambda a: a.t = 'usuarios' AND a.id <> c.id
+                         AND (a.ku = c.ku OR a.ke = c.ke))) > 0)
+    WHEN c.tabla = 'habitaciones' THEN NOT (
+      len(list_filter(c.orig_n, lambda i: i <> c.id AND NOT list_contains(
+          list_transform(list_filter(w.acc, lambda a: a.t = 'habitaciones'), lambda a: a.id), i)))
+        > 0
+      OR len(list_filter(w.acc, lambda a: a.t = 'habitaciones' AND a.id <> c.id
+                         AND a.n = c.numero)) > 0)
+    ELSE TRUE END AS ok) x
+)
+SELECT k.seq, k.tabla, k.id, k.m IS NULL AND COALESCE(w.ok, FALSE) AS aplicada,
+       CASE WHEN k.m IS NOT NULL THEN k.m WHEN w.ok THEN NULL ELSE 'duplicado' END AS motivo
+FROM c k LEFT JOIN walk w ON w.seq = k.seq
+"""
