@@ -151,11 +151,17 @@ def read_recent_parquet(spark: SparkSession, folder: str, schema: T.StructType,
     Files are picked by modification time first and only then are tiny ones
     (under ``min_bytes``) dropped, so a burst of empty files uses up slots;
     corrupt files are skipped while reading.  The listing is read as file
-    metadata only, never file contents.
+    metadata only, never file contents.  A folder that does not exist yet (a
+    stream that has written nothing) gives an empty frame.
     """
-    listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-               .option("recursiveFileLookup", True).load(folder)
-               .select("path", "modificationTime", "length"))
+    try:
+        listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+                   .option("recursiveFileLookup", True).load(folder)
+                   .select("path", "modificationTime", "length"))
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
     newest = (listing.orderBy(F.col("modificationTime").desc(), F.col("path"))
               .limit(limit).filter(F.col("length") >= min_bytes))
     paths = [r.path for r in newest.select("path").collect()]

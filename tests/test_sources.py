@@ -188,3 +188,7 @@ def test_command_line_publishes_reports_and_applies_operations(spark, scratch):
     voided = read_table(spark, out, "consumo_servicio").filter("anulado = 1").count()
     before = read_table(spark, tables, "consumo_servicio").filter("anulado = 1").count()
     assert voided >= before
+
+
+def test_recent_parquet_of_a_missing_folder_is_empty(spark, scratch):
+    assert read_recent_parquet(spark, os.path.join(scratch, "none"), SCHEMA).count() == 0
