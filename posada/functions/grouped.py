@@ -5,12 +5,13 @@ groups are small and many (one booking's requests, one room's chain of stays).
 ``map_sorted_groups`` hash-partitions on the group key, sorts each partition by
 key and order, and streams the partition's Arrow batches through
 ``mapInPandas``: a group is cut where the key changes, even across batch
-boundaries, and its rows are handed to the function as dicts in order.  Memory
-is one group plus one batch.
+boundaries, and its rows are handed to the function as an iterator of dicts in
+order, so a group is streamed, never held whole.
 """
 
 from __future__ import annotations
 
+import itertools
 import sys
 from collections.abc import Callable, Iterator
 
@@ -22,7 +23,7 @@ from pyspark.sql import types as T
 # The partition function runs in Python workers; ship it by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_NO_KEY = object()
+_FLUSH_ROWS = 10_000
 
 
 def _frame(rows: list[dict], schema: T.StructType) -> pd.DataFrame:
@@ -37,29 +38,29 @@ def _frame(rows: list[dict], schema: T.StructType) -> pd.DataFrame:
 
 
 def map_sorted_groups(df: DataFrame, keys: list[str], order: list[str | Column],
-                      fn: Callable[[list[dict]], list[dict]],
+                      fn: Callable[[Iterator[dict]], Iterator[dict]],
                       schema: T.StructType) -> DataFrame:
-    """``fn(rows)`` for every group of ``keys``, rows sorted by ``order``; results unioned."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        group: list[dict] = []
-        current = _NO_KEY
-        results: list[dict] = []
+    """``fn(rows)`` for every group of ``keys``, rows sorted by ``order``; results unioned.
+
+    ``fn`` gets the group's rows as an iterator of dicts and yields result dicts,
+    so neither a group nor its results are ever held whole: memory is one Arrow
+    batch, ``fn``'s own state and at most a few thousand pending results.
+    """
+    def rows_of(batches: Iterator[pd.DataFrame]) -> Iterator[dict]:
         for pdf in batches:
-            records = pdf.astype(object).where(pdf.notna(), None).to_dict("records")
-            for rec in records:
-                key = tuple(rec[k] for k in keys)
-                if group and key != current:
-                    results.extend(fn(group))
-                    group = []
-                current = key
-                group.append(rec)
-            if results:
-                yield _frame(results, schema)
-                results = []
-        if group:
-            results.extend(fn(group))
-        if results:
-            yield _frame(results, schema)
+            yield from pdf.astype(object).where(pdf.notna(), None).to_dict("records")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pending: list[dict] = []
+        grouped = itertools.groupby(rows_of(batches), key=lambda r: tuple(r[k] for k in keys))
+        for _, group in grouped:
+            for result in fn(group):
+                pending.append(result)
+                if len(pending) >= _FLUSH_ROWS:
+                    yield _frame(pending, schema)
+                    pending = []
+        if pending:
+            yield _frame(pending, schema)
 
     ordered = df.repartition(*keys).sortWithinPartitions(*keys, *order)
     return ordered.mapInPandas(run, schema)

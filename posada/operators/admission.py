@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import bisect
 import sys
+from collections.abc import Iterator
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -46,29 +47,28 @@ _ISLAND_RESULT = T.StructType([T.StructField("seq", T.LongType()),
                                T.StructField("_admitted", T.BooleanType())])
 
 
-def _greedy_island(rows: list[dict]) -> list[dict]:
+def _greedy_island(rows: Iterator[dict]) -> Iterator[dict]:
     """Admit requests of one island in ``seq`` order unless they overlap an admitted one.
 
-    Admitted stays never overlap each other, so they are kept sorted by check-in
-    and a new stay only has to be compared with its two neighbours.
+    Rows arrive sorted by ``seq``.  Admitted stays never overlap each other, so
+    they are kept sorted by check-in, a new stay only has to be compared with its
+    two neighbours, and the state is bounded by the calendar, not the request count.
     """
     starts: list[int] = []
     ends: list[int] = []
-    out = []
-    for r in sorted(rows, key=lambda r: r["seq"]):
+    for r in rows:
         s, e = r["_ini"], r["_fin"]
         i = bisect.bisect_left(starts, s)
         clash = (i > 0 and ends[i - 1] > s) or (i < len(starts) and starts[i] < e)
         if not clash:
             starts.insert(i, s)
             ends.insert(i, e)
-        out.append({"seq": r["seq"], "_admitted": not clash})
-    return out
+        yield {"seq": r["seq"], "_admitted": not clash}
 
 
 def decide_islands(free: DataFrame) -> DataFrame:
     """``seq`` and ``_admitted`` of requests (``seq``, ``id_habitacion``, ``_ini``, ``_fin``)."""
-    return map_sorted_groups(_islands(free), ["id_habitacion", "_island"], ["seq"],
+    return map_sorted_groups(_islands(free), ["id_habitacion", "_island"], [F.col("seq").asc()],
                              _greedy_island, _ISLAND_RESULT)
 
 

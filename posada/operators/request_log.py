@@ -22,7 +22,9 @@ admitted.  Money is handled in integer cents inside the state machine.
 
 from __future__ import annotations
 
+import itertools
 import sys
+from collections.abc import Iterator
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -72,10 +74,28 @@ BOOKING_OPS = ("editar_reserva", "cancelar_reserva", "eliminar_reserva", "pagar_
 CHARGE_OPS = ("anular_consumo", "pagar_consumo")
 
 
-def _replay_booking(rows: list[dict]) -> list[dict]:
-    """Replay the requests of one booking in ``seq`` order; returns the facts it emits."""
-    route = rows[0]["_route"]
-    booking = next((r for r in rows if r["kind"] == "B"), None)
+def _replay_booking(rows: Iterator[dict]) -> Iterator[dict]:
+    """Replay the requests of one booking in ``seq`` order, yielding the facts it emits.
+
+    Rows arrive sorted by ``seq`` with NULLs first: the booking row and the named
+    charge lines (no ``seq``) come before the requests, which are then consumed
+    one at a time, so only the booking's state is kept, never its whole group.
+    """
+    rows = iter(rows)
+    route = None
+    booking = None
+    named_lines: list[dict] = []
+    first_request = None
+    for r in rows:
+        route = r["_route"]
+        if r["kind"] == "B":
+            booking = r
+        elif r["kind"] == "C":
+            named_lines.append(r)
+        else:
+            first_request = r
+            break
+    requests = itertools.chain([first_request], rows) if first_request is not None else iter(())
     facts = []
 
     def fact(kind, **kw):
@@ -94,7 +114,7 @@ def _replay_booking(rows: list[dict]) -> list[dict]:
     # Charge lines the requests name, and lines the log creates: id -> state.
     lines = {r["id_consumo"]: dict(anulado=r["anulado"], pagado=r["pagado"],
                                    cents=int(r["cents"] or 0), nuevo=False)
-             for r in rows if r["kind"] == "C"}
+             for r in named_lines}
     settled = False
     listed: dict[int, bool] = {}
     version_from = None
@@ -112,7 +132,9 @@ def _replay_booking(rows: list[dict]) -> list[dict]:
     def unpaid_live(line):
         return line["anulado"] == 0 and line["pagado"] == 0
 
-    for r in sorted((r for r in rows if r["kind"] == "R"), key=lambda r: r["seq"]):
+    for r in requests:
+        yield from facts
+        facts.clear()
         op, seq = r["operacion"], r["seq"]
         if op in CHARGE_OPS:
             line = lines.get(r["id_consumo"])
@@ -218,7 +240,7 @@ def _replay_booking(rows: list[dict]) -> list[dict]:
                  id_servicio=line["id_servicio"], motivo="nuevo")
         else:
             fact("L", id_consumo=cid, anulado=line["anulado"], pagado=line["pagado"])
-    return facts
+    yield from facts
 
 
 def _rows(df: DataFrame, **exprs) -> DataFrame:
@@ -320,7 +342,8 @@ def apply_request_log(solicitudes: DataFrame, reservas: DataFrame, huesped_reser
         unpaid=F.coalesce(F.col("_u"), F.lit(0)))
 
     rows = r_rows.unionByName(c_req_rows).unionByName(named_lines).unionByName(b_rows)
-    facts = map_sorted_groups(rows, ["_route"], ["seq"], _replay_booking, _FACT)
+    facts = map_sorted_groups(rows, ["_route"], [F.col("seq").asc_nulls_first()],
+                              _replay_booking, _FACT)
     ensure_checkpoint_dir(reservas.sparkSession)
     facts = facts.checkpoint(eager=True)
 
