@@ -4,6 +4,7 @@ import os
 import time
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from posada.plans import reports as pr
@@ -104,6 +105,10 @@ def test_snapshot_copies_every_row_typed_by_key_range(spark, scratch):
         assert summary[name].filas == source.count() == copy.count()
         assert copy.schema == source.schema
         assert summary[name].archivos <= 3
+        key = copy.columns[0]
+        ranges = sorted((r.lo, r.hi) for r in copy.groupBy(F.col("_metadata.file_path"))
+                        .agg(F.min(key).alias("lo"), F.max(key).alias("hi")).collect())
+        assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
 
 
 def test_sales_job_writes_three_folders(spark, scratch):
