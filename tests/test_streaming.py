@@ -164,3 +164,13 @@ def test_continuous_run_processes_new_files_until_stopped(spark, scratch):
         query.stop()
     live = charges.latest_updates(spark, os.path.join(out, "live_activity_totals"), ["window"])
     assert live.agg(F.sum("total_eventos")).first()[0] == 4
+
+
+def test_command_line_runs_the_stream_over_present_files(spark, scratch):
+    from posada.cli import main
+    inp, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    os.makedirs(inp)
+    _write_arrival(inp, 0, _events_by_arrival()[0])
+    assert main(["stream", "--input", inp, "--output", out, "--checkpoint", ckpt]) == 0
+    closed = spark.read.parquet(os.path.join(out, "activity_windows")).collect()
+    assert [(r.window.start.strftime("%H:%M"), r.total_eventos) for r in closed] == [("10:00", 2)]
