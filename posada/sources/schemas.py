@@ -1,8 +1,8 @@
 """Declared schemas of the operational tables, the charge events and the request logs.
 
-Column names and enum values are Spanish because they are the data contract of the
-source systems.  Every table is read with one of these schemas, bound by column
-name, so a reordered or widened file never shifts values into the wrong column.
+Column names and enum values are Spanish because that is how the source systems
+write them.  Every table is read with one of these schemas, bound by column name,
+so a reordered or widened file never shifts values into the wrong column.
 """
 
 from __future__ import annotations

@@ -34,20 +34,20 @@ def sequential_replay(folder):
     for q in sorted(_load(folder, "solicitudes"), key=lambda q: q["seq"]):
         op, seq, rid = q["operacion"], q["seq"], q["id_reserva"]
         b = res.get(rid)
-        verdict, paid = (True, None), None
+        outcome, paid = (True, None), None
         if op == "crear_reserva":
             ini, fin = q["fecha_inicio"], q["fecha_fin"]
             if ini is None or fin is None:
-                verdict = (False, "fechas_faltantes")
+                outcome = (False, "fechas_faltantes")
             elif ini >= fin:
-                verdict = (False, "fechas_invalidas")
+                outcome = (False, "fechas_invalidas")
             elif q["id_cliente"] not in users:
-                verdict = (False, "usuario_inexistente")
+                outcome = (False, "usuario_inexistente")
             elif q["id_habitacion"] not in rooms:
-                verdict = (False, "habitacion_inexistente")
+                outcome = (False, "habitacion_inexistente")
             elif any(o["id_habitacion"] == q["id_habitacion"] and _live(o)
                      and o["fecha_inicio"] < fin and o["fecha_fin"] > ini for o in res.values()):
-                verdict = (False, "conflicto")
+                outcome = (False, "conflicto")
             else:
                 nid = base_r + seq
                 res[nid] = dict(id_reserva=nid, id_cliente=q["id_cliente"],
@@ -58,16 +58,16 @@ def sequential_replay(folder):
         elif op in ("anular_consumo", "pagar_consumo"):
             line = lines.get(q["id_consumo"])
             if line is None:
-                verdict = (False, "consumo_inexistente")
+                outcome = (False, "consumo_inexistente")
             else:
                 line["anulado" if op == "anular_consumo" else "pagado"] = 1
         elif b is None:
-            verdict = (False, None if op == "quitar_huesped" else "reserva_inexistente")
+            outcome = (False, None if op == "quitar_huesped" else "reserva_inexistente")
         elif op == "editar_reserva":
             if q["estado"] not in ESTADOS:
-                verdict = (False, "estado_invalido")
+                outcome = (False, "estado_invalido")
             elif None in (q["id_habitacion"], q["fecha_inicio"], q["fecha_fin"]):
-                verdict = (False, "campo_nulo")
+                outcome = (False, "campo_nulo")
             else:
                 b.update(id_habitacion=q["id_habitacion"], fecha_inicio=q["fecha_inicio"],
                          fecha_fin=q["fecha_fin"], estado=q["estado"])
@@ -81,7 +81,7 @@ def sequential_replay(folder):
             lines = {k: v for k, v in lines.items() if v["id_reserva"] != rid}
         elif op == "pagar_reserva":
             if b["id_habitacion"] not in rooms:
-                verdict = (False, "habitacion_inexistente")
+                outcome = (False, "habitacion_inexistente")
             else:
                 mine = [c for c in lines.values() if c["id_reserva"] == rid
                         and c["anulado"] == 0 and c["pagado"] == 0]
@@ -96,31 +96,31 @@ def sequential_replay(folder):
             listed = any(g["id_reserva"] == rid and g["id_cliente"] == q["id_cliente"]
                          for g in guests)
             if q["rol"] != "acompanante":
-                verdict = (False, "rol_invalido")
+                outcome = (False, "rol_invalido")
             elif q["id_cliente"] not in users:
-                verdict = (False, "usuario_inexistente")
+                outcome = (False, "usuario_inexistente")
             elif listed:
-                verdict = (False, "ya_registrado")
+                outcome = (False, "ya_registrado")
             else:
                 guests.append(dict(id_huesped_reserva=base_g + seq, id_reserva=rid,
                                    id_cliente=q["id_cliente"], rol="acompanante"))
         elif op == "quitar_huesped":
             keep = [g for g in guests if not (g["id_reserva"] == rid
                                               and g["id_cliente"] == q["id_cliente"])]
-            verdict = (len(keep) < len(guests), None)
+            outcome = (len(keep) < len(guests), None)
             guests = keep
         elif op == "registrar_consumo":
             if b["estado"] != "activa":
-                verdict = (False, "reserva_no_activa")
+                outcome = (False, "reserva_no_activa")
             elif q["id_servicio"] not in services:
-                verdict = (False, "servicio_inexistente")
+                outcome = (False, "servicio_inexistente")
             else:
                 s = services[q["id_servicio"]]
                 cid = base_c + seq
                 lines[cid] = dict(id_consumo=cid, id_reserva=rid, precio_aplicado=s["precio"],
                                   cantidad=1 if q["cantidad"] is None else q["cantidad"],
                                   anulado=0, pagado=0)
-        out[seq] = (verdict[0], verdict[1], None if paid is None else float(paid))
+        out[seq] = (outcome[0], outcome[1], None if paid is None else float(paid))
     return out, res, guests, lines, released
 
 
