@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from posada.operators import admission, audits, billing, dashboard, maintenance, operations
 from posada.operators import reports, sales
@@ -338,3 +339,53 @@ def test_room_type_revenue_adds_up_to_monthly_revenue(spark):
               by_type.groupBy("anio", "mes").sum("ingresos_totales")
               .withColumnRenamed("sum(ingresos_totales)", "t").collect()}
     assert summed == {(r.anio, r.mes): round(r.ingresos_totales, 2) for r in whole.collect()}
+
+
+def test_renamed_service_is_one_top_row_but_two_popular_groups(spark):
+    res = frame(spark, [booking(1, 1, D(2025, 8, 1), D(2025, 8, 2))], schemas.RESERVAS)
+    lines = frame(spark, [charge(1, 1, 2, "5.00", nombre="Room service"),
+                          charge(2, 1, 1, "6.00", nombre="Servicio a la habitación")],
+                  schemas.CONSUMO_SERVICIO)
+    services = frame(spark, [(1, "Servicio a la habitación", None, Decimal("6.00"), None)],
+                     schemas.SERVICIOS)
+    top = reports.monthly_top_services(lines, res, services).collect()
+    assert [(r.nombre, r.total_consumido, r.veces_solicitado) for r in top] == \
+        [("Servicio a la habitación", 3, 2)]
+    assert operations.popular_services(lines).count() == 2
+
+
+def test_posting_needs_an_active_booking_but_not_an_available_service(spark):
+    res = frame(spark, [booking(1, 1, D(2026, 8, 1), D(2026, 8, 3), "pagada"),
+                        booking(2, 1, D(2026, 8, 1), D(2026, 8, 3), "activa")], schemas.RESERVAS)
+    services = frame(spark, [(4, "Spa", None, Decimal("25.00"), "no disponible")],
+                     schemas.SERVICIOS)
+    lines = frame(spark, [charge(10, 2, 1, "1.00")], schemas.CONSUMO_SERVICIO)
+    ts = dt.datetime(2026, 8, 2, 9, 30)
+    req = frame(spark, [(1, ts, "registrar_consumo", 1, None, None, None, None, None, None, 4,
+                         None, None),
+                        (2, ts, "registrar_consumo", 2, None, None, None, None, None, None, 4,
+                         None, None)], schemas.SOLICITUDES)
+    out = maintenance.post_charges(req, res, services, lines)
+    got = {r.seq: (r.aceptada, r.motivo, r.cantidad, r.precio_aplicado)
+           for r in out.result.collect()}
+    assert got == {1: (False, "reserva_no_activa", None, None), 2: (True, None, 1, 25.0)}
+    assert out.tables["consumo_servicio"].count() == 2
+
+
+def test_void_and_pay_are_idempotent(spark):
+    lines = frame(spark, [charge(1, 1, 1, "1.00"), charge(2, 1, 1, "1.00", pagado=1)],
+                  schemas.CONSUMO_SERVICIO)
+    once = _requests(spark, [(1, "anular_consumo", None, None, None, None, None, None)])
+    once = once.withColumn("id_consumo", F.lit(2).cast("long"))
+    twice = once.unionByName(once.withColumn("seq", once.seq + 1))
+    one = sorted(tuple(r) for r in maintenance.void_charges(once, lines).result.collect())
+    two = sorted(tuple(r) for r in maintenance.void_charges(twice, lines).result.collect())
+    assert one == two and {r[0]: r[2] for r in one} == {1: 0, 2: 1}
+    again = maintenance.void_charges(once, maintenance.void_charges(once, lines)
+                                     .tables["consumo_servicio"]).result
+    assert sorted(tuple(r) for r in again.collect()) == one
+    pay_once = once.withColumn("operacion", F.lit("pagar_consumo"))
+    pay_twice = pay_once.unionByName(pay_once.withColumn("seq", pay_once.seq + 1))
+    paid_one = sorted(tuple(r) for r in maintenance.pay_charges(pay_once, lines).result.collect())
+    paid_two = sorted(tuple(r) for r in maintenance.pay_charges(pay_twice, lines).result.collect())
+    assert paid_one == paid_two and {r[0]: r[3] for r in paid_one} == {1: 0, 2: 1}
