@@ -67,8 +67,9 @@ def booking_features(reservas: DataFrame, habitaciones: DataFrame,
 
 
 def _pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep")
-                for c in CATEGORICAL]
+    # One indexer for all categorical columns: a single pass over the features.
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL],
+                            handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     numeric = VectorAssembler(inputCols=NUMERIC, outputCol="num")
@@ -77,7 +78,7 @@ def _pipeline() -> Pipeline:
                                 outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20,
                                regParam=0.001)
-    return Pipeline(stages=indexers + [encoder, numeric, scaler, assembler, model])
+    return Pipeline(stages=[indexer, encoder, numeric, scaler, assembler, model])
 
 
 def score_bookings(reservas: DataFrame, habitaciones: DataFrame, huesped_reserva: DataFrame,
