@@ -23,6 +23,7 @@ from posada.functions.expressions import (
     money,
     nights,
     period,
+    utc_period,
 )
 from posada.functions.numbering import top_n_per_group
 
@@ -383,3 +384,27 @@ FROM consumo_servicio c JOIN reservas r ON r.id_reserva = c.id_reserva
 WHERE c.anulado = 0 AND r.estado = 'cancelada'
 GROUP BY 1, 2
 """
+
+
+def service_revenue_by_charge_month(consumo: DataFrame) -> DataFrame:
+    """Live service revenue by the month the charge was posted (UTC), not by check-in.
+
+    The reports above date a charge by its booking's check-in month; finance also
+    needs revenue by posting date.  Live lines with a posting time, of any booking:
+    lines, units (NULL skipped) and amount per month.
+    """
+    lines = (live_charges(consumo).filter(F.col("fecha_consumo").isNotNull())
+             .select(*utc_period("fecha_consumo"), "cantidad", line_amount().alias("a")))
+    return (lines.groupBy("anio", "mes")
+            .agg(F.count(F.lit(1)).alias("lineas"), F.sum("cantidad").cast("long").alias("unidades"),
+                 money(F.coalesce(F.sum("a"), F.lit(0))).alias("ingresos_servicios")))
+
+
+SERVICE_REVENUE_BY_CHARGE_MONTH_SQL = """
+SELECT CAST(year(fecha_consumo AT TIME ZONE 'UTC') AS INTEGER) AS anio,
+       CAST(month(fecha_consumo AT TIME ZONE 'UTC') AS INTEGER) AS mes,
+       COUNT(*) AS lineas, CAST(SUM(cantidad) AS BIGINT) AS unidades,
+       CAST(COALESCE(SUM(precio_aplicado * cantidad), 0) AS DOUBLE) AS ingresos_servicios
+FROM consumo_servicio WHERE anulado = 0 AND fecha_consumo IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -78,6 +78,11 @@ def charges_on_cancelled_bookings(spark: SparkSession, tables_dir: str) -> DataF
     return rep.charges_on_cancelled_bookings(t.consumo_servicio, t.reservas)
 
 
+def service_revenue_by_charge_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live service revenue by posting month."""
+    return rep.service_revenue_by_charge_month(Tables(spark, tables_dir).consumo_servicio)
+
+
 def dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline figures computed from freshly built reports."""
     t = Tables(spark, tables_dir)
