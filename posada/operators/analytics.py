@@ -9,27 +9,36 @@ from posada.functions.expressions import half_up_ratio, is_live_booking, nights,
 from posada.operators.reports import guest_listings, live_bookings
 
 
+def _nights_per_month(stays: DataFrame, keep: list[str]) -> DataFrame:
+    """Split stays ``[fecha_inicio, fecha_fin)`` over calendar months.
+
+    One row per (stay, month), not per night, so a stay of years costs a few dozen
+    rows: ``keep`` columns, ``anio``, ``mes``, the stay's nights in that month
+    ``n`` and the month's length ``dias``.  Stays without nights give no row.
+    """
+    months = (stays.filter(F.col("fecha_fin") > F.col("fecha_inicio"))
+              .withColumn("mes_inicio", F.explode(F.sequence(
+                  F.trunc("fecha_inicio", "month"), F.trunc(F.date_sub("fecha_fin", 1), "month"),
+                  F.expr("interval 1 month")))))
+    month_end = F.add_months(F.col("mes_inicio"), 1)
+    return months.select(
+        *keep, *period("mes_inicio"),
+        F.datediff(F.least(F.col("fecha_fin"), month_end),
+                   F.greatest(F.col("fecha_inicio"), F.col("mes_inicio"))).alias("n"),
+        F.dayofmonth(F.last_day("mes_inicio")).alias("dias"))
+
+
 def room_nights_by_month(reservas: DataFrame, habitaciones: DataFrame) -> DataFrame:
     """Monthly occupancy in booked room-nights over available room-nights.
 
     Each live stay of an existing room is split over the calendar months its nights
-    ``[fecha_inicio, fecha_fin)`` fall in: one row per (stay, month), not per night,
-    so a stay of years costs a few dozen rows.  Overlapping stays of one room both
-    count.  Available nights are room rows times the days of the month.
+    fall in.  Overlapping stays of one room both count.  Available nights are room
+    rows times the days of the month.
     """
     rooms = habitaciones.select(F.col("id").alias("id_habitacion"))
     stays = (live_bookings(reservas).join(rooms, "id_habitacion", "left_semi")
-             .filter(F.col("fecha_fin") > F.col("fecha_inicio"))
              .select("id_habitacion", "fecha_inicio", "fecha_fin"))
-    months = stays.withColumn("mes_inicio", F.explode(F.sequence(
-        F.trunc("fecha_inicio", "month"), F.trunc(F.date_sub("fecha_fin", 1), "month"),
-        F.expr("interval 1 month"))))
-    month_end = F.add_months(F.col("mes_inicio"), 1)
-    spread = months.select(
-        "id_habitacion", *period("mes_inicio"),
-        F.datediff(F.least(F.col("fecha_fin"), month_end),
-                   F.greatest(F.col("fecha_inicio"), F.col("mes_inicio"))).alias("n"),
-        F.dayofmonth(F.last_day("mes_inicio")).alias("dias"))
+    spread = _nights_per_month(stays, ["id_habitacion"])
     per_month = (spread.groupBy("anio", "mes", "dias")
                  .agg(F.sum("n").cast("long").alias("noches_ocupadas"),
                       F.count_distinct("id_habitacion").alias("habitaciones_usadas")))
@@ -41,6 +50,48 @@ def room_nights_by_month(reservas: DataFrame, habitaciones: DataFrame) -> DataFr
                     .alias("ocupacion_noches")))
 
 
+def room_nights_by_type(reservas: DataFrame, habitaciones: DataFrame) -> DataFrame:
+    """Monthly room-night occupancy per room type (exact text).
+
+    Booked nights of live stays in rooms of the type over the type's room rows
+    times the days of the month.
+    """
+    rooms = habitaciones.select(F.col("id").alias("id_habitacion"), "tipo")
+    stays = (live_bookings(reservas).join(rooms, "id_habitacion", "inner")
+             .select("tipo", "fecha_inicio", "fecha_fin"))
+    per_type = (_nights_per_month(stays, ["tipo"]).groupBy("anio", "mes", "tipo", "dias")
+                .agg(F.sum("n").cast("long").alias("noches_ocupadas")))
+    # One row per room type: a dimension-sized aggregate.
+    type_rooms = habitaciones.groupBy("tipo").agg(F.count(F.lit(1)).alias("_rooms"))
+    return (per_type.join(type_rooms, "tipo", "inner")
+            .withColumn("noches_disponibles", (F.col("_rooms") * F.col("dias")).cast("long"))
+            .select("anio", "mes", "tipo", "noches_ocupadas", "noches_disponibles",
+                    half_up_ratio("noches_ocupadas", "noches_disponibles")
+                    .alias("ocupacion_noches")))
+
+
+ROOM_NIGHTS_BY_TYPE_SQL = """
+WITH s AS (
+  SELECT h.tipo, r.fecha_inicio, r.fecha_fin FROM reservas r JOIN habitaciones h
+    ON h.id = r.id_habitacion
+  WHERE r.estado IS NOT NULL AND r.estado <> 'cancelada' AND r.fecha_fin > r.fecha_inicio
+), n AS (
+  SELECT s.tipo, CAST(d AS DATE) AS noche
+  FROM s, unnest(generate_series(CAST(s.fecha_inicio AS TIMESTAMP),
+                                 CAST(s.fecha_fin AS TIMESTAMP) - INTERVAL 1 DAY,
+                                 INTERVAL 1 DAY)) AS t(d)
+), m AS (
+  SELECT CAST(year(noche) AS INTEGER) AS anio, CAST(month(noche) AS INTEGER) AS mes, tipo,
+         COUNT(*) AS noches_ocupadas, MAX(day(last_day(noche))) AS dias
+  FROM n GROUP BY 1, 2, 3
+), k AS (SELECT tipo, COUNT(*) AS rooms FROM habitaciones GROUP BY 1)
+SELECT m.anio, m.mes, m.tipo, m.noches_ocupadas, k.rooms * m.dias AS noches_disponibles,
+       CAST((20000 * m.noches_ocupadas + k.rooms * m.dias) // (2 * k.rooms * m.dias) AS DOUBLE) / 100
+         AS ocupacion_noches
+FROM m JOIN k ON k.tipo = m.tipo
+"""
+
+
 ROOM_NIGHTS_BY_MONTH_SQL = """
 WITH s AS (
   SELECT r.id_reserva, r.id_habitacion, r.fecha_inicio, r.fecha_fin FROM reservas r

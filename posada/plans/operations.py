@@ -135,6 +135,12 @@ def room_nights_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.room_nights_by_month(t.reservas, t.habitaciones)
 
 
+def room_nights_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Room-night occupancy per room type and month."""
+    t = Tables(spark, tables_dir)
+    return analytics.room_nights_by_type(t.reservas, t.habitaciones)
+
+
 def approx_distinct_guests_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct guests per check-in month."""
     t = Tables(spark, tables_dir)
