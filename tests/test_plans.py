@@ -1,5 +1,8 @@
 """Shape of the physical plans: no cartesian products, pruned scans, pushed filters."""
 
+import contextlib
+import io
+
 import pytest
 
 from posada.plans import operations as po
@@ -9,7 +12,10 @@ from tests.test_oracles import CASES
 
 
 def physical_plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
