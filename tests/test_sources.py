@@ -74,6 +74,13 @@ def test_publish_reports_then_dashboard_from_folders(spark, scratch):
     tables = data_dir("sf0.001")
     written = pr.publish_reports(spark, tables, scratch)
     assert set(written) == set(pr.REPORT_FOLDERS)
+    top = written["servicios_mas_consumidos"]
+    parts = [f for f in os.listdir(top) if f.startswith("part-") and f.endswith(".csv")]
+    assert len(parts) == 1
+    with open(os.path.join(top, parts[0])) as fh:
+        rows = [line.strip().split(",") for line in fh][1:]
+    keys = [(int(r[0]), int(r[1]), int(r[-1])) for r in rows]
+    assert keys == sorted(keys)
     from_files = pr.dashboard_from_reports(spark, scratch).first()
     fresh = pr.dashboard_kpis(spark, tables).first()
     assert tuple(from_files) == pytest.approx(tuple(fresh))
