@@ -204,3 +204,16 @@ def test_command_line_publishes_reports_and_applies_operations(spark, scratch):
 
 def test_recent_parquet_of_a_missing_folder_is_empty(spark, scratch):
     assert read_recent_parquet(spark, os.path.join(scratch, "none"), SCHEMA).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ingest_checks_split_every_row_once(spark, scratch, scale):
+    tables = data_dir(scale)
+    for op, table in (("validate_reservations", "reservas"),
+                      ("validate_charges", "consumo_servicio")):
+        out = os.path.join(scratch, f"{op}-{scale}")
+        pm.apply_operation(spark, op, tables, out)
+        curated = spark.read.parquet(os.path.join(out, f"{table}.parquet"))
+        quarantined = spark.read.parquet(os.path.join(out, f"{table}_cuarentena.parquet"))
+        assert curated.count() + quarantined.count() == read_table(spark, tables, table).count()
+        assert quarantined.filter("motivo IS NULL").count() == 0
