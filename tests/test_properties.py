@@ -233,3 +233,15 @@ def test_user_updates_compare_names_ignoring_case_and_accents(spark):
     assert got == want
     final = {r.id: (r.username, r.email) for r in out.tables["usuarios"].collect()}
     assert final == state
+
+
+def test_overlap_join_does_not_depend_on_bucket_width(spark):
+    rng = random.Random(17)
+    left = _stays(rng, 200, 5)
+    right = _stays(rng, 200, 5)
+    lf = spark.createDataFrame(left, "a long, room long, a_ini date, a_fin date")
+    rf = spark.createDataFrame(right, "b long, room long, b_ini date, b_fin date")
+    results = [sorted((r.a, r.b) for r in overlap_join(lf, rf, "room", ("a_ini", "a_fin"),
+                                                       ("b_ini", "b_fin"), width=w).collect())
+               for w in (1, 3, 7, 30)]
+    assert all(r == results[0] for r in results[1:])
