@@ -245,3 +245,13 @@ def test_overlap_join_does_not_depend_on_bucket_width(spark):
                                                        ("b_ini", "b_fin"), width=w).collect())
                for w in (1, 3, 7, 30)]
     assert all(r == results[0] for r in results[1:])
+
+
+def test_sequence_number_treats_null_groups_as_one_group(spark):
+    rows = [(i, None if i % 3 == 0 else i % 2, i * 7 % 11) for i in range(60)]
+    df = spark.createDataFrame(rows, "id long, g long, t int")
+    order = [F.col("t").asc(), F.col("id").asc()]
+    got = sequence_number(df, order, ["g"], num_partitions=4)
+    want = df.withColumn("posicion", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    assert sorted(got.select("id", "posicion").collect()) == \
+        sorted(want.select("id", F.col("posicion").cast("long")).collect())
