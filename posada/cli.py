@@ -1,4 +1,7 @@
-"""Command line for the jobs: ``python -m posada <command> ...`` or ``spark-submit posada/cli.py``.
+"""Command line for the jobs: ``python -m posada <command> ...``.
+
+On a cluster: ``spark-submit --py-files posada.zip posada/cli.py <command> ...``
+with the package zipped, so the driver and the executors can import it.
 
 Commands:
 
