@@ -31,8 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = stars.union(stars.select("root", "node"))
         smallest = both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("low"))
         larger = (stars.select(F.col("root").alias("node"), F.col("node").alias("far"))
-                  .join(smallest, "node").select(F.col("far").alias("node"), F.col("low").alias("root"))
-                  .distinct())
+                  .join(smallest, "node").select(F.col("far").alias("node"), F.col("low").alias("root")))
         smallest = larger.groupBy("node").agg(F.min("root").alias("low"))
         stars = (larger.join(smallest, "node").select(F.col("root").alias("node"), F.col("low").alias("root"))
                  .where("node <> root").union(smallest.select("node", "low")).distinct())

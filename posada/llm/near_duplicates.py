@@ -7,10 +7,11 @@ to their similarity.  Several independent trees branch the sets: a node picks a
 position by hashing its own path, and its sets go to one child per token value there; now
 and then a node picks two positions, so that a pair at the threshold is expected to stay
 together in one child per level.  Sets that meet in a small node are compared with each
-other.  In a larger node all are compared with one of them, the pivot, and the node
-branches on.  Sets that links already put into one group need no more comparison with
-each other, so a node that holds only such sets is finished.  A group of a million near
-copies thus costs about a million comparisons, not their square.
+other.  In a larger node all are compared with one of them, the pivot.  Sets that links
+then put into one group need no more comparison with each other.  What is left in a node,
+the few sets outside its main group, is compared with all of it; if they are many, the
+node branches on instead.  A group of a million near copies thus costs a small multiple of
+a million comparisons, not their square.
 
 Every candidate pair is confirmed on the full sets, so no pair below the threshold is
 linked.  A pair at the threshold is missed by all of the default 12 trees with a
@@ -20,7 +21,6 @@ probability of about 1e-5, a closer one less often.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,8 @@ TREES = 12
 LEVELS = 4
 TOKENS = 96
 SMALL_NODE = 12
+MOST_OTHERS = 1_000
+BLOCK = 256
 
 _FACTORS = np.random.default_rng(5).integers(1, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -113,14 +115,13 @@ def _branch(threshold: float, levels: int):
                 row, node = (np.concatenate([row, row[twice]]),
                              np.concatenate([down(row, node, draw), down(row[twice], node[twice], other)]))
             yield pa.RecordBatch.from_pydict({
-                "node": pa.array(node.view(np.int64)), "set_id": batch.column("set_id").take(pa.array(row)),
-                "group": batch.column("group").take(pa.array(row))})
+                "node": pa.array(node.view(np.int64)), "set_id": batch.column("set_id").take(pa.array(row))})
 
     return run
 
 
 def _compare(percent: int):
-    """A function that confirms pairs of texts on their full shingle sets."""
+    """A function that keeps the pairs of texts that their full shingle sets confirm."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
@@ -129,32 +130,82 @@ def _compare(percent: int):
                          for name in ("text_a", "text_b")]
                 common = [len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(*sides)]
                 linked = [100 * n >= percent * (len(a) + len(b) - n) for n, a, b in zip(common, *sides)]
-                yield pa.RecordBatch.from_pydict({"a": part.column("a"), "b": part.column("b"),
-                                                  "linked": pa.array(linked, pa.bool_())})
+                yield part.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     return run
 
 
-def _node_pairs(members: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
-    """The pairs to compare in each node, and the members of nodes that branch on."""
+def _node_pairs(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pairs to compare in each node, and the members of the larger nodes."""
     nodes = (members.groupBy("node")
-             .agg(F.count("*").alias("size"), F.min("group").alias("least"), F.max("group").alias("most"),
-                  F.min(F.struct(F.xxhash64("set_id", F.lit(turn)), "set_id", "group")).alias("pivot"))
-             .where("least <> most")
-             .select("node", "size", F.col("pivot.set_id").alias("pivot"), F.col("pivot.group").alias("pivot_group")))
+             .agg(F.count("*").alias("size"), F.min(F.struct(F.xxhash64("set_id", "node"), "set_id")).alias("pivot"))
+             .where("size > 1").select("node", "size", F.col("pivot.set_id").alias("pivot")))
     # Rebalanced, so that the join deals both sides anew and can split a node with very many sets.
     active = members.join(nodes.hint("rebalance"), "node").checkpoint()
-    small = (active.where(F.col("size") <= SMALL_NODE).groupBy("node")
-             .agg(F.collect_list(F.struct("set_id", "group")).alias("sets"))
-             .select(F.explode("sets").alias("x"), "sets").select("x", F.explode("sets").alias("y"))
-             .where("x.set_id < y.set_id AND x.group <> y.group")
-             .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")))
-    large = active.where(F.col("size") > SMALL_NODE)
-    stars = large.where("group <> pivot_group").select(F.least("set_id", "pivot").alias("a"),
-                                                      F.greatest("set_id", "pivot").alias("b"))
+    small = (active.where(F.col("size") <= SMALL_NODE).groupBy("node").agg(F.collect_list("set_id").alias("sets"))
+             .select(F.explode("sets").alias("a"), "sets").select("a", F.explode("sets").alias("b")).where("a < b"))
+    large = active.where(F.col("size") > SMALL_NODE).select("node", "set_id", "pivot")
+    stars = large.where("set_id <> pivot").select(F.least("set_id", "pivot").alias("a"),
+                                                 F.greatest("set_id", "pivot").alias("b"))
     return small.union(stars).distinct(), large
 
 
+def _sort_out(large: DataFrame, grouped: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members of nodes to compare now, dealt into blocks, and those of nodes to branch on.
+
+    In each node most sets belong to one group by now; only the others still have to be
+    compared, with all.  So the members are dealt into blocks, and the others join each one.
+    Nodes of a single group are finished.
+    """
+    placed = large.select("node", "set_id").join(grouped.select("set_id", "root"), "set_id").checkpoint()
+    nodes = (placed.groupBy("node", "root").agg(F.count("*").alias("n"))
+             .groupBy("node").agg(F.sum("n").alias("size"), F.max(F.struct("n", "root")).alias("main"))
+             .where("main.n < size").select("node", "size", F.col("size") - F.col("main.n"), F.col("main.root"))
+             .toDF("node", "size", "others", "main"))
+    mixed = placed.join(nodes.hint("rebalance"), "node").withColumn("other", F.col("root") != F.col("main"))
+    blocks_ = F.ceil(F.col("size") / BLOCK)
+    own = F.pmod(F.xxhash64("set_id"), blocks_)
+    all_blocks = F.sequence(F.lit(0).cast("long"), blocks_ - 1)
+    ready = (mixed.where(F.col("others") <= MOST_OTHERS)
+             .select("node", "set_id", "root", "other", own.alias("own"),
+                     F.explode(F.when(F.col("other"), all_blocks).otherwise(F.array(own))).alias("block")))
+    return ready, mixed.where(F.col("others") > MOST_OTHERS).select("node", "set_id")
+
+
+def _compare_block(percent: int):
+    """A function that links each of a block's other sets to one set of every group it is near."""
+    def run(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        sets = [s for _, _, texts in blocks(rows.column("text")) for s in shingle_sets(texts, SHINGLE_WORDS)]
+        sizes = np.array([len(s) for s in sets])
+        values, at = np.unique(np.concatenate(sets), return_inverse=True)
+        starts = np.cumsum([0, *sizes[:-1]])
+        groups = np.unique(rows.column("root").to_pylist(), return_inverse=True)[1]
+        here = (rows.column("own").to_numpy() == rows.column("block").to_numpy())
+        marked, left, right = np.zeros(len(values), np.int64), [], []
+        for k in np.flatnonzero(rows.column("other").to_numpy(zero_copy_only=False)):
+            mine = at[starts[k]:starts[k] + sizes[k]]
+            marked[mine] = 1
+            common = np.add.reduceat(marked[at], starts)
+            marked[mine] = 0
+            near = np.flatnonzero((100 * common >= percent * (sizes + sizes[k] - common)) & here & (groups != groups[k]))
+            near = near[np.unique(groups[near], return_index=True)[1]]
+            left += [k] * len(near)
+            right += near.tolist()
+        ids = rows.column("set_id")
+        return pa.table({"a": ids.take(pa.array(left, pa.int64())), "b": ids.take(pa.array(right, pa.int64()))})
+
+    return run
+
+
+def _grouped(sets: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links, saved, and each set with the smallest set id of its group."""
+    links = links.checkpoint()
+    groups = connected_components(links)
+    return links, (sets.join(groups, sets.set_id == groups.node, "left")
+                   .select("set_id", "doc_id", F.coalesce("root", "set_id").alias("root")).checkpoint())
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, trees: int = TREES) -> DataFrame:
     """The near-duplicate group of every document, linked at ``percent`` similarity.
 
@@ -176,31 +227,32 @@ def near_duplicates(docs: DataFrame, percent: int = 80, trees: int = TREES) -> D
             .agg(F.min("doc_id").alias("doc_id"), F.first("tokens").alias("tokens")).checkpoint())
 
     roots = F.explode(F.transform(F.sequence(F.lit(1), F.lit(trees)), lambda t: F.xxhash64(t)))
-    entering = sets.select("set_id", "tokens", roots.alias("node"), F.col("set_id").alias("group"))
-    texts, compared, levels = None, [], LEVELS
+    entering = sets.select("set_id", "tokens", roots.alias("node"))
+    texts, links, levels = None, None, LEVELS
     while True:
-        members = entering.mapInArrow(_branch(percent / 100, levels), "node long, set_id binary, group binary")
-        pairs, large = _node_pairs(members, len(compared))
-        if compared:
-            pairs = pairs.join(reduce(DataFrame.union, compared), ["a", "b"], "left_anti")
+        members = entering.mapInArrow(_branch(percent / 100, levels), "node long, set_id binary")
+        pairs, large = _node_pairs(members)
         pairs = pairs.checkpoint()
         if texts is None:
-            # Later rounds only compare sets that met another one in the first.
+            # Whatever is compared later met another set in the first nodes.
             met = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "set_id")
             chosen = sets.join(met, "set_id", "left_semi").select("doc_id")
             texts = (docs.join(chosen, docs.doc_id.eqNullSafe(chosen.doc_id), "left_semi")
                      .mapInArrow(_set_texts, "set_id binary, text string")
                      .groupBy("set_id").agg(F.first("text").alias("text")).persist(StorageLevel.DISK_ONLY))
         side = lambda s: texts.select(F.col("set_id").alias(s), F.col("text").alias(f"text_{s}"))
-        compared.append(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
-                        .mapInArrow(_compare(percent), "a binary, b binary, linked boolean").checkpoint())
-        groups = connected_components(reduce(DataFrame.union, compared).where("linked").select("a", "b"))
-        grouped = (sets.join(groups, sets.set_id == groups.node, "left")
-                   .select("set_id", "doc_id", "tokens", F.coalesce("root", "set_id").alias("root")))
+        found = (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
+                 .mapInArrow(_compare(percent), "a binary, b binary"))
+        links, grouped = _grouped(sets, found if links is None else links.union(found))
         if large.isEmpty():
             break
-        entering = (large.select("set_id", "node").join(grouped, "set_id")
-                    .select("set_id", "tokens", "node", F.col("root").alias("group")))
+        ready, rest = _sort_out(large, grouped)
+        found = (ready.join(texts, "set_id").groupBy("node", "block")
+                 .applyInArrow(_compare_block(percent), "a binary, b binary"))
+        links, grouped = _grouped(sets, links.union(found))
+        entering = rest.join(sets.select("set_id", "tokens"), "set_id").select("set_id", "tokens", "node").checkpoint()
+        if entering.isEmpty():
+            break
         levels = 2
     names = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = grouped.join(names, "root").select("set_id", "component_id")
