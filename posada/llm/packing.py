@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +31,7 @@ END_ID = 2
 AXES = 4
 AXIS_BITS = 12
 BUCKETS = 4096
-CACHED_WORDS = 700_000
+CACHED_WORDS = 1_200_000
 _SEPARATOR = "\x1e"
 # str.split() also splits at these, which tokenizers count as ordinary characters.
 _NOT_SPACE = re.compile("[\x1c-\x1f]")
@@ -38,6 +39,13 @@ _WORD = re.compile("[^ \t-\r]+")
 _PROJECTION = np.random.default_rng(3).standard_normal((BUCKETS, AXES)).astype(np.float32)
 
 
+#: How byte-level vocabularies write each byte: printable ones as themselves, the others
+#: as the characters from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_LETTERS = {b: 256 + k for k, b in enumerate(sorted({*range(256)} - {*_PRINTABLE}))}
+_PROBES = ("Word", "of,", "Élan.", "straße", "ÑANDÚ,", "señor", "Antidisestablishmentarianism.")
+
+
 class WordEncoder:
     """Encodes whole texts with a tokenizer that never merges across white space.
 
@@ -51,6 +59,28 @@ class WordEncoder:
             raise ValueError("the tokenizer has more ids than 16 bits hold")
         self.mark = self._ids(_SEPARATOR)
         self.known: dict[str, bytes] = {}
+        self.ends = {mark: self._ids(mark).tobytes() for mark in ("", ".", ",")}
+        self.model = self.tokenizer.model
+        if any(self._plain_word(w) != self._ids(w).tobytes() for w in _PROBES):
+            self.model = None
+
+    def _plain_word(self, word: str) -> bytes | None:
+        """The ids of a word of Latin letters, with at most one mark after it, straight from
+        the vocabulary's merges; None for any other word.
+
+        This holds for vocabularies that lower-case words and part letters from marks, which
+        is tried out on a few words first; it takes a third of the time of the whole tokenizer.
+        """
+        body, mark = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
+        if self.model is None or not body.isalpha():
+            return None
+        if body.isascii():
+            body = body.lower()
+        elif max(body) < "\u0180" and "\u0130" not in body:
+            body = body.lower().encode().decode("latin-1").translate(_BYTE_LETTERS)
+        else:
+            return None
+        return array("H", [t.id for t in self.model.tokenize(body)]).tobytes() + self.ends[mark]
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint16)
@@ -58,6 +88,9 @@ class WordEncoder:
     def learn(self, words: list[str]) -> None:
         if len(self.known) + len(words) > CACHED_WORDS:
             self.known.clear()
+        plain = {w: ids for w in words if (ids := self._plain_word(w)) is not None}
+        self.known.update(plain)
+        words = [w for w in words if w not in plain]
         odd = [w for w in words if _SEPARATOR in w]
         self.known.update((w, self._ids(w).tobytes()) for w in odd)
         plain = [w for w in words if _SEPARATOR not in w] if odd else words
@@ -74,12 +107,13 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         split = [_WORD.findall(t) if _NOT_SPACE.search(t) else t.split() for t in (t or "" for t in texts)]
-        missing = {w for words in split for w in words if w not in self.known}
+        words = set().union(*split)
+        missing = words - self.known.keys()
         if len(self.known) + len(missing) > CACHED_WORDS:
-            missing = {w for words in split for w in words}
+            missing = words
         if missing:
             self.learn(list(missing))
-        return [b"".join([self.known[w] for w in words]) for words in split]
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 _encoders: dict[int, WordEncoder] = {}
