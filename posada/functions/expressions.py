@@ -58,7 +58,9 @@ def period(d: str | Column = "fecha_inicio") -> list[Column]:
 
 def utc_wall_clock(ts: str | Column) -> Column:
     """A timestamp as a zone-less UTC wall-clock value, whatever the session zone."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), col(ts).cast("timestamp_ntz"))
+    # Counted from the epoch: local clock time repeats an hour when summer time ends.
+    seconds = (F.unix_micros(col(ts).cast("timestamp")).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def utc_period(ts: str | Column) -> list[Column]:

@@ -4,7 +4,7 @@
 groups are small and many (one booking's requests, one room's chain of stays).
 ``map_sorted_groups`` hash-partitions on the group key, sorts each partition by
 key and order, and streams the partition's Arrow batches through
-``mapInPandas``: a group is cut where the key changes, even across batch
+``mapInArrow``: a group is cut where the key changes, even across batch
 boundaries, and its rows are handed to the function as an iterator of dicts in
 order, so a group is streamed, never held whole.
 """
@@ -15,7 +15,7 @@ import itertools
 import sys
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
@@ -26,15 +26,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _FLUSH_ROWS = 10_000
 
 
-def _frame(rows: list[dict], schema: T.StructType) -> pd.DataFrame:
-    names = [f.name for f in schema.fields]
-    out = pd.DataFrame(rows, columns=names)
-    for f in schema.fields:
-        if isinstance(f.dataType, (T.LongType, T.IntegerType)):
-            out[f.name] = out[f.name].astype("Int64")
-        elif isinstance(f.dataType, T.BooleanType):
-            out[f.name] = out[f.name].astype("boolean")
-    return out
+def _arrow_type(kind: T.DataType) -> pa.DataType:
+    if isinstance(kind, T.DecimalType):
+        return pa.decimal128(kind.precision, kind.scale)
+    return {T.LongType: pa.int64(), T.IntegerType: pa.int32(), T.BooleanType: pa.bool_(), T.DoubleType: pa.float64(),
+            T.StringType: pa.string(), T.DateType: pa.date32(), T.TimestampType: pa.timestamp("us", "UTC")}[type(kind)]
 
 
 def map_sorted_groups(df: DataFrame, keys: list[str], order: list[str | Column],
@@ -46,21 +42,23 @@ def map_sorted_groups(df: DataFrame, keys: list[str], order: list[str | Column],
     so neither a group nor its results are ever held whole: memory is one Arrow
     batch, ``fn``'s own state and at most a few thousand pending results.
     """
-    def rows_of(batches: Iterator[pd.DataFrame]) -> Iterator[dict]:
-        for pdf in batches:
-            yield from pdf.astype(object).where(pdf.notna(), None).to_dict("records")
+    fields = pa.schema([(f.name, _arrow_type(f.dataType)) for f in schema.fields])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            yield from batch.to_pylist()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending: list[dict] = []
         grouped = itertools.groupby(rows_of(batches), key=lambda r: tuple(r[k] for k in keys))
         for _, group in grouped:
             for result in fn(group):
                 pending.append(result)
                 if len(pending) >= _FLUSH_ROWS:
-                    yield _frame(pending, schema)
+                    yield pa.RecordBatch.from_pylist(pending, fields)
                     pending = []
         if pending:
-            yield _frame(pending, schema)
+            yield pa.RecordBatch.from_pylist(pending, fields)
 
     ordered = df.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return ordered.mapInPandas(run, schema)
+    return ordered.mapInArrow(run, schema)

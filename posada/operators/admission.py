@@ -104,7 +104,7 @@ def admit_reservations(solicitudes: DataFrame, reservas: DataFrame, usuarios: Da
     """
     req = requests_of(solicitudes, "crear_reserva").select(
         "seq", "recibido", "id_cliente", "id_habitacion", "fecha_inicio", "fecha_fin")
-    req = with_flag(req, "id_cliente", usuarios, "id", "_user")
+    req = with_flag(req, "id_cliente", usuarios, "id", "_user", big_keys=True)
     rooms = keys_named(habitaciones, "id", req, "id_habitacion").select(
         F.col("id").alias("_room_id"), F.col("precio").alias("_precio"))
     req = req.join(rooms, req["id_habitacion"] == rooms["_room_id"], "left")

@@ -117,16 +117,16 @@ FROM m ORDER BY 1, 2
 
 
 def approx_distinct_guests_by_month(reservas: DataFrame, huesped_reserva: DataFrame,
-                                    rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct people on live bookings per check-in month (HyperLogLog++).
+                                    log_registers: int = 14) -> DataFrame:
+    """Estimated distinct people on live bookings per check-in month (HyperLogLog).
 
-    Holders and companions alike, whether or not the user still exists.  With the
-    default relative standard deviation of 1%, a 5% error is five deviations away;
-    small months are counted exactly by the sketch's sparse mode.
+    Holders and companions alike, whether or not the user still exists.  With 2**14
+    registers the relative standard deviation is below 1%, so a 5% error is more than
+    five deviations away; the sketch lists the values of small months themselves.
     """
     return (guest_listings(reservas, huesped_reserva)
             .groupBy("anio", "mes")
-            .agg(F.approx_count_distinct("id_cliente", rsd).alias("huespedes_distintos")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id_cliente", log_registers)).alias("huespedes_distintos")))
 
 
 APPROX_DISTINCT_GUESTS_BY_MONTH_SQL = """

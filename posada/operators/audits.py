@@ -55,7 +55,7 @@ WHERE g.id_reserva IN (SELECT id_reserva FROM reservas)
 
 
 def reservation_charge_ledger(consumo: DataFrame, reservas: DataFrame) -> DataFrame:
-    """Charge lines of existing bookings, voided included, with amount, status and place.
+    """Charge lines of the bookings in ``reservas``, voided included, with amount, status and place.
 
     ``posicion`` numbers a booking's lines by ``fecha_consumo`` (NULL last), then
     ``id_consumo``.  The numbering splits a booking with a large share of all lines
@@ -86,6 +86,20 @@ FROM consumo_servicio c WHERE c.id_reserva IN (SELECT id_reserva FROM reservas)
 """
 
 
+def charge_ledger_for_bookings(consumo: DataFrame, solicitudes: DataFrame) -> DataFrame:
+    """The charge ledger of the bookings that guests ask to settle, gone ones included.
+
+    Only those bookings' lines are numbered.
+    """
+    asked = solicitudes.filter((F.col("operacion") == "pagar_reserva") & F.col("id_reserva").isNotNull())
+    return reservation_charge_ledger(consumo, asked.select("id_reserva").distinct())
+
+
+CHARGE_LEDGER_FOR_BOOKINGS_SQL = RESERVATION_CHARGE_LEDGER_SQL.replace(
+    "(SELECT id_reserva FROM reservas)",
+    "(SELECT id_reserva FROM solicitudes WHERE operacion = 'pagar_reserva')")
+
+
 def _live_stays(reservas: DataFrame) -> DataFrame:
     return (reservas.filter(is_live_booking("estado"))
             .select(F.col("id_reserva").alias("b_id"), "id_habitacion",
@@ -289,7 +303,7 @@ def charge_price_drift(consumo: DataFrame, servicios: DataFrame) -> DataFrame:
     Per service and UTC charge month: lines, lines with another price, lines with
     another name (exact text) and the amount the catalog price would add.
     """
-    catalog = F.broadcast(servicios.select(F.col("id").alias("id_servicio"),
+    catalog = (servicios.select(F.col("id").alias("id_servicio"),
                                            F.col("nombre").alias("nombre_catalogo"),
                                            F.col("precio").alias("precio_catalogo")))
     lines = (consumo.filter(is_live_charge("anulado") & F.col("fecha_consumo").isNotNull())

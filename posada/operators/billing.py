@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from posada.functions.expressions import format_dmy, is_live_booking, money, nights
 from posada.operators.reports import service_amount_per_booking
+from posada.sources.schemas import TOTAL
 
 def _zero():
     return F.lit(0).cast("decimal(10,2)")
@@ -149,7 +150,7 @@ def refreshed_bookings(reservas: DataFrame, habitaciones: DataFrame,
     if not room_only:
         total = total + F.col("total_servicios")
     totals = bills.select("id_reserva", total.alias("nuevo_total"))
-    cols = [F.coalesce(F.col("nuevo_total"), F.col("precio_total")).alias("precio_total")
+    cols = [F.coalesce(F.col("nuevo_total"), F.col("precio_total")).cast(TOTAL).alias("precio_total")
             if c == "precio_total" else F.col(c) for c in reservas.columns]
     return reservas.join(totals, "id_reserva", "left").select(*cols)
 

@@ -233,7 +233,7 @@ def update_rows(cambios: DataFrame, tabla: str, table: DataFrame) -> Outcome:
     """
     req = cambios.filter((F.col("tabla") == tabla) & (F.col("accion") == "actualizar"))
     req = parse_body(req, tabla)
-    req = with_flag(req, "id", table, "id", "_known")
+    req = with_flag(req, "id", table, "id", "_known", big_keys=True)
     motivo = first_failure((~F.col("_known"), "id_inexistente"),
                            (~F.col("_json_ok"), "json_invalido"),
                            (_missing(tabla, True), "campo_faltante"),

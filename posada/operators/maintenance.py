@@ -52,11 +52,17 @@ def first_failure(*rules: tuple[Column, str]) -> Column:
     return out
 
 
-def with_flag(df: DataFrame, column: str, keys: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add boolean ``flag``: whether ``column`` is one of ``keys[key]`` (NULL gives False)."""
-    present = (keys.select(F.col(key).alias("_fk")).filter(F.col("_fk").isNotNull())
-               .join(df.select(F.col(column).alias("_fk")).distinct(), "_fk", "left_semi")
-               .distinct().withColumn("_fv", F.lit(True)))
+def with_flag(df: DataFrame, column: str, keys: DataFrame, key: str, flag: str,
+              big_keys: bool = False) -> DataFrame:
+    """Add boolean ``flag``: whether ``column`` is one of ``keys[key]`` (NULL gives False).
+
+    ``big_keys`` says that the keys are a large table and ``df`` a small one; the keys are
+    then narrowed to those ``df`` names, at the price of reading ``df`` twice.
+    """
+    present = keys.select(F.col(key).alias("_fk")).filter(F.col("_fk").isNotNull())
+    if big_keys:
+        present = present.join(df.select(F.col(column).alias("_fk")).distinct(), "_fk", "left_semi")
+    present = present.distinct().withColumn("_fv", F.lit(True))
     return (df.join(present, df[column] == present["_fk"], "left")
             .withColumn(flag, F.coalesce(F.col("_fv"), F.lit(False))).drop("_fk", "_fv"))
 
@@ -159,6 +165,21 @@ def pay_charges(solicitudes: DataFrame, consumo: DataFrame) -> Outcome:
                    tables={"consumo_servicio": new})
 
 
+def delete_charges(bitacora: DataFrame, consumo: DataFrame) -> Outcome:
+    """Drop the charge lines named by the journal, whatever their state.  Idempotent."""
+    new = consumo.join(_named_ids(bitacora, "eliminar_consumo", "id_consumo"), "id_consumo", "left_anti")
+    new = new.select(*consumo.columns)
+    return Outcome(result=new.select("id_consumo", "id_reserva", "anulado", "pagado"),
+                   tables={"consumo_servicio": new})
+
+
+DELETE_CHARGES_SQL = """
+SELECT id_consumo, id_reserva, anulado, pagado FROM consumo_servicio
+WHERE id_consumo NOT IN (SELECT id_consumo FROM bitacora_operaciones
+                         WHERE operacion = 'eliminar_consumo' AND id_consumo IS NOT NULL)
+"""
+
+
 # ------------------------------------------------------------- guests
 
 def remove_guests(solicitudes: DataFrame, huesped_reserva: DataFrame) -> Outcome:
@@ -185,8 +206,8 @@ def add_companions(solicitudes: DataFrame, reservas: DataFrame, usuarios: DataFr
     """
     req = requests_of(solicitudes, "agregar_huesped").select("seq", "id_reserva", "id_cliente",
                                                              "rol")
-    req = with_flag(req, "id_reserva", reservas, "id_reserva", "_booking")
-    req = with_flag(req, "id_cliente", usuarios, "id", "_user")
+    req = with_flag(req, "id_reserva", reservas, "id_reserva", "_booking", big_keys=True)
+    req = with_flag(req, "id_cliente", usuarios, "id", "_user", big_keys=True)
     named = (req.select("id_reserva", "id_cliente")
              .filter(F.col("id_reserva").isNotNull() & F.col("id_cliente").isNotNull()).distinct())
     listed = (huesped_reserva.select("id_reserva", "id_cliente")
@@ -235,7 +256,7 @@ def post_charges(solicitudes: DataFrame, reservas: DataFrame, servicios: DataFra
     bookings = (reservas.select("id_reserva", "estado").join(named, "id_reserva", "left_semi")
                 .select(F.col("id_reserva").alias("_rid"), F.col("estado").alias("_estado")))
     req = req.join(bookings, req["id_reserva"] == bookings["_rid"], "left")
-    catalog = F.broadcast(servicios.select(F.col("id").alias("_sid"), F.col("nombre").alias("_nombre"),
+    catalog = (servicios.select(F.col("id").alias("_sid"), F.col("nombre").alias("_nombre"),
                                            F.col("precio").alias("_precio")))
     req = req.join(catalog, req["id_servicio"] == catalog["_sid"], "left")
     motivo = first_failure(
@@ -298,7 +319,7 @@ def cancel_reservations(solicitudes: DataFrame, reservas: DataFrame,
     named = _named_ids(solicitudes, "cancelar_reserva", "id_reserva")
     hit = (reservas.join(named, "id_reserva", "left_semi")
            .select("id_reserva", F.col("estado").alias("estado_anterior"), "id_habitacion"))
-    hit = with_flag(hit, "id_habitacion", habitaciones, "id", "habitacion_liberada")
+    hit = with_flag(hit, "id_habitacion", habitaciones, "id", "habitacion_liberada", big_keys=True)
     cancelled = with_flag(reservas, "id_reserva", hit, "id_reserva", "_hit")
     new_res = cancelled.select(*[
         F.when(F.col("_hit"), F.lit("cancelada")).otherwise(F.col(c)).alias(c) if c == "estado"
@@ -322,7 +343,7 @@ def amend_reservations(solicitudes: DataFrame, reservas: DataFrame) -> Outcome:
     """
     req = requests_of(solicitudes, "editar_reserva").select(
         "seq", "id_reserva", "id_habitacion", "fecha_inicio", "fecha_fin", "estado")
-    req = with_flag(req, "id_reserva", reservas, "id_reserva", "_booking")
+    req = with_flag(req, "id_reserva", reservas, "id_reserva", "_booking", big_keys=True)
     motivo = first_failure(
         (~F.col("_booking"), "reserva_inexistente"),
         (F.col("estado").isNull() | ~F.col("estado").isin(*ESTADOS_RESERVA), "estado_invalido"),

@@ -6,8 +6,7 @@ a charge takes its booking's month, not its own date.  Each report starts with
 large tables aggregate first (per booking, per month) so the shuffle carries one
 row per key instead of one per charge line, and hot keys
 (a house booking with a tenth of all charges) collapse in the map-side partial
-aggregate.  Only the fixed-size service catalog is broadcast by hint; every other
-join is left to the planner, whose broadcast threshold is the size check.
+aggregate.  Joins are left to the planner, whose broadcast threshold is the size check.
 """
 
 from __future__ import annotations
@@ -285,7 +284,7 @@ def monthly_top_services(consumo: DataFrame, reservas: DataFrame, servicios: Dat
                 .agg(F.sum("cantidad").alias("u"), F.sum(line_amount()).alias("a"),
                      F.count(F.lit(1)).alias("l")))
     months = reservas.select("id_reserva", *period("fecha_inicio"))
-    catalog = F.broadcast(servicios.select(F.col("id").alias("id_servicio"), "nombre"))
+    catalog = servicios.select(F.col("id").alias("id_servicio"), "nombre")
     agg = (per_pair.join(months, "id_reserva", "inner")
            .join(catalog, "id_servicio", "inner")
            .groupBy("anio", "mes", "id_servicio", "nombre")

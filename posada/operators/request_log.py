@@ -268,7 +268,7 @@ def apply_request_log(solicitudes: DataFrame, reservas: DataFrame, huesped_reser
         return keys_named(habitaciones, "id", named, column).select(
             F.col("id").alias("_rid"), _cents(F.col("precio")).alias("_rc"))
 
-    catalog = F.broadcast(servicios.select(F.col("id").alias("_sid"), "nombre",
+    catalog = (servicios.select(F.col("id").alias("_sid"), "nombre",
                                            _cents(F.col("precio")).alias("_sc"),
                                            F.col("precio").alias("_sprecio")))
     req = solicitudes.withColumn("_ini", F.unix_date("fecha_inicio").cast("long")) \
@@ -278,7 +278,7 @@ def apply_request_log(solicitudes: DataFrame, reservas: DataFrame, huesped_reser
     booking_req = req.filter(F.col("operacion").isin(*BOOKING_OPS))
     rooms = rooms_named(booking_req, "id_habitacion")
     booking_req = booking_req.join(rooms, booking_req["id_habitacion"] == rooms["_rid"], "left")
-    booking_req = with_flag(booking_req, "id_cliente", usuarios, "id", "_user")
+    booking_req = with_flag(booking_req, "id_cliente", usuarios, "id", "_user", big_keys=True)
     booking_req = booking_req.join(catalog, booking_req["id_servicio"] == catalog["_sid"], "left")
     named_pairs = (booking_req.select("id_reserva", F.col("id_cliente").alias("_pc"))
                    .filter(F.col("id_reserva").isNotNull() & F.col("_pc").isNotNull()).distinct())
@@ -350,7 +350,7 @@ def apply_request_log(solicitudes: DataFrame, reservas: DataFrame, huesped_reser
     # Admission of new bookings against the booking versions in force at each seq.
     crear = req.filter(F.col("operacion") == "crear_reserva").select(
         "seq", "recibido", "id_cliente", "id_habitacion", "fecha_inicio", "fecha_fin")
-    crear = with_flag(crear, "id_cliente", usuarios, "id", "_user")
+    crear = with_flag(crear, "id_cliente", usuarios, "id", "_user", big_keys=True)
     rooms = rooms_named(crear, "id_habitacion")
     crear = crear.join(rooms, crear["id_habitacion"] == rooms["_rid"], "left")
     crear = crear.withColumn("_row_motivo", first_failure(

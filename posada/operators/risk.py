@@ -90,16 +90,21 @@ def score_bookings(reservas: DataFrame, habitaciones: DataFrame, huesped_reserva
     feats = booking_features(reservas, habitaciones, huesped_reserva).checkpoint(eager=True)
     labelled = feats.filter(F.col("label").isNotNull())
     train = labelled.filter(F.col("fecha_inicio") < F.lit(cutoff))
-    model = _pipeline().fit(train)
+    share = train.agg(F.avg("label")).first()[0]
     scored_rows = feats.filter(
         (F.col("label").isNotNull() & (F.col("fecha_inicio") >= F.lit(cutoff)))
         | (F.col("estado") == "activa"))
-    scored = model.transform(scored_rows)
+    if share in (None, 0.0, 1.0):
+        # Nothing to tell apart: every booking gets the known share, or even odds.
+        constant = F.array(F.lit(0.0), F.lit(0.5 if share is None else share))
+        scored = scored_rows.withColumn("scores", constant)
+    else:
+        scored = _pipeline().fit(train).transform(scored_rows).withColumn("scores", vector_to_array("probability"))
     return scored.select(
         "id_reserva",
         F.when(F.col("label").isNotNull(), F.lit("evaluacion")).otherwise(F.lit("activa"))
         .alias("conjunto"),
-        vector_to_array("probability")[1].alias("prob_cancelacion"),
+        F.col("scores")[1].alias("prob_cancelacion"),
         "label")
 
 

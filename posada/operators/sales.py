@@ -1,9 +1,9 @@
 """Shop sales from raw ``producto,precio,cantidad`` text lines.
 
 Lines are split at every comma; the product is the first field exactly as
-written, price an exact decimal and quantity an integer (spaces around numbers
+written, price an exact decimal quantity an integer (spaces around numbers
 ignored); extra trailing fields are ignored.  A line whose price or quantity does
-not parse fails the job instead of being skipped, whatever the session's ANSI
+not parse, or has more digits than are kept (ten after the point, twelve for quantities), fails the job instead of being skipped, whatever the session's ANSI
 setting.  Totals are exact decimals, summed with a map-side partial aggregate.
 """
 
@@ -12,19 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PRICE = "decimal(20,6)"
+PRICE = "decimal(24,10)"
+QUANTITY = "decimal(12,0)"
 
 
 def parse_sales(ventas: DataFrame) -> DataFrame:
     """``producto``, ``precio`` (exact decimal) and ``cantidad`` of every line."""
     parts = F.split(F.col("linea"), ",")
-    price = F.expr(f"try_cast(trim(element_at(split(linea, ','), 2)) as {PRICE})")
-    qty = F.expr("try_cast(trim(element_at(split(linea, ','), 3)) as int)")
+    number = lambda k, pattern, kind: F.when(F.trim(F.try_element_at(parts, F.lit(k))).rlike(pattern), F.expr(
+        f"try_cast(trim(try_element_at(split(linea, ','), {k})) as {kind})"))
+    price = number(2, r"^[+-]?\d*(\.\d{0,10})?$", PRICE)
+    qty = number(3, r"^[+-]?\d+$", QUANTITY)
     bad = F.concat(F.lit("unparsable sales line: "), F.coalesce(F.col("linea"), F.lit("NULL")))
     return ventas.select(
         F.element_at(parts, 1).alias("producto"),
         F.when(price.isNull(), F.raise_error(bad)).otherwise(price).cast(PRICE).alias("precio"),
-        F.when(qty.isNull(), F.raise_error(bad)).otherwise(qty).cast("int").alias("cantidad"))
+        F.when(qty.isNull(), F.raise_error(bad)).otherwise(qty).cast(QUANTITY).alias("cantidad"))
 
 
 def _sales_amounts(ventas: DataFrame) -> DataFrame:
@@ -39,8 +42,8 @@ def sales_by_product(ventas: DataFrame) -> DataFrame:
 
 SALES_BY_PRODUCT_SQL = """
 SELECT split_part(linea, ',', 1) AS producto,
-       CAST(SUM(CAST(trim(split_part(linea, ',', 2)) AS DECIMAL(20, 6))
-                * CAST(trim(split_part(linea, ',', 3)) AS INTEGER)) AS DOUBLE) AS total
+       CAST(SUM(CAST(trim(split_part(linea, ',', 2)) AS DECIMAL(24, 10))
+                * CAST(trim(split_part(linea, ',', 3)) AS DECIMAL(12, 0))) AS DOUBLE) AS total
 FROM ventas GROUP BY 1
 """
 
@@ -51,8 +54,8 @@ def sales_total(ventas: DataFrame) -> DataFrame:
 
 
 SALES_TOTAL_SQL = """
-SELECT CAST(SUM(CAST(trim(split_part(linea, ',', 2)) AS DECIMAL(20, 6))
-                * CAST(trim(split_part(linea, ',', 3)) AS INTEGER)) AS DOUBLE) AS total
+SELECT CAST(SUM(CAST(trim(split_part(linea, ',', 2)) AS DECIMAL(24, 10))
+                * CAST(trim(split_part(linea, ',', 3)) AS DECIMAL(12, 0))) AS DOUBLE) AS total
 FROM ventas
 """
 
@@ -67,8 +70,8 @@ def best_seller(ventas: DataFrame) -> DataFrame:
 BEST_SELLER_SQL = """
 SELECT producto, CAST(t AS DOUBLE) AS total FROM (
   SELECT split_part(linea, ',', 1) AS producto,
-         SUM(CAST(trim(split_part(linea, ',', 2)) AS DECIMAL(20, 6))
-             * CAST(trim(split_part(linea, ',', 3)) AS INTEGER)) AS t
+         SUM(CAST(trim(split_part(linea, ',', 2)) AS DECIMAL(24, 10))
+             * CAST(trim(split_part(linea, ',', 3)) AS DECIMAL(12, 0))) AS t
   FROM ventas GROUP BY 1
 ) ORDER BY t DESC, producto COLLATE "C" ASC LIMIT 1
 """
@@ -101,8 +104,8 @@ def store_sales_report(ventas: DataFrame) -> DataFrame:
 STORE_SALES_REPORT_SQL = """
 WITH p AS (
   SELECT split_part(linea, ',', 1) AS producto,
-         SUM(CAST(trim(split_part(linea, ',', 2)) AS DECIMAL(20, 6))
-             * CAST(trim(split_part(linea, ',', 3)) AS INTEGER)) AS t
+         SUM(CAST(trim(split_part(linea, ',', 2)) AS DECIMAL(24, 10))
+             * CAST(trim(split_part(linea, ',', 3)) AS DECIMAL(12, 0))) AS t
   FROM ventas GROUP BY 1
 )
 SELECT 'totales' AS archivo, producto || ',' || CAST(CAST(round(t, 2) AS DECIMAL(38, 2)) AS VARCHAR)

@@ -30,6 +30,10 @@ def _void_charges(t: Tables) -> Outcome:
     return maintenance.void_charges(t.solicitudes, t.consumo_servicio)
 
 
+def _delete_charges(t: Tables) -> Outcome:
+    return maintenance.delete_charges(t.bitacora_operaciones, t.consumo_servicio)
+
+
 def _pay_charges(t: Tables) -> Outcome:
     return maintenance.pay_charges(t.solicitudes, t.consumo_servicio)
 
@@ -120,6 +124,7 @@ OPERATIONS: dict[str, Callable[[Tables], Outcome]] = {
     "validate_charges": _validate_charges,
     "void_charges": _void_charges,
     "pay_charges": _pay_charges,
+    "delete_charges": _delete_charges,
     "remove_guests": _remove_guests,
     "add_companions": _add_companions,
     "post_charges": _post_charges,
@@ -161,6 +166,11 @@ def void_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _void_charges(Tables(spark, tables_dir)).result
 
 
+def delete_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charges table after deleting the lines that the journal names."""
+    return _delete_charges(Tables(spark, tables_dir)).result
+
+
 def pay_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Charges table after paying the named lines."""
     return _pay_charges(Tables(spark, tables_dir)).result

@@ -93,6 +93,12 @@ def reservation_charge_ledger(spark: SparkSession, tables_dir: str) -> DataFrame
     return audits.reservation_charge_ledger(t.consumo_servicio, t.reservas)
 
 
+def charge_ledger_for_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charge ledger of the bookings that guests ask to settle."""
+    t = Tables(spark, tables_dir)
+    return audits.charge_ledger_for_bookings(t.consumo_servicio, t.solicitudes)
+
+
 def booking_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collision check of create and edit requests against stored bookings."""
     t = Tables(spark, tables_dir)

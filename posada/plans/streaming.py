@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from posada.sources.sinks import write_json_lines, write_snapshot
-from posada.sources.tables import Tables, read_recent_parquet
+from posada.sources.tables import Tables, read_sink
 from posada.streaming import reconcile
 from posada.streaming.replay import charges_to_events
 
@@ -85,19 +85,18 @@ ACTIVITY_WINDOW_FILES = T.StructType([
     T.StructField("ingresos_totales", T.DoubleType())])
 
 
-def publish_latest_windows(spark: SparkSession, stream_output_dir: str, snapshot_dir: str,
-                           limit: int = 30) -> dict[str, DataFrame]:
-    """Replace the latest-window snapshots from the newest closed-window files.
+def publish_latest_windows(spark: SparkSession, stream_output_dir: str,
+                           snapshot_dir: str) -> dict[str, DataFrame]:
+    """Replace the latest-window snapshots from the closed windows the stream has written.
 
-    Only the ``limit`` newest Parquet files of each sink are read, skipping empty
-    or corrupt ones; the service and activity snapshots take their own latest
-    minute independently.
+    Every row of the latest minute is published, however many files it lies in; the
+    service and activity snapshots take their own latest minute independently.
     """
     out = {}
     for name, schema, build in (
             ("service_windows", SERVICE_WINDOW_FILES, reconcile.latest_service_window),
             ("activity_windows", ACTIVITY_WINDOW_FILES, reconcile.latest_activity_window)):
-        rows = read_recent_parquet(spark, f"{stream_output_dir}/{name}", schema, limit=limit)
+        rows = read_sink(spark, f"{stream_output_dir}/{name}", schema)
         latest = build(rows)
         write_snapshot(latest, f"{snapshot_dir}/latest_{name}")
         out[name] = spark.read.parquet(f"{snapshot_dir}/latest_{name}")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(10, 2)
+# A booking's total sums any number of charge lines.
+TOTAL = T.DecimalType(20, 2)
 
 USUARIOS = T.StructType([
     T.StructField("id", T.LongType()),
@@ -48,7 +50,7 @@ RESERVAS = T.StructType([
     T.StructField("fecha_fin", T.DateType()),
     T.StructField("estado", T.StringType()),
     T.StructField("fecha_creacion", T.TimestampType()),
-    T.StructField("precio_total", MONEY),
+    T.StructField("precio_total", TOTAL),
 ])
 
 HUESPED_RESERVA = T.StructType([
@@ -106,6 +108,12 @@ SOLICITUDES = T.StructType([
     T.StructField("id_consumo", T.LongType()),
 ])
 
+BITACORA_OPERACIONES = T.StructType([
+    *SOLICITUDES.fields,
+    T.StructField("seq_reserva", T.LongType()),
+    T.StructField("seq_consumo", T.LongType()),
+])
+
 CAMBIOS_CATALOGO = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("recibido", T.TimestampType()),
@@ -125,6 +133,7 @@ TABLES: dict[str, T.StructType] = {
     "eventos_consumo": EVENTOS_CONSUMO,
     "ventas": VENTAS,
     "solicitudes": SOLICITUDES,
+    "bitacora_operaciones": BITACORA_OPERACIONES,
     "cambios_catalogo": CAMBIOS_CATALOGO,
 }
 

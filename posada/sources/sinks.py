@@ -19,9 +19,11 @@ def write_report(df: DataFrame, path: str, order: list[str | Column] | None = No
     has one row per month, so one file stays small).  Reports that grow with the
     data should pass ``single_file=False``; the parts are then range-sorted.
     """
-    out = df.orderBy(*order) if order else df
     if single_file:
-        out = out.coalesce(1)
+        out = df.coalesce(1)
+        out = out.sortWithinPartitions(*order) if order else out
+    else:
+        out = df.orderBy(*order) if order else df
     out.write.mode("overwrite").option("header", True).csv(path)
 
 

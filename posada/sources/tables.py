@@ -74,6 +74,10 @@ class Tables:
     def solicitudes(self) -> DataFrame:
         return self.read("solicitudes")
 
+    @cached_property
+    def bitacora_operaciones(self) -> DataFrame:
+        return self.read("bitacora_operaciones")
+
     @cached_property
     def cambios_catalogo(self) -> DataFrame:
         return self.read("cambios_catalogo")
@@ -144,27 +148,16 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, key: str,
     return df
 
 
-def read_recent_parquet(spark: SparkSession, folder: str, schema: T.StructType,
-                        limit: int = 30, min_bytes: int = 100) -> DataFrame:
-    """Rows of the ``limit`` newest Parquet files of a folder.
+def read_sink(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """All rows that a stream has committed to a Parquet sink folder.
 
-    Files are picked by modification time first and only then are tiny ones
-    (under ``min_bytes``) dropped, so a burst of empty files uses up slots;
-    corrupt files are skipped while reading.  The listing is read as file
-    metadata only, never file contents.  A folder that does not exist yet (a
-    stream that has written nothing) gives an empty frame.
+    Reading the folder itself respects the sink's commit log, so files left by a failed
+    batch do not count; in a folder without one, corrupt files are skipped.  A folder
+    that does not exist yet (a stream that has written nothing) gives an empty frame.
     """
     try:
-        listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-                   .option("recursiveFileLookup", True).load(folder)
-                   .select("path", "modificationTime", "length"))
+        return spark.read.schema(schema).option("ignoreCorruptFiles", True).parquet(folder)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
         return spark.createDataFrame([], schema)
-    newest = (listing.orderBy(F.col("modificationTime").desc(), F.col("path"))
-              .limit(limit).filter(F.col("length") >= min_bytes))
-    paths = [r.path for r in newest.select("path").collect()]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("ignoreCorruptFiles", True).parquet(*paths)

@@ -135,6 +135,7 @@ def latest_updates(spark: SparkSession, path: str, keys: list[str]) -> DataFrame
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+ONE_STATEFUL_STEP = "spark.sql.streaming.statefulOperator.allowMultiple"
 QUERY_NAMES = ("service_windows", "activity_windows", "live_service_totals",
                "live_activity_totals")
 
@@ -168,7 +169,17 @@ def run_charge_stream(spark: SparkSession, input_dir: str, output_dir: str,
             activity_windows(timed()), f"{output_dir}/live_activity_totals",
             f"{checkpoint_dir}/live_activity_totals", "live_activity_totals", available_now),
     }
-    started = {name: builders[name]() for name in queries}
+    # Each query has one stateful step.  Judged alone, it drops late events by the watermark
+    # of the batch itself, also when many files wait; a query keeps the setting it started with.
+    before = spark.conf.get(ONE_STATEFUL_STEP, None)
+    spark.conf.set(ONE_STATEFUL_STEP, "false")
+    try:
+        started = {name: builders[name]() for name in queries}
+    finally:
+        if before is None:
+            spark.conf.unset(ONE_STATEFUL_STEP)
+        else:
+            spark.conf.set(ONE_STATEFUL_STEP, before)
     if available_now:
         for query in started.values():
             query.awaitTermination()

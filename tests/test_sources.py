@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from posada.plans import reports as pr
 from posada.plans import maintenance as pm
 from posada.sources.sinks import write_report, write_text_lines
-from posada.sources.tables import read_csv_table, read_recent_parquet, read_report, read_table
+from posada.sources.tables import read_csv_table, read_report, read_sink, read_table
 from tests.compare import data_dir
 
 SCHEMA = T.StructType([T.StructField("anio", T.IntegerType()),
@@ -43,7 +43,7 @@ def test_csv_table_binds_by_header_name(spark, scratch):
         read_csv_table(spark, path, SCHEMA)
 
 
-def test_recent_parquet_skips_tiny_newest_file(spark, scratch):
+def test_sink_reads_every_file_and_skips_a_corrupt_one(spark, scratch):
     folder = os.path.join(scratch, "w")
     os.makedirs(folder)
     now = time.time()
@@ -58,8 +58,8 @@ def test_recent_parquet_skips_tiny_newest_file(spark, scratch):
     with open(tiny, "wb") as fh:
         fh.write(b"x")
     os.utime(tiny, (now, now))
-    got = read_recent_parquet(spark, folder, SCHEMA, limit=2)
-    assert [r.total for r in got.collect()] == [2.0]
+    got = read_sink(spark, folder, SCHEMA)
+    assert sorted(r.total for r in got.collect()) == [1.0, 2.0]
 
 
 def test_text_lines(spark, scratch):
@@ -203,7 +203,7 @@ def test_command_line_publishes_reports_and_applies_operations(spark, scratch):
 
 
 def test_recent_parquet_of_a_missing_folder_is_empty(spark, scratch):
-    assert read_recent_parquet(spark, os.path.join(scratch, "none"), SCHEMA).count() == 0
+    assert read_sink(spark, os.path.join(scratch, "none"), SCHEMA).count() == 0
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -217,3 +217,48 @@ def test_ingest_checks_split_every_row_once(spark, scratch, scale):
         quarantined = spark.read.parquet(os.path.join(out, f"{table}_cuarentena.parquet"))
         assert curated.count() + quarantined.count() == read_table(spark, tables, table).count()
         assert quarantined.filter("motivo IS NULL").count() == 0
+
+
+def test_latest_minute_is_published_whole_from_many_files(spark, scratch):
+    from posada.plans.streaming import publish_latest_windows
+    rows = spark.range(400).selectExpr(
+        "named_struct('start', timestamp'2026-07-01 10:00:00' + make_interval(0,0,0,0,0,cast(id % 2 as int)),"
+        " 'end', timestamp'2026-07-01 10:01:00' + make_interval(0,0,0,0,0,cast(id % 2 as int))) AS window",
+        "concat('servicio ', id) AS nombre_servicio", "1L AS total_consumido", "1.0D AS ingresos_generados")
+    rows.repartition(64).write.parquet(os.path.join(scratch, "sink", "service_windows"))
+    snaps = publish_latest_windows(spark, os.path.join(scratch, "sink"), os.path.join(scratch, "snap"))
+    assert snaps["service_windows"].count() == 200 and snaps["activity_windows"].count() == 0
+
+
+def test_refreshed_bookings_can_be_read_back(spark, scratch):
+    from posada.plans.maintenance import apply_operation
+    apply_operation(spark, "refresh_totals", data_dir("sf0.001"), scratch)
+    assert read_table(spark, scratch, "reservas").where("precio_total > 0").count() > 0
+
+
+def test_utc_text_tells_the_hours_of_a_clock_change_apart(spark):
+    from posada.functions.expressions import iso_micros, utc_period
+    times = spark.range(2).selectExpr("timestamp_seconds(1761436800 + 1800 + 3600 * id) AS t")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Madrid")
+    try:
+        got = [r.s for r in times.select(iso_micros("t").alias("s"), *utc_period("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == ["2025-10-26T00:30:00.000000", "2025-10-26T01:30:00.000000"]
+
+
+def test_sales_keep_small_prices_and_large_quantities(spark):
+    from posada.operators.sales import sales_total
+    lines = spark.createDataFrame([("x,0.0000004,1000000",), ("y, 1,3000000000",)], "linea string")
+    assert sales_total(lines).first().total == 3000000000.4
+    with pytest.raises(Exception, match="unparsable sales line"):
+        sales_total(spark.createDataFrame([("x,0.00000000001,1",)], "linea string")).collect()
+
+
+def test_groups_keep_large_ids_next_to_null(spark):
+    from pyspark.sql import types as T
+    from posada.functions.grouped import map_sorted_groups
+    df = spark.createDataFrame([(1, 2**53 + 1), (1, None)], "k long, v long")
+    schema = T.StructType([T.StructField("v", T.LongType())])
+    got = map_sorted_groups(df, ["k"], ["v"], lambda rows: ({"v": r["v"]} for r in rows), schema)
+    assert sorted((r.v for r in got.collect()), key=str) == [2**53 + 1, None]
