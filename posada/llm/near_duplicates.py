@@ -115,7 +115,7 @@ def _branch(threshold: float, levels: int):
                 row, node = (np.concatenate([row, row[twice]]),
                              np.concatenate([down(row, node, draw), down(row[twice], node[twice], other)]))
             yield pa.RecordBatch.from_pydict({
-                "node": pa.array(node.view(np.int64)), "set_id": batch.column("set_id").take(pa.array(row))})
+                "node": pa.array(node.view(np.int64)), "num": batch.column("num").take(pa.array(row))})
 
     return run
 
@@ -137,39 +137,40 @@ def _compare(percent: int):
 
 def _node_pairs(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The pairs to compare in each node, and the members of the larger nodes."""
-    nodes = (members.groupBy("node")
-             .agg(F.count("*").alias("size"), F.min(F.struct(F.xxhash64("set_id", "node"), "set_id")).alias("pivot"))
-             .where("size > 1").select("node", "size", F.col("pivot.set_id").alias("pivot")))
+    order = F.xxhash64("node")  # in each node another set comes first
+    nodes = (members.groupBy("node").agg(F.count("*").alias("size"), F.min(F.col("num").bitwiseXOR(order)).alias("least"))
+             .where("size > 1").select("node", "size", F.col("least").bitwiseXOR(order).alias("pivot")))
     # Rebalanced, so that the join deals both sides anew and can split a node with very many sets.
     active = members.join(nodes.hint("rebalance"), "node").checkpoint()
-    small = (active.where(F.col("size") <= SMALL_NODE).groupBy("node").agg(F.collect_list("set_id").alias("sets"))
+    small = (active.where(F.col("size") <= SMALL_NODE).groupBy("node").agg(F.collect_list("num").alias("sets"))
              .select(F.explode("sets").alias("a"), "sets").select("a", F.explode("sets").alias("b")).where("a < b"))
-    large = active.where(F.col("size") > SMALL_NODE).select("node", "set_id", "pivot")
-    stars = large.where("set_id <> pivot").select(F.least("set_id", "pivot").alias("a"),
-                                                 F.greatest("set_id", "pivot").alias("b"))
+    large = active.where(F.col("size") > SMALL_NODE).select("node", "num", "pivot")
+    stars = large.where("num <> pivot").select(F.least("num", "pivot").alias("a"), F.greatest("num", "pivot").alias("b"))
     return small.union(stars).distinct(), large
 
 
-def _sort_out(large: DataFrame, grouped: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _sort_out(large: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The members of nodes to compare now, dealt into blocks, and those of nodes to branch on.
 
     In each node most sets belong to one group by now; only the others still have to be
     compared, with all.  So the members are dealt into blocks, and the others join each one.
     Nodes of a single group are finished.
     """
-    placed = large.select("node", "set_id").join(grouped.select("set_id", "root"), "set_id").checkpoint()
+    groups = groups.select(F.col("node").alias("num"), "root")
+    placed = (large.select("node", "num").join(groups, "num", "left")
+              .select("node", "num", F.coalesce("root", "num").alias("root")).checkpoint())
     nodes = (placed.groupBy("node", "root").agg(F.count("*").alias("n"))
              .groupBy("node").agg(F.sum("n").alias("size"), F.max(F.struct("n", "root")).alias("main"))
              .where("main.n < size").select("node", "size", F.col("size") - F.col("main.n"), F.col("main.root"))
              .toDF("node", "size", "others", "main"))
     mixed = placed.join(nodes.hint("rebalance"), "node").withColumn("other", F.col("root") != F.col("main"))
     blocks_ = F.ceil(F.col("size") / BLOCK)
-    own = F.pmod(F.xxhash64("set_id"), blocks_)
+    own = F.pmod(F.xxhash64("num"), blocks_)
     all_blocks = F.sequence(F.lit(0).cast("long"), blocks_ - 1)
     ready = (mixed.where(F.col("others") <= MOST_OTHERS)
-             .select("node", "set_id", "root", "other", own.alias("own"),
+             .select("node", "num", "root", "other", own.alias("own"),
                      F.explode(F.when(F.col("other"), all_blocks).otherwise(F.array(own))).alias("block")))
-    return ready, mixed.where(F.col("others") > MOST_OTHERS).select("node", "set_id")
+    return ready, mixed.where(F.col("others") > MOST_OTHERS).select("node", "num")
 
 
 def _compare_block(percent: int):
@@ -180,7 +181,7 @@ def _compare_block(percent: int):
         sizes = np.array([len(s) for s in sets])
         values, at = np.unique(np.concatenate(sets), return_inverse=True)
         starts = np.cumsum([0, *sizes[:-1]])
-        groups = np.unique(rows.column("root").to_pylist(), return_inverse=True)[1]
+        groups = rows.column("root").to_numpy()
         here = (rows.column("own").to_numpy() == rows.column("block").to_numpy())
         marked, left, right = np.zeros(len(values), np.int64), [], []
         for k in np.flatnonzero(rows.column("other").to_numpy(zero_copy_only=False)):
@@ -192,20 +193,12 @@ def _compare_block(percent: int):
             near = near[np.unique(groups[near], return_index=True)[1]]
             left += [k] * len(near)
             right += near.tolist()
-        ids = rows.column("set_id")
+        ids = rows.column("num")
         return pa.table({"a": ids.take(pa.array(left, pa.int64())), "b": ids.take(pa.array(right, pa.int64()))})
 
     return run
 
 
-def _grouped(sets: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The links, saved, and each set with the smallest set id of its group."""
-    links = links.checkpoint()
-    groups = connected_components(links)
-    return links, (sets.join(groups, sets.set_id == groups.node, "left")
-                   .select("set_id", "doc_id", F.coalesce("root", "set_id").alias("root")).checkpoint())
-
-
 def near_duplicates(docs: DataFrame, percent: int = 80, trees: int = TREES) -> DataFrame:
     """The near-duplicate group of every document, linked at ``percent`` similarity.
 
@@ -223,37 +216,43 @@ def near_duplicates(docs: DataFrame, percent: int = 80, trees: int = TREES) -> D
     docs = docs.select("doc_id", "text")
     sketches = (docs.mapInArrow(_sketch, "doc_id long, n_shingles long, set_id binary, tokens binary")
                 .persist(StorageLevel.DISK_ONLY))
+    # Numbers stand for the sets from here on; the checkpoint fixes them.
     sets = (sketches.where("set_id IS NOT NULL").groupBy("set_id")
-            .agg(F.min("doc_id").alias("doc_id"), F.first("tokens").alias("tokens")).checkpoint())
+            .agg(F.min("doc_id").alias("doc_id"), F.first("tokens").alias("tokens"))
+            .withColumn("num", F.monotonically_increasing_id()).checkpoint())
 
     roots = F.explode(F.transform(F.sequence(F.lit(1), F.lit(trees)), lambda t: F.xxhash64(t)))
-    entering = sets.select("set_id", "tokens", roots.alias("node"))
-    texts, links, levels = None, None, LEVELS
+    entering = sets.select("num", "tokens", roots.alias("node"))
+    texts, groups, levels = None, None, LEVELS
     while True:
-        members = entering.mapInArrow(_branch(percent / 100, levels), "node long, set_id binary")
+        members = entering.mapInArrow(_branch(percent / 100, levels), "node long, num long")
         pairs, large = _node_pairs(members)
         pairs = pairs.checkpoint()
         if texts is None:
             # Whatever is compared later met another set in the first nodes.
-            met = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "set_id")
-            chosen = sets.join(met, "set_id", "left_semi").select("doc_id")
+            met = pairs.select(F.explode(F.array("a", "b")).alias("num")).distinct()
+            chosen = sets.join(met, "num", "left_semi").select("num", "set_id", "doc_id").checkpoint()
             texts = (docs.join(chosen, docs.doc_id.eqNullSafe(chosen.doc_id), "left_semi")
                      .mapInArrow(_set_texts, "set_id binary, text string")
-                     .groupBy("set_id").agg(F.first("text").alias("text")).persist(StorageLevel.DISK_ONLY))
-        side = lambda s: texts.select(F.col("set_id").alias(s), F.col("text").alias(f"text_{s}"))
+                     .groupBy("set_id").agg(F.first("text").alias("text"))
+                     .join(chosen, "set_id").select("num", "text").persist(StorageLevel.DISK_ONLY))
+        side = lambda s: texts.select(F.col("num").alias(s), F.col("text").alias(f"text_{s}"))
         found = (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
-                 .mapInArrow(_compare(percent), "a binary, b binary"))
-        links, grouped = _grouped(sets, found if links is None else links.union(found))
+                 .mapInArrow(_compare(percent), "a long, b long"))
+        groups = connected_components(found if groups is None else groups.union(found))
         if large.isEmpty():
             break
-        ready, rest = _sort_out(large, grouped)
-        found = (ready.join(texts, "set_id").groupBy("node", "block")
-                 .applyInArrow(_compare_block(percent), "a binary, b binary"))
-        links, grouped = _grouped(sets, links.union(found))
-        entering = rest.join(sets.select("set_id", "tokens"), "set_id").select("set_id", "tokens", "node").checkpoint()
-        if entering.isEmpty():
+        ready, rest = _sort_out(large, groups)
+        found = (ready.join(texts, "num").groupBy("node", "block")
+                 .applyInArrow(_compare_block(percent), "a long, b long"))
+        groups = connected_components(groups.union(found))
+        rest = rest.checkpoint()
+        if rest.isEmpty():
             break
+        entering = rest.join(sets.select("num", "tokens"), "num").select("num", "tokens", "node").checkpoint()
         levels = 2
+    grouped = (sets.join(groups, sets.num == groups.node, "left")
+               .select("set_id", "doc_id", F.coalesce("root", "num").alias("root")))
     names = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = grouped.join(names, "root").select("set_id", "component_id")
     component = F.coalesce("component_id", "doc_id")
