@@ -20,7 +20,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from posada.functions.expressions import col
-from posada.operators.maintenance import Outcome, first_failure, next_id, with_flag
+from posada.operators.maintenance import (
+    Outcome,
+    first_failure,
+    next_id,
+    validate_rows,
+    with_flag,
+    with_repeats,
+    without_helpers,
+)
 from posada.session import ensure_checkpoint_dir
 from posada.sources.schemas import (
     DISPONIBILIDAD_SERVICIO,
@@ -88,6 +96,20 @@ def _missing(tabla: str, on_update: bool) -> Column:
     return cond
 
 
+def validate_catalog(rows: DataFrame, tabla: str) -> Outcome:
+    """Ingest check of users, rooms or services: required fields, allowed values, unique columns.
+
+    Of rows that share a unique value, the one with the smallest id is valid; names and
+    addresses are compared without regard to case and accents.
+    """
+    rules = [(_missing(tabla, on_update=False), "campo_faltante"), (_invalid_value(tabla), "valor_invalido")]
+    helpers = [f"_again_{name}" for name in UNIQUE[tabla]]
+    for name, again in zip(UNIQUE[tabla], helpers):
+        rows = with_repeats(rows, "id", again, unique_key(name, name))
+        rules.append((F.col(again), f"{name}_repetido"))
+    return without_helpers(validate_rows(rows, rules, "id", tabla), *helpers)
+
+
 def _checkpoint(df: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -335,6 +357,37 @@ FROM g
 
 # Walks the valid inserts in seq order, carrying the usernames, emails (compared
 # without case or accents) and room numbers taken so far.
+VALIDATE_USERS_SQL = """
+SELECT id, motivo IS NULL AS valido, motivo FROM (
+  SELECT id,
+         CASE WHEN username IS NULL OR password IS NULL OR email IS NULL OR nombre_completo IS NULL
+                   OR rol IS NULL THEN 'campo_faltante'
+              WHEN rol NOT IN ('ADMIN', 'RECEPCIONISTA', 'HUESPED') THEN 'valor_invalido'
+              WHEN id > MIN(id) OVER (PARTITION BY lower(strip_accents(username))) THEN 'username_repetido'
+              WHEN id > MIN(id) OVER (PARTITION BY lower(strip_accents(email))) THEN 'email_repetido'
+         END AS motivo
+  FROM usuarios)
+"""
+
+VALIDATE_ROOMS_SQL = """
+SELECT id, motivo IS NULL AS valido, motivo FROM (
+  SELECT id,
+         CASE WHEN numero_habitacion IS NULL OR piso IS NULL OR tipo IS NULL OR capacidad IS NULL
+                   OR precio IS NULL THEN 'campo_faltante'
+              WHEN estado NOT IN ('disponible', 'ocupado', 'mantenimiento') THEN 'valor_invalido'
+              WHEN id > MIN(id) OVER (PARTITION BY numero_habitacion) THEN 'numero_habitacion_repetido'
+         END AS motivo
+  FROM habitaciones)
+"""
+
+VALIDATE_SERVICES_SQL = """
+SELECT id, motivo IS NULL AS valido, motivo FROM (
+  SELECT id,
+         CASE WHEN nombre IS NULL OR precio IS NULL THEN 'campo_faltante'
+              WHEN disponibilidad NOT IN ('disponible', 'no disponible') THEN 'valor_invalido' END AS motivo
+  FROM servicios)
+"""
+
 INSERT_CATALOG_ROWS_SQL = """WITH RECURSIVE
 r AS (
   SELECT seq, tabla, cuerpo,

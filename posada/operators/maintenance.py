@@ -26,7 +26,7 @@ from posada.functions.expressions import (
     money,
     nights,
 )
-from posada.sources.schemas import ESTADOS_RESERVA
+from posada.sources.schemas import ESTADOS_RESERVA, ROLES_HUESPED
 
 
 @dataclass
@@ -133,6 +133,38 @@ def validate_charges(consumo: DataFrame) -> Outcome:
                          ["cantidad", "anulado", "pagado"])
 
 
+def with_repeats(df: DataFrame, key: str, name: str, *values: Column) -> DataFrame:
+    """Add ``name``: whether a row with a smaller ``key`` has the same ``values``.
+
+    Rows with a NULL among ``values`` never repeat.  Only values held more than once
+    are joined back.
+    """
+    held = [f"_held{k}" for k in range(len(values))]
+    rows = df.select("*", *[v.alias(h) for v, h in zip(values, held)])
+    first = (rows.groupBy(*held).agg(F.min(key).alias("_first"), F.count("*").alias("_holders"))
+             .filter("_holders > 1").drop("_holders"))
+    return (rows.join(first, held, "left")
+            .select(*df.columns, F.coalesce(F.col(key) > F.col("_first"), F.lit(False)).alias(name)))
+
+
+def validate_guests(huespedes: DataFrame) -> Outcome:
+    """Ingest check of the people on bookings: NULL ids, a role outside the two, a repeated listing.
+
+    A NULL role passes.  Of rows that list one person on one booking again, the one with
+    the smallest id is valid.
+    """
+    rules = [
+        (F.col("id_reserva").isNull() | F.col("id_cliente").isNull(), "campo_nulo"),
+        (~F.col("rol").isin(*ROLES_HUESPED), "rol_invalido"),
+        (F.col("_again"), "huesped_repetido")]
+    rows = with_repeats(huespedes, "id_huesped_reserva", "_again", F.col("id_reserva"), F.col("id_cliente"))
+    return without_helpers(validate_rows(rows, rules, "id_huesped_reserva", "huesped_reserva"), "_again")
+
+
+def without_helpers(outcome: Outcome, *helpers: str) -> Outcome:
+    return Outcome(result=outcome.result, tables={n: t.drop(*helpers) for n, t in outcome.tables.items()})
+
+
 # ------------------------------------------------------------- charge flags
 
 def _named_ids(solicitudes: DataFrame, operacion: str, column: str) -> DataFrame:
@@ -437,6 +469,16 @@ SELECT id_consumo, motivo IS NULL AS valido, motivo, cantidad, anulado, pagado F
   FROM consumo_servicio)
 """
 
+VALIDATE_GUESTS_SQL = """
+SELECT id_huesped_reserva, motivo IS NULL AS valido, motivo FROM (
+  SELECT id_huesped_reserva,
+         CASE WHEN id_reserva IS NULL OR id_cliente IS NULL THEN 'campo_nulo'
+              WHEN rol NOT IN ('titular', 'acompanante') THEN 'rol_invalido'
+              WHEN id_huesped_reserva > MIN(id_huesped_reserva) OVER (PARTITION BY id_reserva, id_cliente)
+                THEN 'huesped_repetido' END AS motivo
+  FROM huesped_reserva)
+"""
+
 VOID_CHARGES_SQL = """
 SELECT id_consumo, id_reserva,
        CASE WHEN id_consumo IN (SELECT id_consumo FROM solicitudes WHERE operacion = 'anular_consumo'

@@ -26,6 +26,22 @@ def _validate_charges(t: Tables) -> Outcome:
     return maintenance.validate_charges(t.consumo_servicio)
 
 
+def _validate_guests(t: Tables) -> Outcome:
+    return maintenance.validate_guests(t.huesped_reserva)
+
+
+def _validate_users(t: Tables) -> Outcome:
+    return catalog.validate_catalog(t.read("usuarios", keep_password=True), "usuarios")
+
+
+def _validate_rooms(t: Tables) -> Outcome:
+    return catalog.validate_catalog(t.habitaciones, "habitaciones")
+
+
+def _validate_services(t: Tables) -> Outcome:
+    return catalog.validate_catalog(t.servicios, "servicios")
+
+
 def _void_charges(t: Tables) -> Outcome:
     return maintenance.void_charges(t.solicitudes, t.consumo_servicio)
 
@@ -122,6 +138,10 @@ OPERATIONS: dict[str, Callable[[Tables], Outcome]] = {
     "apply_request_log": _apply_request_log,
     "validate_reservations": _validate_reservations,
     "validate_charges": _validate_charges,
+    "validate_guests": _validate_guests,
+    "validate_users": _validate_users,
+    "validate_rooms": _validate_rooms,
+    "validate_services": _validate_services,
     "void_charges": _void_charges,
     "pay_charges": _pay_charges,
     "delete_charges": _delete_charges,
@@ -161,6 +181,26 @@ def validate_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _validate_charges(Tables(spark, tables_dir)).result
 
 
+def validate_guests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest check of every person listed on a booking."""
+    return _validate_guests(Tables(spark, tables_dir)).result
+
+
+def validate_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest check of every user account."""
+    return _validate_users(Tables(spark, tables_dir)).result
+
+
+def validate_rooms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest check of every room."""
+    return _validate_rooms(Tables(spark, tables_dir)).result
+
+
+def validate_services(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest check of every service."""
+    return _validate_services(Tables(spark, tables_dir)).result
+
+
 def void_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Charges table after voiding the named lines."""
     return _void_charges(Tables(spark, tables_dir)).result

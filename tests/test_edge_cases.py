@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from posada.operators import admission, audits, billing, dashboard, maintenance, operations
+from posada.operators import admission, audits, billing, catalog, dashboard, maintenance, operations
 from posada.operators import reports, sales
 from posada.sources import schemas
 
@@ -389,3 +389,26 @@ def test_void_and_pay_are_idempotent(spark):
     paid_one = sorted(tuple(r) for r in maintenance.pay_charges(pay_once, lines).result.collect())
     paid_two = sorted(tuple(r) for r in maintenance.pay_charges(pay_twice, lines).result.collect())
     assert paid_one == paid_two and {r[0]: r[3] for r in paid_one} == {1: 0, 2: 1}
+
+
+def test_ingest_checks_of_users_rooms_and_guests(spark):
+    # Made-up accounts, rooms and guests.
+    users = spark.createDataFrame(
+        [(1, "ana", "x", "ana@h.es", "Ana", "HUESPED"), (2, "ANA", "x", "b@h.es", "Ana", "HUESPED"),
+         (3, "eva", "x", "Ana@H.es", "Eva", "ADMIN"), (4, "leo", "x", "l@h.es", "Leo", "JEFE"),
+         (5, None, "x", "n@h.es", "Noa", "ADMIN"), (6, "noa", "x", "m@h.es", "Noa", "ADMIN")],
+        "id long, username string, password string, email string, nombre_completo string, rol string")
+    found = catalog.validate_catalog(users, "usuarios")
+    assert {r.id: r.motivo for r in found.result.collect()} == {
+        1: None, 2: "username_repetido", 3: "email_repetido", 4: "valor_invalido", 5: "campo_faltante", 6: None}
+    assert found.tables["usuarios"].columns == users.columns
+    rooms = spark.createDataFrame(
+        [(1, 101, 1, "Doble", 2, 50, None), (2, 101, 1, "Doble", 2, 50, None), (3, 103, 1, "Doble", 2, 50, "roto")],
+        "id long, numero_habitacion int, piso int, tipo string, capacidad int, precio int, estado string")
+    assert {r.id: r.motivo for r in catalog.validate_catalog(rooms, "habitaciones").result.collect()} == {
+        1: None, 2: "numero_habitacion_repetido", 3: "valor_invalido"}
+    guests = spark.createDataFrame(
+        [(1, 7, 1, None), (2, 7, 1, "titular"), (3, 7, 2, "amigo"), (4, None, 2, "titular"), (5, None, 2, "titular")],
+        "id_huesped_reserva long, id_reserva long, id_cliente long, rol string")
+    assert {r.id_huesped_reserva: r.motivo for r in maintenance.validate_guests(guests).result.collect()} == {
+        1: None, 2: "huesped_repetido", 3: "rol_invalido", 4: "campo_nulo", 5: "campo_nulo"}
