@@ -25,9 +25,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Of rows that repeat a doc_id, one stays.
     """
-    kept = near_duplicates.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return (docs.dropDuplicates(["doc_id"]).select(F.struct("*").alias("doc"))
-            .join(kept, F.col("doc.doc_id").eqNullSafe(F.col("kept_id")), "left_semi").select("doc.*"))
+    # A key that is never null, so that dropping repeats and the join share one shuffle of the texts.
+    key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("key")
+    kept = near_duplicates.near_duplicates(docs).where("kept").select(key)
+    return (docs.select(key, F.struct("*").alias("doc")).dropDuplicates(["key"])
+            .join(kept, "key", "left_semi").select("doc.*"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
