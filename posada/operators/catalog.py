@@ -8,18 +8,24 @@ accents (the ``UNICODE_CI_AI`` collation), room numbers exactly; services have n
 unique column.
 
 Inserts and updates depend on the order of requests (a value taken by an earlier
-accepted request blocks a later one).  They are resolved in a few rounds of
-joins and per-key aggregates, never by comparing every pair of requests:
-each round decides at least the earliest undecided request, and real logs need
-one or two rounds.  Every round is checkpointed, so lineage stays short.
+accepted request blocks a later one).  Requests that share rows or values, directly or
+through others, form a group, and each group is decided in one streamed pass in ``seq``
+order.  Finding the groups takes few rounds even for long chains of requests.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import sys
+from collections.abc import Iterator
+
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from posada.functions.components import connected_components
 from posada.functions.expressions import col
+from posada.functions.grouped import map_sorted_groups
 from posada.operators.maintenance import (
     Outcome,
     first_failure,
@@ -36,6 +42,10 @@ from posada.sources.schemas import (
     ROLES_USUARIO,
 )
 
+# The per-group function below runs in Python workers; ship it by value so the workers
+# need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Editable body fields per table: (name, type, required on insert, required on update).
 FIELDS = {
     "usuarios": [("username", "string", True, True), ("password", "string", True, False),
@@ -115,39 +125,67 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _first_claims(candidates: DataFrame, keys: list[str]) -> DataFrame:
-    """``seq`` of the candidates accepted when each takes its key values in ``seq`` order.
+def _settle_claims(rows: Iterator[dict]) -> Iterator[dict]:
+    """Accept requests in order unless another row holds one of the values they ask for.
 
-    A candidate is accepted unless an earlier *accepted* candidate holds one of
-    its key values (NULL values never clash).  Per round: drop candidates clashing
-    with accepted ones, then accept those that are the earliest remaining holder of
-    every one of their values.
+    Stored rows come first, without a ``seq``.  An accepted request replaces all values of
+    its row.
     """
-    undecided = _checkpoint(candidates.select("seq", *keys))
-    accepted = None
-    while True:
-        if accepted is not None:
-            for k in keys:
-                taken = accepted.select(k).filter(F.col(k).isNotNull())
-                undecided = undecided.join(taken, k, "left_anti")
-        ok = F.lit(True)
-        ranked = undecided
-        for k in keys:
-            firsts = (undecided.filter(F.col(k).isNotNull()).groupBy(k)
-                      .agg(F.min("seq").alias(f"_min_{k}")))
-            ranked = ranked.join(firsts, k, "left")
-            ok = ok & (F.col(k).isNull() | (F.col("seq") == F.col(f"_min_{k}")))
-        ranked = _checkpoint(ranked.withColumn("_ok", ok))
-        newly = ranked.filter("_ok").select("seq", *keys)
-        if newly.isEmpty():
-            break
-        accepted = newly if accepted is None else _checkpoint(accepted.unionByName(newly))
-        undecided = _checkpoint(ranked.filter(~F.col("_ok")).select("seq", *keys))
-        if undecided.isEmpty():
-            break
-    if accepted is None:
-        return candidates.sparkSession.createDataFrame([], "seq long")
-    return accepted.select("seq")
+    holders: dict[tuple[int, int], set[int]] = {}
+    held: dict[int, list[tuple[int, int]]] = {}
+    for r in rows:
+        seq, row = r["seq"], r["row"]
+        asked = [(k, v) for k, v in enumerate(r["values"]) if v is not None]
+        if seq is not None:
+            if any(holders.get(value, set()) - {row} for value in asked):
+                continue
+            for value in held.pop(row, []):
+                holders[value].discard(row)
+            yield {"seq": seq}
+        for value in asked:
+            holders.setdefault(value, set()).add(row)
+            held.setdefault(row, []).append(value)
+
+
+def _accepted_claims(claims: DataFrame, keys: list[str], stored: DataFrame | None = None) -> DataFrame:
+    """``seq`` of the requests accepted when each takes its key values in ``seq`` order.
+
+    ``claims`` has ``seq``, ``row`` (the smallest ``seq`` that edits the same row) and the
+    keys; ``stored`` has ``row`` and the keys those rows start with.  A request is accepted
+    unless another row holds one of its values at that moment; NULL values never clash.
+    """
+    rows = claims.select("seq", "row", *keys)
+    if stored is not None:
+        rows = rows.unionByName(stored.select(F.lit(None).cast("long").alias("seq"), "row", *keys))
+    # The first request for a value stands for it; values nobody asks for cannot clash.
+    for k in keys:
+        firsts = (claims.filter(F.col(k).isNotNull()).groupBy(k)
+                  .agg(F.min("seq").alias(f"_first{k}")))
+        rows = rows.join(firsts, k, "left")
+    rows = _checkpoint(rows.select("seq", "row", F.array(*[f"_first{k}" for k in keys]).alias("values")))
+    links = rows.select("row", F.explode("values").alias("value")).filter(F.col("value").isNotNull())
+    groups = connected_components(links.distinct())
+    rows = (rows.join(groups, rows["row"] == groups["node"], "left")
+            .select("seq", "row", "values", F.coalesce("root", "row").alias("_group")))
+    return map_sorted_groups(rows, ["_group"], [F.col("seq").asc_nulls_first()], _settle_claims,
+                             T.StructType([T.StructField("seq", T.LongType())]))
+
+
+def _without_taken(claims: DataFrame, table: DataFrame, uniques: list[str]) -> DataFrame:
+    """The claims none of whose values belongs to a row of ``table``."""
+    for u in uniques:
+        key = f"_k_{u}"
+        wanted = claims.select(key).filter(F.col(key).isNotNull()).distinct()
+        taken = table.select(unique_key(u, u).alias(key)).join(wanted, key, "left_semi").distinct()
+        claims = claims.join(taken, key, "left_anti")
+    return claims
+
+
+def _reject_others(req: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Give valid requests that were not accepted their ``_motivo``."""
+    return (req.join(accepted.withColumn("_acc", F.lit(True)), "seq", "left")
+            .withColumn("_motivo", F.coalesce(
+                F.col("_motivo"), F.when(F.col("_acc").isNull(), F.lit("duplicado")))))
 
 
 def insert_rows(cambios: DataFrame, tabla: str, table: DataFrame, key: str = "id") -> Outcome:
@@ -166,18 +204,10 @@ def insert_rows(cambios: DataFrame, tabla: str, table: DataFrame, key: str = "id
     req = req.withColumn("_motivo", motivo)
     uniques = UNIQUE[tabla]
     if uniques:
-        cand = req.filter(F.col("_motivo").isNull()).select(
-            "seq", *[unique_key(u, u).alias(f"_k_{u}") for u in uniques])
-        for u in uniques:
-            kcol = f"_k_{u}"
-            wanted = cand.select(kcol).filter(F.col(kcol).isNotNull()).distinct()
-            taken = (table.select(unique_key(u, u).alias(kcol))
-                     .join(wanted, kcol, "left_semi").distinct())
-            cand = cand.join(taken, kcol, "left_anti")
-        accepted = _first_claims(cand, [f"_k_{u}" for u in uniques]).withColumn("_acc", F.lit(True))
-        req = (req.join(accepted, "seq", "left")
-               .withColumn("_motivo", F.coalesce(
-                   F.col("_motivo"), F.when(F.col("_acc").isNull(), F.lit("duplicado")))))
+        claims = req.filter(F.col("_motivo").isNull()).select(
+            "seq", F.col("seq").alias("row"), *[unique_key(u, u).alias(f"_k_{u}") for u in uniques])
+        claims = _without_taken(claims, table, uniques)
+        req = _reject_others(req, _accepted_claims(claims, [f"_k_{u}" for u in uniques]))
     base = next_id(table, key)
     decided = (req.crossJoin(F.broadcast(base))
                .withColumn("aceptada", F.col("_motivo").isNull())
@@ -217,33 +247,6 @@ def _merge(parts: list[Outcome]) -> Outcome:
     return Outcome(result=result, tables=tables, rejected=rejected)
 
 
-def _value_intervals(table: DataFrame, applied: DataFrame, probe_keys: DataFrame,
-                     u: str) -> DataFrame:
-    """Rows' values of unique column ``u`` over the request order, for the probed values.
-
-    One row per (row id, value, ``(_from, _to]``): the value is in place for
-    requests with ``_from < seq <= _to`` (NULL bounds are open).  Rows no applied
-    update touches keep their stored value throughout; only they are read from the
-    table, and only those holding a probed value, so the cost follows the log, not
-    the table.  Touched rows hold their stored value until their first applied
-    update and each update's value until the next one.
-    """
-    key = f"_k_{u}"
-    touched = applied.select("id").distinct()
-    still = (table.join(touched, "id", "left_anti")
-             .select("id", unique_key(u, u).alias(key))
-             .join(probe_keys, key, "left_semi")
-             .select("id", key, F.lit(None).cast("long").alias("_from"),
-                     F.lit(None).cast("long").alias("_to")))
-    originals = (table.join(touched, "id", "left_semi")
-                 .select("id", F.col(u).alias("_val"), F.lit(None).cast("long").alias("seq")))
-    edits = applied.select("id", "seq", F.col(u).alias("_val"))
-    per_row = Window.partitionBy("id").orderBy(F.col("seq").asc_nulls_first())
-    moving = (originals.unionByName(edits).withColumn("_to", F.lead("seq").over(per_row))
-              .select("id", unique_key("_val", u).alias(key), F.col("seq").alias("_from"), "_to"))
-    return still.unionByName(moving).filter(F.col(key).isNotNull())
-
-
 def update_rows(cambios: DataFrame, tabla: str, table: DataFrame) -> Outcome:
     """Apply updates of one table in ``seq`` order; each overwrites every editable column.
 
@@ -264,36 +267,13 @@ def update_rows(cambios: DataFrame, tabla: str, table: DataFrame) -> Outcome:
     uniques = UNIQUE[tabla]
     valid = req.filter(F.col("_motivo").isNull())
     if uniques:
-        # Fixed point: start from "every valid update applies", recompute clashes
-        # against the value timeline those updates imply, repeat until stable.  A
-        # request's outcome depends only on earlier requests, so round k settles the
-        # first k requests and a stable round is the sequential answer.
-        applied = valid
-        previous = None
-        while True:
-            clashing = None
-            for u in uniques:
-                probe = valid.select("seq", F.col("id").alias("_rid"),
-                                     unique_key(u, u).alias(f"_k_{u}"))
-                keys = probe.select(f"_k_{u}").filter(F.col(f"_k_{u}").isNotNull()).distinct()
-                spans = _value_intervals(table, applied, keys, u)
-                hits = (probe.join(spans, f"_k_{u}", "inner")
-                        .filter((F.col("id") != F.col("_rid"))
-                                & (F.col("_from").isNull() | (F.col("_from") < F.col("seq")))
-                                & (F.col("_to").isNull() | (F.col("seq") <= F.col("_to"))))
-                        .select("seq"))
-                clashing = hits if clashing is None else clashing.unionByName(hits)
-            clashing = _checkpoint(clashing.distinct())
-            applied = _checkpoint(valid.join(clashing, "seq", "left_anti"))
-            current = applied.select("seq")
-            if previous is not None and current.exceptAll(previous).isEmpty() \
-                    and previous.exceptAll(current).isEmpty():
-                break
-            previous = current
-        dup = clashing.withColumn("_dup", F.lit(True))
-        req = (req.join(dup, "seq", "left")
-               .withColumn("_motivo", F.coalesce(F.col("_motivo"),
-                                                 F.when(F.col("_dup"), F.lit("duplicado")))))
+        keys = [unique_key(u, u).alias(f"_k_{u}") for u in uniques]
+        edited = valid.groupBy("id").agg(F.min("seq").alias("row"))
+        # Rows that no request edits keep their values, so whoever asks for one is rejected.
+        claims = _without_taken(valid.join(edited, "id").select("seq", "row", *keys),
+                                table.join(edited, "id", "left_anti"), uniques)
+        stored = table.join(edited, "id").select("row", *keys)
+        req = _reject_others(req, _accepted_claims(claims, [f"_k_{u}" for u in uniques], stored))
     decided = (req.withColumn("aplicada", F.col("_motivo").isNull())
                .withColumn("motivo", F.col("_motivo")))
     cols = UPDATED[tabla]

@@ -235,6 +235,29 @@ def test_user_updates_compare_names_ignoring_case_and_accents(spark):
     assert final == state
 
 
+def test_long_chains_of_catalog_requests(spark):
+    ts, n = dt.datetime(2026, 7, 1), 1000
+    body = ('{{"username": "u{}", "password": "h", "email": "e{}@x.test", "nombre_completo": "N", '
+            '"rol": "HUESPED"}}')
+    # Each insert shares a value with the one before: every other one is accepted.
+    inserts = [(k, ts, "usuarios", "insertar", None, body.format((k + 1) // 2, k // 2))
+               for k in range(1, n + 1)]
+    users = spark.createDataFrame([(k, f"old{k}", "h", f"old{k}@x.test", "N", "HUESPED", 1, None)
+                                   for k in range(1, 11)], schemas.USUARIOS)
+    out = catalog.insert_rows(spark.createDataFrame(inserts, schemas.CAMBIOS_CATALOGO), "usuarios", users)
+    assert {r.seq: r.aceptada for r in out.result.collect()} == {k: k % 2 == 1 for k in range(1, n + 1)}
+    # All updates ask for one address, which its holder gives up at every 100th request.
+    updates, want, holder = [], {}, None
+    for k in range(1, n + 1):
+        row, address = (holder, f"free{k}") if k % 100 == 0 else (k % 10 + 1, "wanted")
+        updates.append((k, ts, "usuarios", "actualizar", row, body.format(f"n{row}", address)))
+        want[k] = address != "wanted" or holder in (None, row)
+        if want[k]:
+            holder = row if address == "wanted" else None
+    out = catalog.update_rows(spark.createDataFrame(updates, schemas.CAMBIOS_CATALOGO), "usuarios", users)
+    assert {r.seq: r.aplicada for r in out.result.collect()} == want
+
+
 def test_overlap_join_does_not_depend_on_bucket_width(spark):
     rng = random.Random(17)
     left = _stays(rng, 200, 5)
