@@ -274,8 +274,9 @@ def apply_request_log(solicitudes: DataFrame, reservas: DataFrame, huesped_reser
     req = solicitudes.withColumn("_ini", F.unix_date("fecha_inicio").cast("long")) \
         .withColumn("_fin", F.unix_date("fecha_fin").cast("long"))
 
-    # Requests on bookings, with what their checks need joined in.
-    booking_req = req.filter(F.col("operacion").isin(*BOOKING_OPS))
+    # Requests on bookings, with what their checks need joined in.  Those that name no
+    # booking, or an unknown charge line, need no replay and are rejected further down.
+    booking_req = req.filter(F.col("operacion").isin(*BOOKING_OPS) & F.col("id_reserva").isNotNull())
     rooms = rooms_named(booking_req, "id_habitacion")
     booking_req = booking_req.join(rooms, booking_req["id_habitacion"] == rooms["_rid"], "left")
     booking_req = with_flag(booking_req, "id_cliente", usuarios, "id", "_user", big_keys=True)
@@ -308,14 +309,14 @@ def apply_request_log(solicitudes: DataFrame, reservas: DataFrame, huesped_reser
     # the posting request that creates the line).
     charge_req = req.filter(F.col("operacion").isin(*CHARGE_OPS))
     stored_lines = consumo.select("id_consumo", F.col("id_reserva").alias("_owner"))
-    created = (req.filter(F.col("operacion") == "registrar_consumo")
+    created = (req.filter((F.col("operacion") == "registrar_consumo") & F.col("id_reserva").isNotNull())
                .crossJoin(F.broadcast(base_line))
                .select((F.col("_base") + F.col("seq")).alias("id_consumo"),
                        F.col("id_reserva").alias("_owner")))
     owners = stored_lines.join(charge_req.select("id_consumo").distinct(), "id_consumo",
                                "left_semi").unionByName(
         created.join(charge_req.select("id_consumo").distinct(), "id_consumo", "left_semi"))
-    charge_req = charge_req.join(owners, "id_consumo", "left")
+    charge_req = charge_req.join(owners, "id_consumo")
     c_req_rows = _rows(charge_req, _route=F.col("_owner"), kind=F.lit("R"), seq=F.col("seq"),
                        operacion=F.col("operacion"), id_consumo=F.col("id_consumo"))
     named_lines = _rows(
@@ -393,8 +394,10 @@ def apply_request_log(solicitudes: DataFrame, reservas: DataFrame, huesped_reser
                                                          "total_cents")
     unrouted = (req.filter(F.col("operacion").isin(*BOOKING_OPS, *CHARGE_OPS))
                 .join(replayed.select("seq"), "seq", "left_anti")
-                .select("seq", F.lit(False).alias("aceptada"), F.lit(None).cast("string")
-                        .alias("motivo"), F.lit(None).cast("long").alias("total_cents")))
+                .select("seq", F.lit(False).alias("aceptada"),
+                        F.when(F.col("operacion").isin(*CHARGE_OPS), "consumo_inexistente")
+                        .when(F.col("operacion") != "quitar_huesped", "reserva_inexistente").alias("motivo"),
+                        F.lit(None).cast("long").alias("total_cents")))
     outcome = (replayed.unionByName(unrouted)
                .unionByName(crear.select("seq", "aceptada", "motivo",
                                          F.lit(None).cast("long").alias("total_cents"))))
