@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from posada.operators.request_log import apply_request_log
 from posada.sources.tables import Tables
@@ -150,3 +151,15 @@ def test_replay_equals_sequential_python(spark, scale):
     assert new_lines == {k: (c["anulado"], c["pagado"]) for k, c in lines.items()}
     freed = {r.id for r in outcome.tables["habitaciones"].collect() if r.estado == "disponible"}
     assert released <= freed
+
+
+def test_requests_without_a_target_are_rejected(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    requests = (t.solicitudes.where("operacion <> 'crear_reserva'")
+                .withColumn("id_reserva", F.lit(None).cast("long")).withColumn("id_consumo", F.lit(None).cast("long")))
+    outcome = apply_request_log(requests, t.reservas, t.huesped_reserva, t.consumo_servicio,
+                                t.habitaciones, t.usuarios, t.servicios)
+    motives = {"quitar_huesped": None, "anular_consumo": "consumo_inexistente", "pagar_consumo": "consumo_inexistente"}
+    rows = outcome.result.collect()
+    assert len(rows) == requests.count() > 0
+    assert all((r.aceptada, r.motivo) == (False, motives.get(r.operacion, "reserva_inexistente")) for r in rows)
