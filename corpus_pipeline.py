@@ -6,7 +6,7 @@ return the columns of ``docs``.  Every stage gets what the one before it kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posada.llm import mixing, near_duplicates, packing, quality, queries, secrets
@@ -20,16 +20,29 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return judged.where("quality.kept").select("doc.*")
 
 
+def _row_key(docs: DataFrame) -> Column:
+    """A key made of the row itself, so that it is the same whenever the row is read.
+
+    Keys are ordered by doc_id, those without one last.  Only rows that are equal in every
+    column share a key.
+    """
+    # Hashes pass over nulls, so which columns are null is hashed as well.
+    values = [*docs.columns, *[F.isnull(name) for name in docs.columns]]
+    return F.struct(F.isnull("doc_id").alias("missing"), F.col("doc_id").alias("id"),
+                    F.xxhash64(*values).alias("first"), F.xxhash64(F.lit("second"), *values).alias("second"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the smallest id.
 
-    Of rows that repeat a doc_id, one stays.
+    Rows are told apart by all their columns: those without a doc_id, or with the same one,
+    are dropped only as near copies of another.  Of rows equal in every column, one stays.
     """
-    # A key that is never null, so that dropping repeats and the join share one shuffle of the texts.
-    key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("key")
-    kept = near_duplicates.near_duplicates(docs).where("kept").select(key)
+    key = _row_key(docs).alias("key")
+    kept = near_duplicates.near_duplicates(docs.select(key.alias("doc_id"), "text")).where("kept")
+    # Dropping repeats and the join share one shuffle of the texts.
     return (docs.select(key, F.struct("*").alias("doc")).dropDuplicates(["key"])
-            .join(kept, "key", "left_semi").select("doc.*"))
+            .join(kept.select(F.col("doc_id").alias("key")), "key", "left_semi").select("doc.*"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

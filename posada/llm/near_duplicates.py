@@ -202,7 +202,7 @@ def _compare_block(percent: int):
 def near_duplicates(docs: DataFrame, percent: int = 80, trees: int = TREES) -> DataFrame:
     """The near-duplicate group of every document, linked at ``percent`` similarity.
 
-    ``docs`` has ``doc_id`` and ``text``; the result has, for each of its rows,
+    ``docs`` has ``doc_id``, of any type with an order, and ``text``; the result has, for each of its rows,
     ``doc_id``, ``n_shingles`` (size of the shingle set), ``component_id`` (the smallest
     doc_id that can be reached over links, its own included) and ``kept`` (whether that is
     its own).  Words are runs of other than ASCII white space, with A-Z lower-cased.
@@ -214,7 +214,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, trees: int = TREES) -> D
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text")
-    sketches = (docs.mapInArrow(_sketch, "doc_id long, n_shingles long, set_id binary, tokens binary")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    sketches = (docs.mapInArrow(_sketch, f"doc_id {id_type}, n_shingles long, set_id binary, tokens binary")
                 .persist(StorageLevel.DISK_ONLY))
     # Numbers stand for the sets from here on; the checkpoint fixes them.
     sets = (sketches.where("set_id IS NOT NULL").groupBy("set_id")
