@@ -1,10 +1,10 @@
 """Secret scan: credentials in texts, judged by who else has them.
 
 Patterns find candidates in every text.  Across the corpus each candidate's value is then
-counted by the distinct repositories and owners it occurs with.  A value that many owners
-have is a copied example, such as a key from a manual; one that a single owner has looks
-live.  Only SQL functions are used, and only places and hashes of the values are moved,
-never the texts.
+counted by the distinct repositories it occurs in and by its owners, where copies of one
+text have one owner together.  A value that many owners have is a copied example, such as
+a key from a manual; one that few have looks live.  Only SQL functions are used, and only
+places and hashes of the values are moved, never the texts.
 
 Cases: a null or empty text has no secrets; repeated rows are scanned one by one but name
 one owner; a null repository or owner counts as one of its own; an empty table gives an
@@ -27,13 +27,14 @@ BASE_KINDS = (
     ("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 )
-#: Formats that are added to the findings only where they look live.
+#: Formats of single services and files.
 ADDED_KINDS = (
     ("github", r"gh[pousr]_[A-Za-z0-9]{36,}", 0, 40),
     ("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0, 28),
     ("pem", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]{20,}", 0, 40),
 )
-MAX_LIVE_OWNERS = 1
+#: A key that leaked to a few places is still live; examples from manuals have many more owners.
+MAX_LIVE_OWNERS = 9
 MASK = "[secret]"
 _SPAN = "struct<start:int,rank:int,end:int,kind:string,value:long>"
 
@@ -67,22 +68,28 @@ def _candidates(docs: DataFrame, text: str) -> Column:
     return F.concat(*[spans_of(F.coalesce(text, F.lit("")), k, *kind) for k, kind in enumerate(kinds)])
 
 
+def _wording(text: str) -> Column:
+    """A hash of the text that case and white space do not change."""
+    return F.xxhash64(F.lower(F.trim(F.regexp_replace(text, r"\s+", " "))))
+
+
 def _judged(found: DataFrame, max_live_owners: int) -> DataFrame:
     """Each row's spans in order, with how many repositories and owners share the value.
 
-    ``found`` has ``row``, ``repository``, ``owner`` and ``spans``.  Returns ``row`` and
-    ``spans``; added kinds are left out where they do not look live.
+    ``found`` has ``row``, ``repository``, ``owner``, ``wording`` and ``spans``.  Returns
+    ``row`` and ``spans``.
     """
-    each = found.select("row", "repository", "owner", F.explode("spans").alias("span"))
-    holders = each.select(F.col("span.value").alias("value"), "repository", "owner").distinct()
+    each = found.select("row", "repository", "owner", "wording", F.explode("spans").alias("span"))
+    holders = each.select(F.col("span.value").alias("value"), "repository", "owner", "wording").distinct()
     known = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("\0"))
-    spread = (holders.groupBy("value", "owner").agg(F.count("*").alias("n"))
-              .groupBy("value").agg(F.count("*").alias("owners"), F.sum("n").alias("holders")))
+    # Of the owners of one text a hash picks one, so that no owner is picked for all texts.
+    picked = F.min(F.struct(F.xxhash64("wording", known("owner")), known("owner").alias("owner")))
+    spread = (holders.groupBy("value", "wording").agg(picked.alias("picked"))
+              .select("value", "picked.owner").distinct().groupBy("value").agg(F.count("*").alias("owners")))
     repositories = holders.select("value", known("repository").alias("repository")).distinct()
     spread = spread.join(repositories.groupBy("value").agg(F.count("*").alias("repositories")), "value")
     live = F.col("owners") <= max_live_owners
     judged = (each.withColumn("value", F.col("span.value")).join(spread.hint("rebalance"), "value")
-              .where(live | (F.col("span.rank") < len(BASE_KINDS)))
               .select("row", F.struct("span.start", "span.rank", "span.end", "span.kind", "repositories", "owners",
                                       live.alias("live")).alias("span")))
     return judged.groupBy("row").agg(F.sort_array(F.collect_list("span")).alias("spans"))
@@ -94,12 +101,14 @@ def find_secrets(docs: DataFrame, repository: Column, owner: Column,
 
     Returns ``doc_id`` and ``spans``, an array ordered by place of ``start`` and ``end``
     (code points, end exclusive), ``rank`` and ``kind`` of the pattern, the distinct
-    ``repositories`` and ``owners`` that have the value, and ``live``: no more than
-    ``max_live_owners`` have it.
+    ``repositories`` and ``owners`` that have the value (copies of one text have one owner
+    together), and ``live``: no more than ``max_live_owners`` have it.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    found = (docs.select("doc_id", repository.alias("repository"), owner.alias("owner"),
+    wording = F.when(F.size("spans") > 0, _wording("text")).alias("wording")
+    found = (docs.select("doc_id", "text", repository.alias("repository"), owner.alias("owner"),
                          _candidates(docs, "text").alias("spans"))
+             .select("doc_id", "repository", "owner", wording, "spans")
              .withColumn("row", F.monotonically_increasing_id()).checkpoint())
     judged = _judged(found.where(F.size("spans") > 0), max_live_owners)
     nothing = F.array().cast(judged.schema["spans"].dataType)
@@ -137,7 +146,8 @@ def redact(docs: DataFrame, repository: Column, owner: Column,
                           _candidates(docs, "text").alias("spans"))
     clean = scanned.where(F.size("spans") == 0).select("doc")
     found = scanned.where(F.size("spans") > 0).withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    judged = _judged(found.select("row", "repository", "owner", "spans"), max_live_owners)
+    judged = _judged(found.select("row", "repository", "owner", _wording("doc.text").alias("wording"), "spans"),
+                     max_live_owners)
     live = F.filter("spans", lambda s: s["live"])
     joined = found.select("row", "doc").join(judged, "row", "left")
     text = F.when(F.size(live) > 0, masked(F.col("doc.text"), live)).otherwise(F.col("doc.text"))

@@ -29,18 +29,32 @@ def test_secret_spans_and_owners(spark):
     for row in df.collect():
         base = [f"{s.kind}:{s.start}:{s.end}" for s in got[row.doc_id] if s.rank < 3]
         assert base == base_spans(row.text), row.doc_id
-    assert {s.owners for s in got[6]} == {2} and not got[6][0].live
+    assert {s.owners for s in got[6]} == {2} and got[6][0].live
     assert [s.kind for s in got[7]] == ["github"] and got[7][0].live
-    assert got[8] == []  # the same value with two owners looks copied
+    assert [(s.kind, s.owners, s.live) for s in got[8]] == [("github", 1, True)]  # the last text is a copy of it
+
+
+def test_only_values_of_many_owners_with_texts_of_their_own_are_examples(spark):
+    example, leaked, copied = ("ghp_" + c * 36 for c in "xyz")
+    many = secrets.MAX_LIVE_OWNERS + 1
+    texts = [*[f"{prose(5, k)} {example}" for k in range(many)], *[f"{prose(5, k)} {leaked}" for k in range(2)],
+             *[f"Page  with {copied}\n"] * many]
+    df = documents(spark, texts, source=lambda k: f"owner{k}")
+    got = [r.spans for r in secrets.find_secrets(df, F.col("lang"), F.col("source")).orderBy("doc_id").collect()]
+    assert [[(s.kind, s.owners, s.live) for s in spans] for spans in got] == [
+        *[[("github", many, False)]] * many, *[[("github", 2, True)]] * 2, *[[("github", 1, True)]] * many]
 
 
 def test_redaction_masks_live_values_only(spark):
-    df = documents(spark, ["a password=abcdef1 b token=bcdefg2", "key " + KEY, "other " + KEY, None, prose(20)],
+    example = "AKIA" + "EXAMPLE9" * 2
+    examples = [f"manual {k} {example}" for k in range(secrets.MAX_LIVE_OWNERS + 1)]
+    df = documents(spark, ["a password=abcdef1 b token=bcdefg2", "key " + KEY, "other " + KEY, None, prose(20), *examples],
                    source=lambda k: f"owner{k}")
     got = secrets.redact(df, F.col("source"), F.col("source"))
     assert got.columns == df.columns
     assert {r.doc_id: r.text for r in got.collect()} == {
-        1: "a [secret] b [secret]", 2: "key " + KEY, 3: "other " + KEY, 4: None, 5: prose(20)}
+        1: "a [secret] b [secret]", 2: "key [secret]", 3: "other [secret]", 4: None, 5: prose(20),
+        **{6 + k: text for k, text in enumerate(examples)}}
     assert secrets.redact(df.limit(0), F.col("source"), F.col("source")).collect() == []
 
 
