@@ -1,7 +1,7 @@
 """Licence scan: whole texts looked up among known licences by a canonical digest.
 
-Case, punctuation, spacing, copyright lines and equivalent spellings do not change what a
-licence says, so they are taken out before a text is hashed.  A text is then a known
+Case, punctuation, spacing, headings, copyright lines and equivalent spellings do not change
+what a licence says, so they are taken out before a text is hashed.  A text is then a known
 licence exactly if its digest is in the table of known ones; a notice that stands on a
 line of its own in a longer text is looked up in the same way.  Only SQL functions are used.
 
@@ -12,7 +12,9 @@ gives an empty result; other columns are ignored.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +25,10 @@ from posada.session import ensure_checkpoint_dir
 SPELLINGS = {
     "licence": "license", "sub license": "sublicense", "non commercial": "noncommercial",
     "copyright holder": "copyright owner", "acknowledgement": "acknowledgment", "organisation": "organization",
-    "favour": "favor", "merchantability": "merchantibility", "while": "whilst", "per cent": "percent", "http": "https",
+    "favour": "favor", "merchantability": "merchantibility", "while": "whilst", "per cent": "percent", "https": "http",
 }
+#: The same where a line break stands between the words.
+_SPELLINGS = {**SPELLINGS, **{a.replace(" ", "\n"): b.replace(" ", "\n") for a, b in SPELLINGS.items() if " " in a}}
 
 _AS_IS = ('THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT '
           "LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO "
@@ -37,7 +41,28 @@ _ISC_WARRANTY = ('THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL
                  "FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS "
                  "ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.")
 
-#: SPDX name and text of short public licences and of common one-line notices.
+_END = "END OF TERMS AND CONDITIONS"
+#: Addresses in the GNU licences, and other ones that were printed in their place.
+_ADDRESSES = (("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301", "59 Temple Place, Suite 330, Boston, MA 02111-1307"),
+              ("licenses/why-not-lgpl", "philosophy/why-not-lgpl"))
+
+
+def _stored_licences() -> list[tuple[str, str]]:
+    """SPDX name and text of the licences in ``licence_texts``, in the forms they are used in."""
+    found = []
+    for file in sorted(files("posada.llm").joinpath("licence_texts").iterdir(), key=lambda f: f.name):
+        text = file.read_text("utf-8")
+        forms = {text, *[text.replace(new, old) for new, old in _ADDRESSES]}
+        # Many leave out the advice after the terms.
+        forms |= {part for form in forms for part in (form.split(_END)[0], form.split(_END)[0] + _END) if _END in form}
+        if file.name.startswith("BSD"):
+            forms |= {re.sub(r"COPYRIGHT HOLDERS?(?= (AND|OR) CONTRIBUTORS)", who, text) for who in ("AUTHOR", "REGENTS")}
+            forms |= {re.sub(r"(?m)^\d\. ", "* ", form) for form in forms}
+        found += [(file.name.removesuffix(".txt"), form) for form in sorted(forms)]
+    return found
+
+
+#: SPDX name and text of public licences and of common one-line notices.
 KNOWN_LICENCES = (
     ("MIT", "MIT License\nPermission is hereby granted, free of charge, to any person obtaining a copy of this software "
             'and associated documentation files (the "Software"), to deal in the Software without restriction, including '
@@ -58,9 +83,22 @@ KNOWN_LICENCES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    *_stored_licences(),
 )
 
-_COPYRIGHT_LINE = (r"(?im)^[^\p{L}\p{N}\n(©]*(copyright\s*(\(c\)|©|\d)|\(c\)\s|©|all rights reserved)[^\n]*$")
+#: Words that follow "copyright" in the terms of licences, where a line can begin with it.
+_TERMS = (r"holders?|owners?|ownership|notices?|laws?|disclaimers?|interests?|licen[cs]es?|permissions?|statements?|"
+          r"treaty|treaties|doctrines?|resulting|line|and|or|of|on|in|is|are|if|to|for|the\s+(?:software|program|library)")
+_COPYRIGHT_LINE = (r"(?im)^[^\p{L}\p{N}\n(©]*(?:copyright\s*(?:\(c\)|©|\d)"
+                   r"|copyright(?:[^\S\n]|:)+(?!(?:" + _TERMS + r")\b)[\p{L}<\[{]|\(c\)[^\n]*\b(?:19|20)\d\d\b|©|all rights reserved)[^\n]*$")
+#: Lines before the terms that only name the licence, in canonical spelling.
+_HEADING = (r"\A(?:(?:the )?(?:(?:mit|expat|isc|apache|unlicense|mozilla public|gnu (?:lesser |library )?general public|"
+            r"(?:new |modified |revised |simplified )?bsd(?: [23] clause)?|[23] clause bsd|bsd zero clause|zero clause bsd) )?"
+            r"license(?: (?:mit|expat|isc|x11|bsd|[23] clause))*(?: v(?:ersion)? ?\d[^\n]*)?\n"
+            r"|version \d[^\n]*\n|http (?:www apache org licenses|fsf org)\n"
+            r"|(?:51 franklin|59 temple|675 mass)[^\n]*\n)+")
+#: The organisation that a BSD licence names.
+_NAMED = r"neither the names? of [^\x00]{1,200}?\snor\s(?:the\s)?names\sof\s\w+\scontributors"
 
 
 def canonical(text: Column) -> Column:
@@ -68,8 +106,9 @@ def canonical(text: Column) -> Column:
     text = F.regexp_replace(F.coalesce(text, F.lit("")), _COPYRIGHT_LINE, "")
     text = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
     text = F.regexp_replace(text, r" ?(\n ?)+", "\n")
-    text = reduce(lambda t, pair: F.replace(t, F.lit(pair[0]), F.lit(pair[1])), SPELLINGS.items(), text)
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    text = reduce(lambda t, pair: F.replace(t, F.lit(pair[0]), F.lit(pair[1])), _SPELLINGS.items(), text)
+    text = F.regexp_replace(F.regexp_replace(text, r"^\s+|\s+$", ""), _HEADING, "")
+    return F.regexp_replace(text, _NAMED, "neither the name of the copyright owner nor the names of its contributors")
 
 
 def digest(canonical_text: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -70,6 +71,24 @@ def test_licences_ignore_spelling_and_copyright_lines(spark):
     assert got[8].digest == hashlib.sha256(b"x").hexdigest()
 
 
+def test_whole_licences_under_usual_headings(spark):
+    folder = Path(licences.__file__).parent / "licence_texts"
+    stored = {file.stem: file.read_text() for file in folder.iterdir()}
+    assert set(stored) == {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only",
+                           "LGPL-3.0-only", "MPL-2.0", "Unlicense"}
+    mit = licences.KNOWN_LICENCES[0][1].removeprefix("MIT License\n")
+    bsd = stored["BSD-3-Clause"]
+    cases = [*stored.items(), *[(name, " ".join(text.split())) for name, text in stored.items() if name[:3] in ("BSD", "Unl")],
+             *[(name, text.replace("http:", "https:")) for name, text in stored.items()],
+             ("MIT", mit), ("MIT", "The MIT License (MIT)\n\nCopyright Jane Doe <jane@example.com>\n\n" + mit),
+             ("MIT", "# License\n\nCopyright: The Example Authors\n" + mit.replace("copyright notice", "\ncopyright notice")),
+             ("BSD-3-Clause", "BSD 3-Clause License\n\nCopyright (c) 2020, Example\nAll rights reserved.\n\n" + bsd),
+             ("BSD-3-Clause", bsd.replace("the copyright holder nor", "Example Inc. nor")),
+             ("Apache-2.0", stored["Apache-2.0"].split("   APPENDIX:")[0]), (None, bsd + "\nNo use on Sundays.")]
+    got = licences.find_licences(documents(spark, [text for _, text in cases])).orderBy("doc_id").collect()
+    assert [r.licence for r in got] == [name for name, _ in cases]
+
+
 def test_url_rules_and_cascade(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("org", "/fr/", "allow")]
     urls = ["http://A.example.NET/en/1?x", "http://b.net", "https://b.net/", "x://badexample.net/en/", None, "no url",
