@@ -125,8 +125,8 @@ def fit_languages(labelled: DataFrame, clusters: int = CLUSTERS,
     """Learn from rows of ``text`` and ``lang``; rows with a null in either are ignored.
 
     Document frequencies are counted over all rows.  The centroids are fitted on about
-    ``sample_per_language`` rows of each language, chosen by a hash of the text (copies of
-    a text count once), and each language is fitted in a task of its own; only the centroids reach the driver.
+    ``sample_per_language`` distinct texts of each language, chosen by a hash of the text,
+    and each language is fitted in a task of its own; only the centroids reach the driver.
     """
     labelled = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     found = dict(labelled.select("text").mapInArrow(_document_frequencies, "bucket long, n long")
@@ -135,10 +135,12 @@ def fit_languages(labelled: DataFrame, clusters: int = CLUSTERS,
     idf = np.log((1 + total) / (1 + np.array([found.get(k, 0) for k in range(DIMENSIONS)])))
     idf = (idf + 1).astype(np.float32)
 
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
+    hashed = F.xxhash64("text")
+    sizes = (labelled.select("lang", hashed.alias("hash")).distinct()
+             .groupBy("lang").agg(F.count("*").alias("texts")))
+    draw = F.pmod(hashed, F.lit(1 << 30)) / (1 << 30)
     sample = (labelled.join(F.broadcast(sizes), "lang")
-              .where(draw * F.col("rows") < sample_per_language)
+              .where(draw * F.col("texts") < sample_per_language)
               .select("lang", "text").distinct())
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:

@@ -139,6 +139,13 @@ def test_languages_of_unseen_texts(spark):
     assert {r.p.language for r in unseen.select(none.predict(F.col("text")).alias("p")).collect()} == {"und"}
 
 
+def test_a_language_of_few_texts_copied_many_times_is_learned(spark):
+    few, many = [prose(30, k) for k in range(4)], [" ".join(words(30, k, "éèüöäß")) for k in range(40)]
+    df = spark.createDataFrame([(t, "few") for t in few * 500] + [(t, "many") for t in many], "text string, lang string")
+    model = language.fit_languages(df, sample_per_language=4)
+    assert model.languages.count("few") == 4  # a centroid for each text
+
+
 def test_vectors_against_all_pairs(spark):
     draw = np.random.default_rng(1)
     centers = draw.standard_normal((40, 64))
