@@ -119,7 +119,8 @@ def with_listed(pages: DataFrame, host: str, listed: DataFrame, name: str = "lis
 
     The distinct hosts are dealt into shards, each with a cascade of its own.  All tasks
     get the cascades; if they exceed ``broadcast_bytes``, the pages pass over them in as
-    many turns as keep each turn's share below it.
+    many turns as keep each turn's share near it, and are written between turns, so that
+    no task holds more than one share.
     """
     ensure_checkpoint_dir(pages.sparkSession)
     key = listed.columns[0]
@@ -134,12 +135,14 @@ def with_listed(pages: DataFrame, host: str, listed: DataFrame, name: str = "lis
              .groupBy("shard").applyInPandas(_build_shard, "shard long, filters binary").checkpoint())
     size = built.agg(F.coalesce(F.sum(F.octet_length("filters")), F.lit(0))).first()[0]
     turns = 1 + size // broadcast_bytes
-    found = F.lit(False)
+    pages = pages.withColumn(name, F.lit(False))
     for turn in range(turns):
+        if turn:
+            pages = pages.checkpoint()
         cascades = {s: pickle.loads(f) for s, f in built.where(F.col("shard") % turns == turn).collect()}
-
-        found = found | _lookup(cascades)(shard(F.col(host)), first(F.col(host)), second(F.col(host)))
-    return pages.withColumn(name, found)
+        found = _lookup(cascades)(shard(F.col(host)), first(F.col(host)), second(F.col(host)))
+        pages = pages.withColumn(name, F.col(name) | found)
+    return pages
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], listed_hosts: DataFrame) -> DataFrame:

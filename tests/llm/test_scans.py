@@ -109,4 +109,6 @@ def test_cascade_is_exact_for_all_keys_and_over_several_turns(spark, monkeypatch
     for limit in (1 << 20, 400):
         got = url_filter.with_listed(hosts, "host", listed, broadcast_bytes=limit)
         assert got.where("listed <> (pmod(xxhash64(host), 7) = 0)").count() == 0
+        # Only the last turn's cascades are looked up when the result is read.
+        assert got._jdf.queryExecution().optimizedPlan().toString().count("lookup(") == 1
     assert url_filter.with_listed(hosts, "host", listed.limit(0)).where("listed").count() == 0
