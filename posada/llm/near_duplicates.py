@@ -14,8 +14,9 @@ node branches on instead.  A group of a million near copies thus costs a small m
 a million comparisons, not their square.
 
 Every candidate pair is confirmed on the full sets, so no pair below the threshold is
-linked.  A pair at the threshold is missed by all of the default 12 trees with a
-probability of about 1e-5, a closer one less often.
+linked.  A pair at a threshold of 85% is missed by all of the default 12 trees with a
+probability of about 1e-5, a closer one less often.  That holds for the first four levels;
+in nodes that branch on it grows, to about 1e-4 after six levels and 2e-3 after ten.
 """
 
 from __future__ import annotations
