@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -81,6 +81,19 @@ def _pipeline() -> Pipeline:
     return Pipeline(stages=[indexer, encoder, numeric, scaler, assembler, model])
 
 
+def _probability(fitted: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``rows`` with the fitted regression's probability as an expression of its weights.
+
+    The fitted regression itself keeps a summary of its training, which holds the session;
+    tasks that score with it fail once the session has an observation.
+    """
+    *prepare, regression = fitted.stages
+    weights = F.array(*[F.lit(float(w)) for w in regression.coefficients.toArray()])
+    products = F.zip_with(vector_to_array("features"), weights, lambda x, w: x * w)
+    score = F.aggregate(products, F.lit(float(regression.intercept)), lambda total, x: total + x)
+    return PipelineModel(prepare).transform(rows).withColumn("probability", 1 / (1 + F.exp(-score)))
+
+
 def score_bookings(reservas: DataFrame, habitaciones: DataFrame, huesped_reserva: DataFrame,
                    cutoff: dt.date = CUTOFF) -> DataFrame:
     """Scores of evaluation and active bookings, with the evaluation rows' ``label``."""
@@ -96,15 +109,14 @@ def score_bookings(reservas: DataFrame, habitaciones: DataFrame, huesped_reserva
         | (F.col("estado") == "activa"))
     if share in (None, 0.0, 1.0):
         # Nothing to tell apart: every booking gets the known share, or even odds.
-        constant = F.array(F.lit(0.0), F.lit(0.5 if share is None else share))
-        scored = scored_rows.withColumn("scores", constant)
+        scored = scored_rows.withColumn("probability", F.lit(0.5 if share is None else share))
     else:
-        scored = _pipeline().fit(train).transform(scored_rows).withColumn("scores", vector_to_array("probability"))
+        scored = _probability(_pipeline().fit(train), scored_rows)
     return scored.select(
         "id_reserva",
         F.when(F.col("label").isNotNull(), F.lit("evaluacion")).otherwise(F.lit("activa"))
         .alias("conjunto"),
-        F.col("scores")[1].alias("prob_cancelacion"),
+        F.col("probability").alias("prob_cancelacion"),
         "label")
 
 

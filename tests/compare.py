@@ -10,7 +10,7 @@ import duckdb
 
 TABLE_NAMES = ["usuarios", "habitaciones", "servicios", "reservas", "huesped_reserva",
                "consumo_servicio", "eventos_consumo", "ventas", "solicitudes",
-               "cambios_catalogo"]
+               "cambios_catalogo", "bitacora_operaciones"]
 
 
 def data_dir(scale: str) -> str:

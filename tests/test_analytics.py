@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from posada.functions.components import connected_components
 from posada.operators import analytics
 from posada.operators.risk import evaluation_auc, score_bookings
 from posada.sources.tables import Tables
@@ -46,3 +47,11 @@ def test_cancellation_risk_beats_chance_on_held_out_bookings(spark):
     assert 0.0 <= bounds[0] and bounds[1] <= 1.0
     active = t.reservas.filter(F.col("estado") == "activa").count()
     assert scores.filter(F.col("conjunto") == "activa").count() == active
+
+
+def test_cancellation_risk_after_connected_components(spark):
+    links = spark.createDataFrame([(1, 2), (2, 3)], "a long, b long")
+    assert {tuple(r) for r in connected_components(links).collect()} == {(2, 1), (3, 1)}
+    t = Tables(spark, data_dir("sf0.001"))
+    scores = score_bookings(t.reservas, t.habitaciones, t.huesped_reserva).collect()
+    assert scores and all(0 <= r.prob_cancelacion <= 1 for r in scores)

@@ -43,6 +43,23 @@ def test_cancellation_rate_counts_exact_status(spark):
     assert reports.live_bookings(res).count() == 1
 
 
+def test_status_totals_count_exact_states(spark):
+    states = ["activa", "activa", "cancelada", "Cancelada", "finalizada", "pagada", "pagada", "pagada", None]
+    res = frame(spark, [booking(k, 1, D(2025, 1, 3), D(2025, 1, 5), s) for k, s in enumerate(states)], schemas.RESERVAS)
+    assert tuple(operations.status_totals(res).first()) == (9, 2, 1, 1, 3)
+    assert tuple(operations.status_totals(res.limit(0)).first()) == (0, None, None, None, None)
+
+
+def test_popular_services_group_by_id_and_stored_name(spark):
+    lines = frame(spark, [charge(1, 1, 2, "1.00"), charge(2, 1, None, "1.00"), charge(3, 1, 9, "1.00", anulado=1),
+                          charge(4, 1, 2, "1.00", nombre="Old spa"), charge(5, 1, 7, "1.00", servicio=2, nombre="Bar"),
+                          charge(6, 1, None, "1.00", servicio=3, nombre="Gym"), charge(7, 1, 1, "1.00", servicio=4, nombre="Car"),
+                          charge(8, 1, 1, "1.00", servicio=5, nombre="Bus")], schemas.CONSUMO_SERVICIO)
+    assert [tuple(r) for r in operations.popular_services(lines).collect()] == [
+        (2, "Bar", 1, 7), (1, "Old spa", 1, 2), (1, "Spa", 2, 2), (4, "Car", 1, 1), (5, "Bus", 1, 1)]
+    assert operations.popular_services(lines, n=9).collect()[-1].total_cantidad is None
+
+
 def test_occupancy_counts_check_ins_over_all_rooms(spark):
     res = frame(spark, [booking(1, 2, D(2025, 1, 30), D(2025, 2, 3))], schemas.RESERVAS)
     rows = reports.monthly_occupancy(res, rooms(spark, 4)).collect()
