@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from posada.llm import embeddings, language, licences, mixing, near_duplicates, packing, quality, secrets, url_filter, warc
+from posada.llm import centroids, chat, embeddings, language, licences, manifest, mixing, near_duplicates, packing, quality
+from posada.llm import secrets, url_filter, warc
 
 TOKENIZER = "word_bpe_49k.json"
 URL_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"),
@@ -112,3 +113,27 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     ratios = quality.trigram_ratios(docs, trusted_documents(spark, tables_dir))
     return quality.with_quality(docs, ratios).select("doc_id", "quality.*")
+
+
+def cluster_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings grouped around 40 centroids in five rounds, started from vectors drawn by a hash of their id."""
+    draw = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    found = centroids.cluster_vectors(table(spark, tables_dir, "embeddings"), k=40, rounds=5, order=draw)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
+def formatted_conversations(records: DataFrame) -> DataFrame:
+    """Chat records of any known layout formatted for training, and digests of what the result says."""
+    turns = chat.canonical_turns(records).where("known")
+    return chat.conversation_digests(chat.format_turns(turns.select("conv_id", "turn", "part", "role", "text")))
+
+
+def verified_documents(docs: DataFrame) -> DataFrame:
+    """The manifest of documents, and whether each row that arrived (``arrived``) belongs to it."""
+    fields = ("doc_id", "source", "lang", "n_chars", "text")
+    digest = lambda row: manifest.leaf_digest(*[F.col(row + name) for name in fields])
+    leaves = docs.select("doc_id", "lang", digest("").alias("leaf"), digest("arrived.").alias("arrived"))
+    proven = manifest.with_proofs(leaves).withColumn("folded_root", manifest.folded(F.col("arrived"), F.col("proof")))
+    return proven.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
