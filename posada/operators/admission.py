@@ -68,11 +68,11 @@ def _greedy_island(rows: Iterator[dict]) -> Iterator[dict]:
 
 def decide_islands(free: DataFrame) -> DataFrame:
     """``seq`` and ``_admitted`` of requests (``seq``, ``id_habitacion``, ``_ini``, ``_fin``)."""
-    return map_sorted_groups(_islands(free), ["id_habitacion", "_island"], [F.col("seq").asc()],
+    return map_sorted_groups(overlap_chains(free), ["id_habitacion", "_island"], [F.col("seq").asc()],
                              _greedy_island, _ISLAND_RESULT)
 
 
-def _islands(candidates: DataFrame) -> DataFrame:
+def overlap_chains(candidates: DataFrame) -> DataFrame:
     """Add ``_island``: the ``seq`` of the first request of each chain of overlapping requests.
 
     Sorted by check-in, a request starts a new chain when it begins at or after the

@@ -11,7 +11,7 @@ aggregate.  Joins are left to the planner, whose broadcast threshold is the size
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from posada.functions.expressions import (
@@ -227,6 +227,44 @@ GROUP BY 1, 2, 3, 4, 5 ORDER BY 1, 2, total_estadias DESC, 3
 """
 
 
+def guest_retention_cohorts(reservas: DataFrame, huesped_reserva: DataFrame, usuarios: DataFrame) -> DataFrame:
+    """How many guests stay again, by the month of their first stay and the months since.
+
+    Stays are those of ``frequent_guests``.  Each person is reduced to the set of months with
+    a stay, so a person listed very often weighs no more than any other.
+    """
+    month = (F.col("anio") * 12 + F.col("mes") - 1).alias("month")
+    people = (guest_listings(reservas, huesped_reserva).select("id_cliente", month)
+              .groupBy("id_cliente").agg(F.collect_set("month").alias("months"))
+              .join(usuarios.select(F.col("id").alias("id_cliente")), "id_cliente", "left_semi"))
+    active = (people.select(F.array_min("months").alias("first"), F.explode("months").alias("month"))
+              .groupBy("first", (F.col("month") - F.col("first")).alias("meses_despues"))
+              .agg(F.count("*").alias("personas_activas")))
+    # One row per cohort and month: everyone is active in the first month.
+    size = F.max("personas_activas").over(Window.partitionBy("first"))
+    return (active.withColumn("personas_cohorte", size)
+            .select(F.floor(F.col("first") / 12).cast("int").alias("anio"), (F.col("first") % 12 + 1).cast("int").alias("mes"),
+                    F.col("meses_despues").cast("int").alias("meses_despues"), "personas_cohorte", "personas_activas",
+                    half_up_ratio("personas_activas", "personas_cohorte").alias("retencion")))
+
+
+GUEST_RETENTION_COHORTS_SQL = """
+WITH stays AS (
+  SELECT DISTINCT g.id_cliente, date_trunc('month', r.fecha_inicio) AS month
+  FROM huesped_reserva g JOIN reservas r ON r.id_reserva = g.id_reserva
+  WHERE r.estado IS NOT NULL AND r.estado <> 'cancelada' AND g.id_cliente IN (SELECT id FROM usuarios)
+), cohorts AS (
+  SELECT id_cliente, min(month) AS first FROM stays GROUP BY 1
+), sizes AS (
+  SELECT first, count(*) AS n FROM cohorts GROUP BY 1
+)
+SELECT CAST(year(first) AS INTEGER) AS anio, CAST(month(first) AS INTEGER) AS mes,
+       CAST(date_diff('month', first, month) AS INTEGER) AS meses_despues, n AS personas_cohorte, count(*) AS personas_activas,
+       CAST((20000 * count(*) + n) // (2 * n) AS DOUBLE) / 100 AS retencion
+FROM stays JOIN cohorts USING (id_cliente) JOIN sizes USING (first) GROUP BY first, month, n
+"""
+
+
 def visit_frequency(reservas: DataFrame, huesped_reserva: DataFrame,
                     usuarios: DataFrame) -> DataFrame:
     """Per month and person: listings, distinct live bookings and mean nights (2 places).

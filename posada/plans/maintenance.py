@@ -12,8 +12,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from posada.operators import admission, billing, catalog, maintenance, request_log
+from posada.operators import admission, billing, catalog, maintenance, request_log, rooms
 from posada.operators.maintenance import Outcome
+from posada.session import scratch_path
 from posada.sources.sinks import write_snapshot
 from posada.sources.tables import Tables
 
@@ -131,6 +132,10 @@ def _refresh_totals(t: Tables) -> Outcome:
                    rejected=billing.bill_errors(t.reservas, t.habitaciones))
 
 
+def _relocate_double_bookings(t: Tables) -> Outcome:
+    return rooms.relocate_double_bookings(t.reservas, t.habitaciones)
+
+
 OPERATIONS: dict[str, Callable[[Tables], Outcome]] = {
     "reservation_bills": _reservation_bills,
     "outstanding_balances": _outstanding_balances,
@@ -153,6 +158,7 @@ OPERATIONS: dict[str, Callable[[Tables], Outcome]] = {
     "amend_reservations": _amend_reservations,
     "settle_reservations": _settle_reservations,
     "admit_reservations": _admit_reservations,
+    "relocate_double_bookings": _relocate_double_bookings,
     "insert_catalog_rows": _insert_catalog_rows,
     "update_catalog_rows": _update_catalog_rows,
     "delete_catalog_rows": _delete_catalog_rows,
@@ -256,6 +262,11 @@ def admit_reservations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _admit_reservations(Tables(spark, tables_dir)).result
 
 
+def relocate_double_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upcoming stays that lose a doubly booked room and where they move, also written as a new snapshot."""
+    return apply_operation(spark, "relocate_double_bookings", tables_dir, scratch_path(spark, "relocated")).result
+
+
 def insert_catalog_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome of each catalog insert."""
     return _insert_catalog_rows(Tables(spark, tables_dir)).result

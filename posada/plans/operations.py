@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from posada.operators import analytics, audits, billing, operations, risk, sales
+from posada.operators import analytics, audits, billing, operations, packages, risk, rooms, sales
 from posada.sources.sinks import write_text_lines
 from posada.sources.tables import TABLE_NAMES, Tables, read_sales_text
 
@@ -159,6 +159,18 @@ def stay_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.stay_length_quantiles(t.reservas, t.habitaciones)
 
 
+def free_room_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every room's unbroken runs of free nights."""
+    t = Tables(spark, tables_dir)
+    return rooms.free_room_periods(t.habitaciones, t.reservas)
+
+
+def service_packages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of services that guests often buy on the same booking."""
+    t = Tables(spark, tables_dir)
+    return packages.service_packages(t.consumo_servicio, t.reservas, t.servicios)
+
+
 def sales_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per product from the raw sales lines."""
     return sales.sales_by_product(Tables(spark, tables_dir).ventas)

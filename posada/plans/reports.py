@@ -60,6 +60,12 @@ def visit_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.visit_frequency(t.reservas, t.huesped_reserva, t.usuarios)
 
 
+def guest_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of guests who stay again, by the month of their first stay and the months since."""
+    t = Tables(spark, tables_dir)
+    return rep.guest_retention_cohorts(t.reservas, t.huesped_reserva, t.usuarios)
+
+
 def monthly_top_services(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten services by units per booking check-in month."""
     t = Tables(spark, tables_dir)
