@@ -11,11 +11,15 @@ a stream's input folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from posada.session import scratch_path
+from posada.sources.schemas import EVENTOS_CONSUMO
 from posada.sources.sinks import write_json_lines, write_snapshot
 from posada.sources.tables import Tables, read_sink
-from posada.streaming import reconcile
+from posada.streaming import arrivals, reconcile
+from posada.streaming.folding import final_rows, fold_stream, stored_stream
 from posada.streaming.replay import charges_to_events
 
 
@@ -102,3 +106,54 @@ def publish_latest_windows(spark: SparkSession, stream_output_dir: str,
         out[name] = spark.read.parquet(f"{snapshot_dir}/latest_{name}")
     return out
 
+
+#: The dashboard's snapshots: where their rows come from, and what their revenue is called.
+SNAPSHOTS = {
+    "servicios_top_actual": ("service_windows", SERVICE_WINDOW_FILES, reconcile.latest_service_window, "ingresos_generados"),
+    "actividad_actual": ("activity_windows", ACTIVITY_WINDOW_FILES, reconcile.latest_activity_window, "ingresos_totales"),
+}
+
+
+def newest_day(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """The rows of a window folder's newest day; files of other days are not opened for them."""
+    rows = final_rows(spark, folder, T.StructType([*schema.fields, T.StructField("dia", T.DateType())]))
+    return rows.where(F.col("dia") == F.lit(rows.agg(F.max("dia")).first()[0]).cast("date")).select(schema.names)
+
+
+def publish_stream_windows(spark: SparkSession, events_path: str, stream_dir: str, snapshot_dir: str) -> DataFrame:
+    """Count the events that have arrived since the last run, then replace the latest-minute snapshots.
+
+    ``events_path`` is a table of events with their arrival time.  Windows are appended under
+    ``stream_dir`` once closed, whatever number of arrivals had queued up.  Returns a row per
+    snapshot with the minute, rows and revenue it holds.
+    """
+    fold_stream(stored_stream(spark, events_path, EVENTOS_CONSUMO), stream_dir, arrivals.OPEN_WINDOWS, arrivals.fold_windows, "dia")
+    published = None
+    for name, (folder, schema, latest, revenue) in SNAPSHOTS.items():
+        write_snapshot(latest(newest_day(spark, f"{stream_dir}/{folder}", schema)), f"{snapshot_dir}/{name}.parquet")
+        row = spark.read.parquet(f"{snapshot_dir}/{name}.parquet").agg(
+            F.lit(name).alias("instantanea"), F.max("window_end").alias("window_end"), F.count("*").alias("filas"), F.sum(revenue).alias("ingresos"))
+        published = published.union(row) if published else row
+    return published
+
+
+PUBLISHED_WINDOWS_SQL = f"""
+SELECT 'servicios_top_actual' AS instantanea, max(window_end) AS window_end, count(*) AS filas, sum(ingresos_generados) AS ingresos
+FROM ({reconcile.LATEST_SERVICE_WINDOW_SQL})
+UNION ALL
+SELECT 'actividad_actual', max(window_end), count(*), sum(ingresos_totales) FROM ({reconcile.LATEST_ACTIVITY_WINDOW_SQL})
+"""
+
+
+def publish_arrived_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the charge stream over all stored arrivals and publish the latest closed minute."""
+    folder = scratch_path(spark, "charge-windows")
+    return publish_stream_windows(spark, f"{tables_dir}/eventos_consumo.parquet", folder, f"{folder}/snapshots")
+
+
+def stream_guest_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closed bursts of charge events per booking, as the stream writes them."""
+    folder = scratch_path(spark, "guest-sessions")
+    fold_stream(stored_stream(spark, f"{tables_dir}/eventos_consumo.parquet", EVENTOS_CONSUMO), folder, arrivals.OPEN_SESSIONS,
+                arrivals.fold_sessions)
+    return final_rows(spark, f"{folder}/sessions", T.StructType(arrivals.OPEN_SESSIONS.fields[:-1]))
