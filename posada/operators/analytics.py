@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from posada.functions.expressions import half_up_ratio, is_live_booking, nights, period
 from posada.operators.reports import guest_listings, live_bookings
 
+#: The logarithm of a guest sketch's number of registers.
+SKETCH_SIZE = 14
+
 
 def _nights_per_month(stays: DataFrame, keep: list[str]) -> DataFrame:
     """Split stays ``[fecha_inicio, fecha_fin)`` over calendar months.
@@ -138,6 +141,28 @@ GROUP BY 1, 2 ORDER BY 1, 2
 """
 
 
+def monthly_guest_sketches(reservas: DataFrame, huesped_reserva: DataFrame) -> DataFrame:
+    """``mes`` (its first day) and ``resumen``, a sketch of the people who stayed in that month.
+
+    A sketch takes at most some ten kilobytes however many people it stands for, and
+    sketches of several months can be joined.
+    """
+    month = F.make_date("anio", "mes", F.lit(1)).alias("mes")
+    return (guest_listings(reservas, huesped_reserva).select(month, "id_cliente").where("mes IS NOT NULL")
+            .groupBy("mes").agg(F.hll_sketch_agg("id_cliente", SKETCH_SIZE).alias("resumen")))
+
+
+def distinct_guests_by_period(sketches: DataFrame) -> DataFrame:
+    """About how many different people stayed in each range of months, from the months' sketches alone.
+
+    The standard error is 0.8%.  Months are few, so pairs of them are too.
+    """
+    later = sketches.select(F.col("mes").alias("hasta"), "resumen")
+    since = Window.partitionBy("desde").orderBy("hasta")
+    return (sketches.select(F.col("mes").alias("desde")).join(later, F.col("desde") <= F.col("hasta"))
+            .select("desde", "hasta", F.hll_sketch_estimate(F.hll_union_agg("resumen").over(since)).alias("huespedes_distintos")))
+
+
 def stay_length_quantiles(reservas: DataFrame, habitaciones: DataFrame,
                           accuracy: int = 10000) -> DataFrame:
     """Median, 90th and 99th percentile of nights per room type (exact text).

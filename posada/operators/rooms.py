@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from posada.functions.expressions import period
 from posada.functions.grouped import map_sorted_groups
 from posada.operators.admission import overlap_chains
 from posada.operators.maintenance import Outcome
@@ -28,13 +29,13 @@ _NO_LIMIT = dt.date(9999, 12, 31)
 _SPAN = ["fecha_inicio", "fecha_fin"]
 
 
-def free_room_periods(habitaciones: DataFrame, reservas: DataFrame, period: tuple[dt.date, dt.date] = PERIOD) -> DataFrame:
-    """Each room's longest runs of free nights between the two days of ``period``.
+def free_room_periods(habitaciones: DataFrame, reservas: DataFrame, between: tuple[dt.date, dt.date] = PERIOD) -> DataFrame:
+    """Each room's longest runs of free nights in the nights ``between`` two days.
 
     ``desde`` is the first free night and ``hasta`` the day after the last one.  Of stays
     that begin on one day only the longest counts, so a room is never more rows than days.
     """
-    first, end = map(F.lit, period)
+    first, end = map(F.lit, between)
     rooms = habitaciones.select(F.col("id").alias("id_habitacion")).distinct()
     stays = (live_bookings(reservas)
              .select("id_habitacion", F.greatest("fecha_inicio", first).alias("desde"), F.least("fecha_fin", end).alias("hasta"))
@@ -173,3 +174,48 @@ def relocate_double_bookings(reservas: DataFrame, habitaciones: DataFrame, today
     after = reservas.join(moves, "id_reserva", "left").select(*[room if c == "id_habitacion" else c for c in reservas.columns])
     unplaced = result.where("habitacion_nueva IS NULL").select("id_reserva", "id_habitacion", F.lit("sin_habitacion_libre").alias("motivo"))
     return Outcome(result=result, tables={"reservas": after}, rejected=unplaced)
+
+
+def peak_rooms_in_use(reservas: DataFrame, habitaciones: DataFrame) -> DataFrame:
+    """The busiest night of each room type and month.
+
+    Overlapping stays use their room once: each counts only from where earlier ones end.
+    Rooms in use are summed over arrivals and departures, a row per type and day, so no stay
+    is spread over its nights.
+    """
+    rooms = habitaciones.select(F.col("id").alias("id_habitacion"), "tipo").distinct()
+    stays = (live_bookings(reservas).where("fecha_inicio < fecha_fin")
+             .groupBy("id_habitacion", F.col("fecha_inicio").alias("desde")).agg(F.max("fecha_fin").alias("hasta")))
+    earlier = Window.partitionBy("id_habitacion").orderBy("desde").rowsBetween(Window.unboundedPreceding, -1)
+    used = (stays.select("id_habitacion", "hasta", F.greatest("desde", F.max("hasta").over(earlier)).alias("desde"))
+            .where("desde < hasta").join(rooms, "id_habitacion"))
+    months = F.explode(F.sequence(F.trunc("desde", "month"), F.trunc(F.date_sub("hasta", 1), "month"), F.expr("interval 1 month")))
+    change = lambda day, by: F.struct(day.alias("fecha"), F.lit(by).alias("by"))
+    changes = (used.withColumn("month", months)
+               .select("tipo", "month", F.inline(F.array(change(F.greatest("desde", "month"), 1), change(F.col("hasta"), -1))))
+               .where(F.col("fecha") < F.add_months("month", 1))
+               .groupBy("tipo", "month", "fecha").agg(F.sum("by").alias("by")))
+    in_use = F.sum("by").over(Window.partitionBy("tipo", "month").orderBy("fecha"))
+    busiest = (changes.withColumn("in_use", in_use).groupBy("tipo", "month")
+               .agg(F.max(F.struct("in_use", (-F.unix_date("fecha")).alias("day"))).alias("peak")))
+    return (busiest.join(rooms.groupBy("tipo").agg(F.count("*").alias("habitaciones_tipo")), "tipo")
+            .select(*period("month"), "tipo", "habitaciones_tipo", F.col("peak.in_use").alias("maximo_en_uso"),
+                    F.date_from_unix_date(-F.col("peak.day")).alias("fecha")))
+
+
+PEAK_ROOMS_IN_USE_SQL = """
+WITH rooms AS (
+  SELECT DISTINCT id, tipo FROM habitaciones
+), nights AS (
+  SELECT DISTINCT h.id, h.tipo, CAST(unnest(generate_series(r.fecha_inicio, r.fecha_fin - 1, INTERVAL 1 DAY)) AS DATE) AS night
+  FROM reservas r JOIN rooms h ON h.id = r.id_habitacion
+  WHERE r.estado IS NOT NULL AND r.estado <> 'cancelada' AND r.fecha_inicio < r.fecha_fin
+), used AS (
+  SELECT tipo, night, count(*) AS n FROM nights GROUP BY 1, 2
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY tipo, date_trunc('month', night) ORDER BY n DESC, night) AS place FROM used
+)
+SELECT CAST(year(night) AS INTEGER) AS anio, CAST(month(night) AS INTEGER) AS mes, tipo,
+       (SELECT count(*) FROM rooms h WHERE h.tipo = ranked.tipo) AS habitaciones_tipo, n AS maximo_en_uso, night AS fecha
+FROM ranked WHERE place = 1
+"""

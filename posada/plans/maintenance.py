@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from posada.operators import admission, billing, catalog, maintenance, request_log, rooms
+from posada.operators import admission, billing, catalog, maintenance, master, request_log, rooms
 from posada.operators.maintenance import Outcome
 from posada.session import scratch_path
 from posada.sources.sinks import write_snapshot
@@ -132,6 +132,10 @@ def _refresh_totals(t: Tables) -> Outcome:
                    rejected=billing.bill_errors(t.reservas, t.habitaciones))
 
 
+def _validate_master_tables(t: Tables) -> Outcome:
+    return master.validate_master_tables({name: t.read(name, keep_password=True) for name in master.MASTER_TABLES})
+
+
 def _relocate_double_bookings(t: Tables) -> Outcome:
     return rooms.relocate_double_bookings(t.reservas, t.habitaciones)
 
@@ -147,6 +151,7 @@ OPERATIONS: dict[str, Callable[[Tables], Outcome]] = {
     "validate_users": _validate_users,
     "validate_rooms": _validate_rooms,
     "validate_services": _validate_services,
+    "validate_master_tables": _validate_master_tables,
     "void_charges": _void_charges,
     "pay_charges": _pay_charges,
     "delete_charges": _delete_charges,
@@ -207,6 +212,11 @@ def validate_services(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _validate_services(Tables(spark, tables_dir)).result
 
 
+def validate_master_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest check of users, rooms, services and guests; curated and quarantined rows are written too."""
+    return apply_operation(spark, "validate_master_tables", tables_dir, scratch_path(spark, "curated")).result
+
+
 def void_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Charges table after voiding the named lines."""
     return _void_charges(Tables(spark, tables_dir)).result

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from posada.operators import analytics, audits, billing, operations, packages, risk, rooms, sales
-from posada.sources.sinks import write_text_lines
+from posada.session import scratch_path
+from posada.sources.sinks import write_snapshot, write_text_lines
 from posada.sources.tables import TABLE_NAMES, Tables, read_sales_text
 
 
@@ -165,6 +166,20 @@ def free_room_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rooms.free_room_periods(t.habitaciones, t.reservas)
 
 
+def peak_rooms_in_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most rooms of each type in use on one night, per month."""
+    t = Tables(spark, tables_dir)
+    return rooms.peak_rooms_in_use(t.reservas, t.habitaciones)
+
+
+def distinct_guests_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated different guests in every range of months, answered from stored monthly sketches."""
+    t = Tables(spark, tables_dir)
+    folder = scratch_path(spark, "guest-sketches")
+    write_snapshot(analytics.monthly_guest_sketches(t.reservas, t.huesped_reserva), folder)
+    return analytics.distinct_guests_by_period(spark.read.parquet(folder))
+
+
 def service_packages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sets of services that guests often buy on the same booking."""
     t = Tables(spark, tables_dir)

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from posada.operators import dashboard as dash
 from posada.operators import reports as rep
+from posada.session import scratch_path
 from posada.sources.sinks import write_report
 from posada.sources.tables import Tables, read_report
 
@@ -136,7 +137,7 @@ REPORT_FOLDERS = {
                                False),
     "usuarios_frecuentes": (frequent_guests, ["anio", "mes", "-total_estadias", "id"],
                             False),
-    "frecuencia_de_visitas": (visit_frequency, ["anio", "mes", "-total_visitas", "id"],
+    "frecuencia_visitas": (visit_frequency, ["anio", "mes", "-total_visitas", "id"],
                               False),
 }
 
@@ -160,6 +161,43 @@ def publish_reports(spark: SparkSession, tables_dir: str, reports_dir: str,
     return written
 
 
+#: The column of each report whose sum is its control total.
+CONTROL_TOTALS = {
+    "reservas_por_mes": "total_reservas", "tasa_cancelacion": "reservas_canceladas",
+    "ocupacion_hotelera": "habitaciones_ocupadas", "ingresos_mensuales": "ingresos_totales",
+    "habitaciones_populares": "total_reservas", "usuarios_frecuentes": "total_estadias",
+    "frecuencia_visitas": "total_visitas", "servicios_mas_consumidos": "total_consumido",
+}
+
+
+def control_totals(spark: SparkSession, reports_dir: str) -> DataFrame:
+    """Rows and control total of each published report, read back from its folder."""
+    totals = None
+    for name, column in CONTROL_TOTALS.items():
+        # Only the total's column is read, found by its name in the header.
+        rows = spark.read.option("header", True).csv(f"{reports_dir}/{name}")
+        value = F.sum(F.col(column).cast("double")) if column in rows.columns else F.lit(None).cast("double")
+        row = rows.agg(F.lit(name).alias("informe"), F.count("*").alias("filas"), value.alias("suma"))
+        totals = totals.union(row) if totals else row
+    return totals
+
+
+def publish_monthly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all eight monthly reports to a new folder; returns their row counts and control totals."""
+    folder = scratch_path(spark, "reports")
+    publish_reports(spark, tables_dir, folder)
+    return control_totals(spark, folder)
+
+
+PUBLISHED_REPORTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS informe, count(*) AS filas, CAST(sum({CONTROL_TOTALS[name]}) AS DOUBLE) AS suma FROM ({sql})"
+    for name, sql in {
+        "reservas_por_mes": rep.MONTHLY_RESERVATIONS_SQL, "tasa_cancelacion": rep.CANCELLATION_RATE_SQL,
+        "ocupacion_hotelera": rep.MONTHLY_OCCUPANCY_SQL, "ingresos_mensuales": rep.MONTHLY_REVENUE_SQL,
+        "habitaciones_populares": rep.POPULAR_ROOMS_SQL, "usuarios_frecuentes": rep.FREQUENT_GUESTS_SQL,
+        "frecuencia_visitas": rep.VISIT_FREQUENCY_SQL, "servicios_mas_consumidos": rep.MONTHLY_TOP_SERVICES_SQL}.items())
+
+
 OCCUPANCY_REPORT = T.StructType([
     T.StructField("anio", T.IntegerType()), T.StructField("mes", T.IntegerType()),
     T.StructField("habitaciones_ocupadas", T.LongType()),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from posada.functions.components import connected_components
 from posada.operators import analytics
 from posada.operators.risk import evaluation_auc, score_bookings
+from posada.plans.operations import distinct_guests_by_period
 from posada.sources.tables import Tables
 from tests.compare import data_dir, duck
 
@@ -55,3 +56,17 @@ def test_cancellation_risk_after_connected_components(spark):
     t = Tables(spark, data_dir("sf0.001"))
     scores = score_bookings(t.reservas, t.habitaciones, t.huesped_reserva).collect()
     assert scores and all(0 <= r.prob_cancelacion <= 1 for r in scores)
+
+
+def test_distinct_guests_of_every_range_of_months(spark):
+    tables = data_dir("sf0.01")
+    months = [m for (m,) in duck(tables).execute(
+        "SELECT DISTINCT CAST(date_trunc('month', fecha_inicio) AS DATE) FROM reservas JOIN huesped_reserva USING (id_reserva) "
+        "WHERE estado IS NOT NULL AND estado <> 'cancelada' ORDER BY 1").fetchall()]
+    got = {(r.desde, r.hasta): r.huespedes_distintos for r in distinct_guests_by_period(spark, tables).collect()}
+    assert set(got) == {(a, b) for a in months for b in months if a <= b}
+    for a, b in [(months[0], months[-1]), (months[3], months[3]), (months[2], months[9])]:
+        n = duck(tables).execute(
+            "SELECT count(DISTINCT g.id_cliente) FROM reservas r JOIN huesped_reserva g USING (id_reserva) WHERE estado IS NOT NULL "
+            "AND estado <> 'cancelada' AND date_trunc('month', fecha_inicio) BETWEEN ? AND ?", [a, b]).fetchone()[0]
+        assert abs(got[a, b] - n) <= 0.05 * n
