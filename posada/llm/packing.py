@@ -13,18 +13,18 @@ passed on; other columns are neither read nor returned.
 from __future__ import annotations
 
 import math
-import re
 from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from posada.llm.totals import running_total
+from posada.session import ensure_checkpoint_dir
 
 LENGTH = 4096
 END_ID = 2
@@ -32,10 +32,8 @@ AXES = 4
 AXIS_BITS = 12
 BUCKETS = 4096
 CACHED_WORDS = 1_200_000
+PART_BYTES = 1 << 23
 _SEPARATOR = "\x1e"
-# str.split() also splits at these, which tokenizers count as ordinary characters.
-_NOT_SPACE = re.compile("[\x1c-\x1f]")
-_WORD = re.compile("[^ \t-\r]+")
 _PROJECTION = np.random.default_rng(3).standard_normal((BUCKETS, AXES)).astype(np.float32)
 
 
@@ -58,7 +56,7 @@ class WordEncoder:
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("the tokenizer has more ids than 16 bits hold")
         self.mark = self._ids(_SEPARATOR)
-        self.known: dict[str, bytes] = {}
+        self._forget()
         self.ends = {mark: self._ids(mark).tobytes() for mark in ("", ".", ",")}
         self.model = self.tokenizer.model
         if any(self._plain_word(w) != self._ids(w).tobytes() for w in _PROBES):
@@ -85,35 +83,61 @@ class WordEncoder:
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint16)
 
-    def learn(self, words: list[str]) -> None:
-        if len(self.known) + len(words) > CACHED_WORDS:
-            self.known.clear()
-        plain = {w: ids for w in words if (ids := self._plain_word(w)) is not None}
-        self.known.update(plain)
-        words = [w for w in words if w not in plain]
-        odd = [w for w in words if _SEPARATOR in w]
-        self.known.update((w, self._ids(w).tobytes()) for w in odd)
-        plain = [w for w in words if _SEPARATOR not in w] if odd else words
+    def _ids_of_each(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of some different words, most of them encoded together."""
+        found = {w: ids for w in words if w and (ids := self._plain_word(w)) is not None}
+        words = [w for w in words if w not in found]
+        odd = [w for w in words if not w or _SEPARATOR in w]
+        found.update((w, self._ids(w).tobytes()) for w in odd)
+        plain = [w for w in words if w not in found] if odd else words
         for start in range(0, len(plain), 2000):
             part = plain[start:start + 2000]
             ids = self._ids(f" {_SEPARATOR} ".join(part))
             cuts = np.flatnonzero(ids == self.mark[0])
             if len(self.mark) != 1 or len(cuts) != len(part) - 1:
-                self.known.update((w, self._ids(w).tobytes()) for w in part)
+                found.update((w, self._ids(w).tobytes()) for w in part)
                 continue
             data = ids.tobytes()
             starts, ends = [0, *(2 * cuts + 2).tolist()], [*(2 * cuts).tolist(), len(data)]
-            self.known.update(zip(part, (data[a:b] for a, b in zip(starts, ends))))
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [_WORD.findall(t) if _NOT_SPACE.search(t) else t.split() for t in (t or "" for t in texts)]
-        words = set().union(*split)
-        missing = words - self.known.keys()
-        if len(self.known) + len(missing) > CACHED_WORDS:
-            missing = words
-        if missing:
-            self.learn(list(missing))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            found.update(zip(part, (data[a:b] for a, b in zip(starts, ends))))
+        return found
+
+    def _learn(self, words: pa.Array) -> None:
+        names = words.to_pylist()
+        found = self._ids_of_each(names)
+        ids = [found[w] for w in names]
+        sizes = np.array([len(i) // 2 for i in ids], np.int64)
+        self.words = pa.concat_arrays([self.words, words])
+        self.starts = np.concatenate((self.starts, len(self.store) + np.cumsum(sizes) - sizes))
+        self.sizes = np.concatenate((self.sizes, sizes))
+        self.store = np.concatenate((self.store, np.frombuffer(b"".join(ids), np.uint16)))
+
+    def _forget(self) -> None:
+        self.words = pa.array([], pa.large_string())
+        self.store, self.starts, self.sizes = np.zeros(0, np.uint16), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after the other, and where each text's ids begin and end.
+
+        Python sees only words that are new; for the others whole runs of ids are copied.
+        """
+        split = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary
+        known = pc.index_in(words, value_set=self.words)
+        if known.null_count:
+            if len(self.words) + known.null_count > CACHED_WORDS:
+                self._forget()
+                self._learn(words)
+            else:
+                self._learn(words.filter(pc.is_null(known)))
+            known = pc.index_in(words, value_set=self.words)
+        word = known.to_numpy()[coded.indices.to_numpy()]
+        sizes = self.sizes[word]
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        ids = self.store[np.repeat(self.starts[word] - ends[:-1], sizes) + np.arange(ends[-1])]
+        offsets = split.offsets.to_numpy()
+        return ids, ends[offsets - offsets[0]]
 
 
 _encoders: dict[int, WordEncoder] = {}
@@ -143,15 +167,25 @@ def hilbert_position(points: np.ndarray, bits: int) -> np.ndarray:
     return position
 
 
-def curve_position(ids: list[np.ndarray]) -> np.ndarray:
-    """The curve position of each document's hashed token counts."""
-    counts = np.stack([np.bincount(i % BUCKETS, minlength=BUCKETS) for i in ids]).astype(np.float32)
-    unit = counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1e-9)
-    share = 0.5 + 0.5 * np.vectorize(math.erf, otypes=[float])((unit @ _PROJECTION) / math.sqrt(2))
+def curve_position(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The curve position of each document's hashed token counts; ``bounds`` cut ``ids`` into documents."""
+    document = np.repeat(np.arange(len(bounds) - 1) * BUCKETS, np.diff(bounds))
+    counts = np.bincount(document + ids[bounds[0]:bounds[-1]] % BUCKETS, minlength=(len(bounds) - 1) * BUCKETS).reshape(-1, BUCKETS).astype(np.float32)
+    size = np.sqrt(np.einsum("ij,ij->i", counts, counts))[:, None]
+    point = (counts @ _PROJECTION) / np.maximum(size, 1e-9)
+    share = 0.5 + 0.5 * np.vectorize(math.erf, otypes=[float])(point / math.sqrt(2))
     grid = np.minimum((share * (1 << AXIS_BITS)).astype(np.int64), (1 << AXIS_BITS) - 1)
     return hilbert_position(grid, AXIS_BITS)
 
 
+def _parts(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Cut a column into runs of rows with about ``PART_BYTES`` of text; a longer text is one of its own."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64)
+    part = (np.cumsum(sizes) - sizes) // PART_BYTES
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    yield from zip(edges[:-1], edges[1:])
+
+
 def _encode(tokenizer_json: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = hash(tokenizer_json)
@@ -159,14 +193,13 @@ def _encode(tokenizer_json: str):
             _encoders.clear()
             _encoders[key] = WordEncoder(tokenizer_json)
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                data = _encoders[key].encode(part.column("text").to_pylist())
-                ids = [np.frombuffer(d, np.uint16) for d in data]
+            for first, end in _parts(batch.column("text")):
+                ids, bounds = _encoders[key].encode(batch.column("text").slice(first, end - first))
+                curve = [curve_position(ids, bounds[k:k + 257]) for k in range(0, end - first, 256)]
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": part.column("doc_id"), "ids": pa.array(data, pa.binary()),
-                    "doc_tokens": pa.array([len(i) + 1 for i in ids], pa.int64()),
-                    "curve": pa.array(curve_position(ids))})
+                    "doc_id": batch.column("doc_id").slice(first, end - first),
+                    "ids": pa.array([ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary()),
+                    "doc_tokens": np.diff(bounds) + 1, "curve": np.concatenate(curve)})
 
     return run
 
@@ -203,9 +236,11 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, end_id: int
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer_json = file.read()
+    ensure_checkpoint_dir(docs.sparkSession)
+    # The checkpoint fixes the row numbers, which would change if a lost task ran again.
     encoded = (docs.select("doc_id", "text")
                .mapInArrow(_encode(tokenizer_json), "doc_id long, ids binary, doc_tokens long, curve long")
-               .withColumn("row", F.monotonically_increasing_id()).persist(StorageLevel.DISK_ONLY))
+               .withColumn("row", F.monotonically_increasing_id()).checkpoint())
     placed = running_total(encoded.select("row", "curve", "doc_tokens"), "doc_tokens", ["curve", "row"])
     return (encoded.select("row", "doc_id", "ids").join(placed.select("row", "before"), "row")
             .mapInArrow(_cut(length, end_id), "doc_id long, start long, length long, doc_tokens long, "

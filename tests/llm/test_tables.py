@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -43,9 +44,9 @@ def test_word_encoder_equals_the_tokenizer():
     plain = Tokenizer.from_file(TOKENIZER)
     texts = [*odd_texts(), "It's ΑΣ ΑΣ. e\u0301 \u0301x don't!!! ,, 12 3a", "a\x1cb\x1e \x1e", "a\u2003b\x85c"]
     for _ in range(2):
-        got = encoder.encode(texts)
-        for text, data in zip(texts, got):
-            assert np.frombuffer(data, np.uint16).tolist() == plain.encode(text or "", add_special_tokens=False).ids
+        ids, bounds = encoder.encode(pa.array(["before", *texts]).slice(1))
+        for text, a, b in zip(texts, bounds[:-1], bounds[1:], strict=True):
+            assert ids[a:b].tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
 
 def test_packing_places_every_id_once(spark):
