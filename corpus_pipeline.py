@@ -6,11 +6,15 @@ return the columns of ``docs``.  Every stage gets what the one before it kept.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posada.llm import mixing, near_duplicates, packing, quality, queries, secrets
-from posada.session import scratch_path
+from posada.session import ensure_checkpoint_dir, scratch_path
+
+#: How many places of dropped rows are sent to every executor, some 60 bytes each.
+SENT_ROWS = 4_000_000
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -20,29 +24,36 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return judged.where("quality.kept").select("doc.*")
 
 
-def _row_key(docs: DataFrame) -> Column:
-    """A key made of the row itself, so that it is the same whenever the row is read.
-
-    Keys are ordered by doc_id, those without one last.  Only rows that are equal in every
-    column share a key.
-    """
-    # Hashes pass over nulls, so which columns are null is hashed as well.
-    values = [*docs.columns, *[F.isnull(name) for name in docs.columns]]
-    return F.struct(F.isnull("doc_id").alias("missing"), F.col("doc_id").alias("id"),
-                    F.xxhash64(*values).alias("first"), F.xxhash64(F.lit("second"), *values).alias("second"))
+def _stored(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` as a table in files, where each row has a place of its own."""
+    try:
+        docs.select(docs.metadataColumn("_metadata"))
+        return docs
+    except AnalysisException:
+        folder = scratch_path(spark, "documents")
+        docs.write.parquet(folder)
+        return spark.read.parquet(folder)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the smallest id.
 
-    Rows are told apart by all their columns: those without a doc_id, or with the same one,
-    are dropped only as near copies of another.  Of rows equal in every column, one stays.
+    Rows are told apart by their place in the table's files, so those without a doc_id, or
+    with the same one, are dropped only as near copies of another.  The texts stay where they
+    are: only the places of the rows to drop are sent to them.  Beyond ``SENT_ROWS`` such
+    rows the two tables are joined by a shuffle instead.
     """
-    key = _row_key(docs).alias("key")
-    kept = near_duplicates.near_duplicates(docs.select(key.alias("doc_id"), "text")).where("kept")
-    # Dropping repeats and the join share one shuffle of the texts.
-    return (docs.select(key, F.struct("*").alias("doc")).dropDuplicates(["key"])
-            .join(kept.select(F.col("doc_id").alias("key")), "key", "left_semi").select("doc.*"))
+    docs = _stored(spark, docs)
+    file = docs.metadataColumn("_metadata")
+    # Rows without an id come last in their group.
+    key = F.struct(F.isnull("doc_id").alias("missing"), F.col("doc_id").alias("id"),
+                   F.xxhash64(file["file_path"]).alias("file"), file["row_index"].alias("row"))
+    found = near_duplicates.near_duplicates(docs.select(key.alias("doc_id"), "text"))
+    ensure_checkpoint_dir(spark)
+    dropped = found.where("NOT kept").select("doc_id.file", "doc_id.row").checkpoint()
+    dropped = F.broadcast(dropped) if dropped.count() <= SENT_ROWS else dropped
+    place = (F.xxhash64(file["file_path"]) == dropped["file"]) & (file["row_index"] == dropped["row"])
+    return docs.join(dropped, place, "left_anti")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
