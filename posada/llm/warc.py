@@ -183,7 +183,9 @@ def read_archives(archives: DataFrame, folder: str, chunk_bytes: int = CHUNK_BYT
     the figures of the payload it refers to.  ``with_data=False`` checks payloads but
     leaves their bytes out.  A payload that does not match its stated digest is an error.
     """
-    files = archives.select("file").repartition(F.col("file"))
+    # With a fixed number of parts the few names are not put together into one task.
+    parts = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    files = archives.select("file").repartition(parts, "file")
     return files.mapInArrow(_read(folder, chunk_bytes, with_data), CHUNKS)
 
 

@@ -34,6 +34,9 @@ def test_archives_give_back_every_payload(spark, scratch):
             assert max(len(c.data) for c in rows) <= 700
         else:
             assert (rows[0].record_type, rows[0].refers_to, len(rows)) == ("revisit", latest[payload], 1)
+    several = warc.write_archives(warc.with_revisits(pages).repartition(6), scratch).checkpoint()
+    tasks = warc.read_archives(several, scratch).select(F.spark_partition_id().alias("task")).distinct()
+    assert several.count() == 6 and tasks.count() > 1
     assert warc.archive_round_trip(pages.limit(0)).collect() == []
     assert warc.archive_round_trip(pages, min_bytes=5).where("record_type = 'revisit'").count() == 0
 
