@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from posada.operators import analytics, audits, billing, operations, packages, risk, rooms, sales
+from posada.operators import analytics, audits, billing, operations, packages, people, risk, rooms, sales
 from posada.session import scratch_path
 from posada.sources.sinks import write_snapshot, write_text_lines
 from posada.sources.tables import TABLE_NAMES, Tables, read_sales_text
@@ -180,6 +180,11 @@ def distinct_guests_by_period(spark: SparkSession, tables_dir: str) -> DataFrame
     return analytics.distinct_guests_by_period(spark.read.parquet(folder))
 
 
+def duplicate_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts that probably belong to one person under slightly different names."""
+    return people.duplicate_people(Tables(spark, tables_dir).usuarios)
+
+
 def service_packages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sets of services that guests often buy on the same booking."""
     t = Tables(spark, tables_dir)
