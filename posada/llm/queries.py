@@ -18,7 +18,8 @@ URL_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.
              ("org", "/fr/", "allow"))
 #: Words that mark a host as a spam site when a label of its name has them.
 SPAM_WORDS = ("spam", "casino", "bets", "pills", "loans", "porn")
-#: The crawl outweighs the curated sources in the corpus; the mix turns that round.
+#: Sources taken from the web, and the share of tokens that each domain should have.  A domain with
+#: few texts is repeated for as many epochs as the mix allows and may stay below its share.
 CRAWLED_SOURCES = ("src0",)
 DOMAIN_WEIGHTS = {("crawled",): 0.3, ("curated",): 0.7}
 
@@ -59,7 +60,7 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The documents, small sources repeated until domains have their target weights."""
+    """The documents, small sources repeated to bring domains closer to their target weights."""
     return mixing.mix(table(spark, tables_dir, "documents"), domain_tree(), DOMAIN_WEIGHTS)
 
 
