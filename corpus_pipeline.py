@@ -62,7 +62,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat documents of small sources until domains have their target weights."""
+    """Repeat documents of small sources to bring domains closer to their target weights."""
     return mixing.mix(docs, queries.domain_tree(), queries.DOMAIN_WEIGHTS)
 
 

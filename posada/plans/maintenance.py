@@ -1,9 +1,9 @@
 """Table maintenance jobs over the request logs.
 
-Each query function takes ``(spark, tables_dir)`` and returns the per-request (or
-per-row) result of one operation.  ``apply_operation`` runs an operation and
-writes its new snapshots, plus the rejected requests with their ``motivo``, to a
-new folder; it never writes over the folder the tables were read from.
+``apply_operation`` runs an operation and writes its new snapshots, plus the rejected
+requests with their ``motivo``, to a new folder; it never writes over the folder the tables
+were read from.  Each query function takes ``(spark, tables_dir)``, does that in a new folder
+under the session's shared one, and returns the per-request (or per-row) result.
 """
 
 from __future__ import annotations
@@ -182,116 +182,121 @@ def apply_operation(spark: SparkSession, name: str, tables_dir: str, out_dir: st
     return outcome
 
 
+def _written(spark: SparkSession, name: str, tables_dir: str) -> DataFrame:
+    """The result of an operation whose new snapshots were written to a folder of their own."""
+    return apply_operation(spark, name, tables_dir, scratch_path(spark, name)).result
+
+
 def validate_reservations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest check of every booking."""
-    return _validate_reservations(Tables(spark, tables_dir)).result
+    return _written(spark, "validate_reservations", tables_dir)
 
 
 def validate_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest check of every charge line."""
-    return _validate_charges(Tables(spark, tables_dir)).result
+    return _written(spark, "validate_charges", tables_dir)
 
 
 def validate_guests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest check of every person listed on a booking."""
-    return _validate_guests(Tables(spark, tables_dir)).result
+    return _written(spark, "validate_guests", tables_dir)
 
 
 def validate_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest check of every user account."""
-    return _validate_users(Tables(spark, tables_dir)).result
+    return _written(spark, "validate_users", tables_dir)
 
 
 def validate_rooms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest check of every room."""
-    return _validate_rooms(Tables(spark, tables_dir)).result
+    return _written(spark, "validate_rooms", tables_dir)
 
 
 def validate_services(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest check of every service."""
-    return _validate_services(Tables(spark, tables_dir)).result
+    return _written(spark, "validate_services", tables_dir)
 
 
 def validate_master_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest check of users, rooms, services and guests; curated and quarantined rows are written too."""
-    return apply_operation(spark, "validate_master_tables", tables_dir, scratch_path(spark, "curated")).result
+    """Ingest check of users, rooms, services and guests."""
+    return _written(spark, "validate_master_tables", tables_dir)
 
 
 def void_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Charges table after voiding the named lines."""
-    return _void_charges(Tables(spark, tables_dir)).result
+    return _written(spark, "void_charges", tables_dir)
 
 
 def delete_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Charges table after deleting the lines that the journal names."""
-    return _delete_charges(Tables(spark, tables_dir)).result
+    return _written(spark, "delete_charges", tables_dir)
 
 
 def pay_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Charges table after paying the named lines."""
-    return _pay_charges(Tables(spark, tables_dir)).result
+    return _written(spark, "pay_charges", tables_dir)
 
 
 def remove_guests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Guest table after the removal requests."""
-    return _remove_guests(Tables(spark, tables_dir)).result
+    return _written(spark, "remove_guests", tables_dir)
 
 
 def add_companions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome of each companion request."""
-    return _add_companions(Tables(spark, tables_dir)).result
+    return _written(spark, "add_companions", tables_dir)
 
 
 def post_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome of each charge posting request."""
-    return _post_charges(Tables(spark, tables_dir)).result
+    return _written(spark, "post_charges", tables_dir)
 
 
 def purge_reservations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows removed and remaining per table after purging named bookings."""
-    return _purge_reservations(Tables(spark, tables_dir)).result
+    return _written(spark, "purge_reservations", tables_dir)
 
 
 def cancel_reservations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cancelled bookings and whether their room was released."""
-    return _cancel_reservations(Tables(spark, tables_dir)).result
+    return _written(spark, "cancel_reservations", tables_dir)
 
 
 def amend_reservations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bookings changed by edit requests."""
-    return _amend_reservations(Tables(spark, tables_dir)).result
+    return _written(spark, "amend_reservations", tables_dir)
 
 
 def settle_reservations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome and amount paid of each settle request."""
-    return _settle_reservations(Tables(spark, tables_dir)).result
+    return _written(spark, "settle_reservations", tables_dir)
 
 
 def admit_reservations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome of each booking request, admitted in arrival order."""
-    return _admit_reservations(Tables(spark, tables_dir)).result
+    return _written(spark, "admit_reservations", tables_dir)
 
 
 def relocate_double_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upcoming stays that lose a doubly booked room and where they move, also written as a new snapshot."""
-    return apply_operation(spark, "relocate_double_bookings", tables_dir, scratch_path(spark, "relocated")).result
+    return _written(spark, "relocate_double_bookings", tables_dir)
 
 
 def insert_catalog_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome of each catalog insert."""
-    return _insert_catalog_rows(Tables(spark, tables_dir)).result
+    return _written(spark, "insert_catalog_rows", tables_dir)
 
 
 def update_catalog_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome of each catalog update."""
-    return _update_catalog_rows(Tables(spark, tables_dir)).result
+    return _written(spark, "update_catalog_rows", tables_dir)
 
 
 def delete_catalog_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows deleted and requests without effect per catalog table."""
-    return _delete_catalog_rows(Tables(spark, tables_dir)).result
+    return _written(spark, "delete_catalog_rows", tables_dir)
 
 
 def apply_request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome of every request when the whole log is replayed in order."""
-    return _apply_request_log(Tables(spark, tables_dir)).result
+    return _written(spark, "apply_request_log", tables_dir)

@@ -16,14 +16,12 @@ recounting events.  The number of state partitions is fixed by
 ``spark.sql.shuffle.partitions`` at a query's first run and kept in its
 checkpoint, so size it for the stream's peak rate before starting.
 
-Lateness: an event is dropped when its window end is at or before the watermark.
-Spark judges late rows against the watermark of the *previous* micro-batch and
-evicts state with the current one, so the rule "watermark = largest event time of
-all earlier arrivals minus the delay" holds when the watermark settles between
-arrivals (spaced arrivals, or one ``availableNow`` run per arrival).  When many
-files queue up and are read back to back, an event for a window not yet evicted
-can still count; ``posada.streaming.reconcile`` audits exactly what the rule drops.  The window functions take any DataFrame with the nine fields,
-batch or streaming, so the same code recounts stored events.
+Lateness: an event is dropped when its window end is at or before the watermark, which is
+the largest event time of all earlier micro-batches minus the delay.  With one file per
+micro-batch that is the rule for arrivals, also when many files wait.  For rows that carry
+their arrival time ``posada.streaming.arrivals`` keeps the rule however many come together.
+The window functions take any DataFrame with the nine fields, batch or streaming, so the
+same code recounts stored events.
 """
 
 from __future__ import annotations

@@ -1,12 +1,16 @@
 """Shape of the physical plans: no cartesian products, pruned scans, pushed filters."""
 
 import contextlib
+import glob
 import io
+import os
 
 import pytest
 
+from posada.plans import maintenance as pm
 from posada.plans import operations as po
 from posada.plans import reports as pr
+from posada.sources.tables import Tables
 from tests.compare import data_dir
 from tests.test_oracles import CASES
 
@@ -38,3 +42,14 @@ def test_live_booking_filter_reaches_the_scan(spark):
     assert "password" not in plan
     plan = physical_plan(pr.monthly_occupancy(spark, data_dir("sf0.001")))
     assert "IsNotNull(estado), Not(EqualTo(estado,cancelada))" in plan
+
+
+@pytest.mark.parametrize("name", sorted(set(pm.OPERATIONS) & set(vars(pm))))
+def test_maintenance_queries_write_their_new_tables(spark, name):
+    tables = data_dir("sf0.001")
+    getattr(pm, name)(spark, tables)
+    folder = max(glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/{name}-*"), key=os.path.getmtime)
+    outcome = pm.OPERATIONS[name](Tables(spark, tables))
+    for table, rows in outcome.tables.items():
+        written = spark.read.parquet(f"{folder}/{table}.parquet")
+        assert written.columns == rows.columns and written.count() == rows.count()

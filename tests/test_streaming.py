@@ -102,6 +102,16 @@ def test_stream_matches_reconciliation_across_restarts(spark, scratch):
                      spark_rows(_flat(reconcile.stream_live_activity_totals(stored))))
 
 
+def test_queued_files_are_judged_one_by_one(spark, scratch):
+    inp, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    os.makedirs(inp)
+    for k, batch in enumerate(_events_by_arrival()):
+        _write_arrival(inp, k, batch)
+    charges.run_charge_stream(spark, inp, out, ckpt, queries=("service_windows",), max_files_per_trigger=1)
+    closed = spark.read.parquet(os.path.join(out, "service_windows"))
+    assert_same_rows(spark_rows(_flat(closed)), spark_rows(_flat(reconcile.stream_service_windows(_stored(spark)))))
+
+
 def test_reconciliation_rules(spark):
     stored = _stored(spark)
     audit = {(r.timestamp, r.motivo) for r in reconcile.dropped_event_audit(stored).collect()}
