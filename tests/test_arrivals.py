@@ -31,6 +31,7 @@ def test_queued_arrivals_and_runs_in_between_change_no_row(spark, scratch):
     assert_same_rows(spark_rows(windows(spark, stream)), spark_rows(reconcile.stream_service_windows(day)))
     want = reconcile.latest_service_window(reconcile.stream_service_windows(day))
     assert_same_rows(spark_rows(spark.read.parquet(f"{snaps}/servicios_top_actual.parquet")), spark_rows(want))
+    # Made up for the test: a broken and an empty file among the stream's own.
     with open(f"{stream}/service_windows/batch_id=1/dia=2026-07-02/part-broken.parquet", "w") as file:
         file.write("not parquet")
     open(f"{stream}/service_windows/batch_id=1/dia=2026-07-02/part-empty.parquet", "w").close()
