@@ -29,7 +29,11 @@ TABLES = 6
 HASHES = 2
 PROBES = 3
 NEAREST_AXES = 6
-BLOCK = 256
+#: Vectors of a bucket that are compared in one task, with themselves or with as many others.  A vector
+#: is sent once for each block of its bucket.
+BLOCK = 4096
+#: Vectors of a block that are compared at a time.
+SLICE = 128
 
 
 def rotate(points: np.ndarray, signs: np.ndarray) -> np.ndarray:
@@ -90,35 +94,38 @@ def _compared(min_cosine: float, tables: int):
         keys = np.stack(rows["keys"].to_list()).reshape(len(rows), tables, -1)
         block, copies = rows["block"].to_numpy(), rows["copies"].to_numpy()
         left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        a, b = np.nonzero(points[left] @ points[right].T >= min_cosine)
-        a, b = left[a], right[b]
-        if low == high:
-            a, b = a[a < b], b[a < b]
-        links = np.zeros(len(rows), np.int64)
-        for start in range(0, len(a), 20_000):
-            x, y = a[start:start + 20_000], b[start:start + 20_000]
-            shared = keys[x][:, :, :, None] == keys[y][:, :, None, :]
-            named = np.where(shared, keys[x][:, :, :, None], np.iinfo(np.int64).max)
-            # A pair may share several buckets; it counts in the one with the least name.
-            once = named.min(axis=(1, 2, 3)) == bucket
-            np.add.at(links, x[once], copies[y[once]])
-            np.add.at(links, y[once], copies[x[once]])
-        group, before = np.arange(len(rows)), None
-        while before is None or (group != before).any():
-            before = group.copy()
-            least = np.minimum(group[a], group[b])
-            np.minimum.at(group, a, least)
-            np.minimum.at(group, b, least)
-            group = group[group]
-        linked = np.unique(np.concatenate([a, b]))
-        return pd.DataFrame({"node": rows["node"].to_numpy()[linked], "links": links[linked],
+        links, group = np.zeros(len(rows)), np.arange(len(rows))
+        linked = np.zeros(len(rows), bool)
+        for first in range(0, len(left), SLICE):
+            some = left[first:first + SLICE]
+            a, b = np.nonzero(points[some] @ points[right].T >= min_cosine)
+            a, b = some[a], right[b]
+            if low == high:
+                a, b = a[a < b], b[a < b]
+            linked[a] = linked[b] = True
+            for start in range(0, len(a), 20_000):
+                x, y = a[start:start + 20_000], b[start:start + 20_000]
+                shared = keys[x][:, :, :, None] == keys[y][:, :, None, :]
+                named = np.where(shared, keys[x][:, :, :, None], np.iinfo(np.int64).max)
+                # A pair may share several buckets; it counts in the one with the least name.
+                once = named.min(axis=(1, 2, 3)) == bucket
+                links += np.bincount(x[once], copies[y[once]], len(rows)) + np.bincount(y[once], copies[x[once]], len(rows))
+            # Earlier slices live on as one link from each vector to the first of its group.
+            a, b, before = np.append(a, np.arange(len(rows))), np.append(b, group), None
+            while before is None or (group != before).any():
+                before = group.copy()
+                least = np.minimum(group[a], group[b])
+                np.minimum.at(group, a, least)
+                np.minimum.at(group, b, least)
+                group = group[group]
+        return pd.DataFrame({"node": rows["node"].to_numpy()[linked], "links": links[linked].astype(np.int64),
                              "near": rows["node"].to_numpy()[group[linked]]})
 
     return run
 
 
 def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, tables: int = TABLES,
-                 hashes: int = HASHES, probes: int = PROBES) -> DataFrame:
+                 hashes: int = HASHES, probes: int = PROBES, block: int = BLOCK) -> DataFrame:
     """Links of every vector to those with a cosine of at least ``min_cosine``.
 
     ``vectors`` has ``vec_id`` and ``embedding``.  Returns per row ``vec_id``, ``n_links``
@@ -144,7 +151,7 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, tables: int
 
     entries = hashed.select("node", F.explode("keys").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    blocks = F.ceil(F.col("size") / BLOCK)
+    blocks = F.ceil(F.col("size") / block)
     # Each vector meets all blocks of its bucket; a pair of blocks is one group.
     met = (entries.join(sizes.hint("rebalance"), "bucket")
            .select("bucket", "node", F.pmod(F.xxhash64("node"), blocks).alias("block"),

@@ -170,3 +170,17 @@ def test_vectors_against_all_pairs(spark):
         assert (got[k + 1].n_links, got[k + 1].component_id) == (near[k].sum() - 1, low[k] + 1)
     assert all((r.n_links, r.component_id, r.kept) == (0, k, True) for k, r in got.items() if k > len(points))
     assert embeddings.near_vectors(df.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("block", [4096, 150])
+def test_links_in_a_bucket_of_many_near_copies(spark, block):
+    draw = np.random.default_rng(5)
+    one = draw.normal(size=32)
+    points = one / np.linalg.norm(one) + draw.normal(size=(700, 32)) * 0.04
+    near = (points @ points.T) / np.outer(*[np.linalg.norm(points, axis=1)] * 2) >= 0.95
+    df = spark.createDataFrame([(k, p.tolist()) for k, p in enumerate(points)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r for r in embeddings.near_vectors(df, tables=12, block=block).collect()}
+    links = np.array([got[k].n_links for k in range(len(points))])
+    true = near.sum(axis=1) - 1
+    assert (links <= true).all() and links.sum() >= 0.999 * true.sum() and 0.2 < near.mean() < 0.98
+    assert {r.component_id for k, r in got.items() if true[k]} == {0}
