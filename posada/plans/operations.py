@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from posada.operators import analytics, audits, billing, operations, packages, people, risk, rooms, sales
+from posada.operators import analytics, audits, billing, forecast, operations, packages, people, risk, rooms, sales
 from posada.session import scratch_path
 from posada.sources.sinks import write_snapshot, write_text_lines
 from posada.sources.tables import TABLE_NAMES, Tables, read_sales_text
@@ -166,6 +166,11 @@ def free_room_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rooms.free_room_periods(t.habitaciones, t.reservas)
 
 
+def arrivals_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected check-ins of each day, as seen when its month begins."""
+    return forecast.arrivals_forecast(Tables(spark, tables_dir).reservas)
+
+
 def peak_rooms_in_use(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Most rooms of each type in use on one night, per month."""
     t = Tables(spark, tables_dir)
