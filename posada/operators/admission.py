@@ -90,17 +90,14 @@ def overlap_chains(candidates: DataFrame) -> DataFrame:
                                                                    "_chain")
 
 
-def admit_reservations(solicitudes: DataFrame, reservas: DataFrame, usuarios: DataFrame,
-                       habitaciones: DataFrame, huesped_reserva: DataFrame) -> Outcome:
-    """Admit create requests in ``seq`` order and price the admitted stays.
-
-    ``motivo`` is the first failing check: 'fechas_faltantes', 'fechas_invalidas'
-    (start not before end), 'usuario_inexistente', 'habitacion_inexistente',
-    'conflicto' (overlaps a stored booking whose status is not NULL and not exactly
-    'cancelada', or an earlier admitted request).  Admitted requests get
-    ``id_reserva = max(existing) + seq`` and ``precio_total`` = nights times the
-    room's current price; the new snapshots add them as 'activa' with a 'titular'
-    guest row each.  Room status and capacity are not checked.
+def decide_requests(solicitudes: DataFrame, stays: DataFrame, usuarios: DataFrame, habitaciones: DataFrame,
+                    base: DataFrame) -> DataFrame:
+    """Decide the create requests among ``solicitudes`` in ``seq`` order.
+
+    ``stays`` are the live stays already booked (``id_habitacion``, ``fecha_inicio``,
+    ``fecha_fin``) and ``base`` the row with the id that new bookings count on from.
+    Returns each request with ``aceptada``, ``motivo`` and, if admitted, ``id_reserva`` and
+    its price ``_total``.
     """
     req = requests_of(solicitudes, "crear_reserva").select(
         "seq", "recibido", "id_cliente", "id_habitacion", "fecha_inicio", "fecha_fin")
@@ -118,9 +115,8 @@ def admit_reservations(solicitudes: DataFrame, reservas: DataFrame, usuarios: Da
     candidates = req.filter(F.col("_row_motivo").isNull()).select(
         "seq", "id_habitacion", F.col("fecha_inicio").alias("r_inicio"),
         F.col("fecha_fin").alias("r_fin"))
-    stored = (reservas.filter(is_live_booking("estado"))
-              .select("id_habitacion", F.col("fecha_inicio").alias("b_inicio"),
-                      F.col("fecha_fin").alias("b_fin")))
+    stored = stays.select("id_habitacion", F.col("fecha_inicio").alias("b_inicio"),
+                          F.col("fecha_fin").alias("b_fin"))
     blocked = (overlap_join(candidates, stored, "id_habitacion", ("r_inicio", "r_fin"),
                             ("b_inicio", "b_fin"))
                .select("seq").distinct())
@@ -129,7 +125,6 @@ def admit_reservations(solicitudes: DataFrame, reservas: DataFrame, usuarios: Da
                     F.unix_date("r_fin").alias("_fin")))
     decided = decide_islands(free)
 
-    base = next_id(reservas, "id_reserva")
     out = (req.join(decided, "seq", "left").crossJoin(F.broadcast(base))
            .withColumn("motivo", F.coalesce(
                F.col("_row_motivo"),
@@ -137,23 +132,46 @@ def admit_reservations(solicitudes: DataFrame, reservas: DataFrame, usuarios: Da
            .withColumn("aceptada", F.col("motivo").isNull()))
     acc = F.col("aceptada")
     price = F.datediff("fecha_fin", "fecha_inicio") * F.col("_precio")
-    out = out.select("seq", "recibido", "id_cliente", "id_habitacion", "fecha_inicio",
-                     "fecha_fin", "aceptada", "motivo",
-                     F.when(acc, F.col("_base") + F.col("seq")).alias("id_reserva"),
-                     F.when(acc, price).alias("_total"))
-    admitted = out.filter("aceptada")
-    new_bookings = admitted.select(
+    return out.select("seq", "recibido", "id_cliente", "id_habitacion", "fecha_inicio",
+                      "fecha_fin", "aceptada", "motivo",
+                      F.when(acc, F.col("_base") + F.col("seq")).alias("id_reserva"),
+                      F.when(acc, price).alias("_total"))
+
+
+def answers(decided: DataFrame) -> DataFrame:
+    """What the person who asked is told: whether the request was admitted, or why not, and the price."""
+    return decided.select("seq", "aceptada", "motivo", "id_reserva", F.col("_total").cast("double").alias("precio_total"))
+
+
+def admitted_bookings(decided: DataFrame) -> DataFrame:
+    """The admitted requests as rows of the bookings table."""
+    return decided.filter("aceptada").select(
         "id_reserva", "id_cliente", "id_habitacion", "fecha_inicio", "fecha_fin",
         F.lit("activa").alias("estado"), F.col("recibido").alias("fecha_creacion"),
         F.col("_total").cast(MONEY).alias("precio_total"))
+
+
+def admit_reservations(solicitudes: DataFrame, reservas: DataFrame, usuarios: DataFrame,
+                       habitaciones: DataFrame, huesped_reserva: DataFrame) -> Outcome:
+    """Admit create requests in ``seq`` order and price the admitted stays.
+
+    ``motivo`` is the first failing check: 'fechas_faltantes', 'fechas_invalidas'
+    (start not before end), 'usuario_inexistente', 'habitacion_inexistente',
+    'conflicto' (overlaps a stored booking whose status is not NULL and not exactly
+    'cancelada', or an earlier admitted request).  Admitted requests get
+    ``id_reserva = max(existing) + seq`` and ``precio_total`` = nights times the
+    room's current price; the new snapshots add them as 'activa' with a 'titular'
+    guest row each.  Room status and capacity are not checked.
+    """
+    out = decide_requests(solicitudes, reservas.filter(is_live_booking("estado")), usuarios, habitaciones,
+                          next_id(reservas, "id_reserva"))
     guest_base = next_id(huesped_reserva, "id_huesped_reserva")
-    holders = admitted.crossJoin(F.broadcast(guest_base)).select(
+    holders = out.filter("aceptada").crossJoin(F.broadcast(guest_base)).select(
         (F.col("_base") + F.col("seq")).alias("id_huesped_reserva"), "id_reserva", "id_cliente",
         F.lit("titular").alias("rol"))
     return Outcome(
-        result=out.select("seq", "aceptada", "motivo", "id_reserva",
-                          F.col("_total").cast("double").alias("precio_total")),
-        tables={"reservas": reservas.unionByName(new_bookings),
+        result=answers(out),
+        tables={"reservas": reservas.unionByName(admitted_bookings(out)),
                 "huesped_reserva": huesped_reserva.unionByName(holders)},
         rejected=out.filter(~F.col("aceptada")).select(
             "seq", "id_cliente", "id_habitacion", "fecha_inicio", "fecha_fin", "motivo"))

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from posada.session import scratch_path
-from posada.sources.schemas import EVENTOS_CONSUMO
+from posada.sources.schemas import EVENTOS_CONSUMO, SOLICITUDES
 from posada.sources.sinks import write_json_lines, write_snapshot
 from posada.sources.tables import Tables, read_sink
-from posada.streaming import arrivals, reconcile
+from posada.streaming import arrivals, front_desk, reconcile
 from posada.streaming.folding import final_rows, fold_stream, stored_stream
 from posada.streaming.replay import charges_to_events
 
@@ -157,3 +157,20 @@ def stream_guest_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     fold_stream(stored_stream(spark, f"{tables_dir}/eventos_consumo.parquet", EVENTOS_CONSUMO), folder, arrivals.OPEN_SESSIONS,
                 arrivals.fold_sessions)
     return final_rows(spark, f"{folder}/sessions", T.StructType(arrivals.OPEN_SESSIONS.fields[:-1]))
+
+
+def answer_booking_requests(tables: Tables, requests_path: str, desk_dir: str) -> DataFrame:
+    """Answer the booking requests that have arrived in a table since the last run.
+
+    ``tables`` are the bookings, people and rooms as stored when the desk opened; run it with
+    the same ones again.  Answers, new bookings and the rooms' calendar lie under ``desk_dir``.
+    Returns all answers given so far.
+    """
+    fold = front_desk.admit_arrivals(tables.reservas, tables.usuarios, tables.habitaciones)
+    fold_stream(stored_stream(tables.spark, requests_path, SOLICITUDES), desk_dir, front_desk.CALENDAR, fold)
+    return final_rows(tables.spark, f"{desk_dir}/respuestas", front_desk.ANSWERS)
+
+
+def stream_booking_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers of the live front desk to all stored booking requests."""
+    return answer_booking_requests(Tables(spark, tables_dir), f"{tables_dir}/solicitudes.parquet", scratch_path(spark, "front-desk"))
