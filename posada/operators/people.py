@@ -12,6 +12,8 @@ from posada.session import ensure_checkpoint_dir
 
 #: Names shorter than this match only when equal.
 MIN_LENGTH = 10
+#: Names that share half a name are compared with each other up to this number.
+MOST_COMPARED = 100
 #: Lower-case Latin letters with marks, and the same letters without.
 _MARKED = {chr(c): unicodedata.normalize("NFD", chr(c))[0] for c in (*range(0xDF, 0x250), *range(0x1E00, 0x1F00))}
 _MARKED = {marked: plain for marked, plain in _MARKED.items() if plain.isascii()}
@@ -40,16 +42,54 @@ def _shortened(name: Column) -> Column:
         F.sequence(F.lit(0), last - 1), lambda i: F.transform(F.sequence(i + 1, last), lambda j: two(i, j)))))
 
 
+def _halves(name: Column) -> Column:
+    """Hashes of half names; two names at most two edits apart have one in common.
+
+    Take half the length of the shorter name.  Either both end on the same characters of that
+    length, or an edit lies there.  Then at most one is left for their first characters, and
+    these leave the same rest without one of them.
+    """
+    def hashes(half: Column) -> Column:
+        start = lambda i: F.xxhash64(F.concat(F.substring(name, F.lit(1), i), F.substring(name, i + 2, half - i - 1)))
+        end = F.xxhash64(F.lit("end"), F.substring(name, F.length(name) - half + 1, half))
+        return F.concat(F.array(end), F.transform(F.sequence(F.lit(0), half - 1), start))
+
+    half = F.floor(F.length(name) / 2).cast("int")
+    return F.array_distinct(F.concat(hashes(half), hashes(half - 1)))  # the other name may be two shorter
+
+
 def _near_names(names: DataFrame) -> DataFrame:
     """Links that connect all ``names`` (``node``, ``name``) at most two edits apart.
 
+    Names that share half a name with few others are compared with these.  Where many share
+    one, comparing all of them would take the square of their number, so they are linked by
+    what is left of them without some characters.
+    """
+    parts = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    halves = names.repartition(parts, "node").select("node", F.explode(_halves(F.col("name"))).alias("half"))
+    # Spark takes exploded rows to be as small as the names; unhinted, it would broadcast them.
+    sizes = halves.groupBy("half").agg(F.count("*").alias("size")).where("size > 1")
+    shared = halves.hint("merge").join(sizes, "half").checkpoint()
+    alike = (shared.where(F.col("size") <= MOST_COMPARED).join(names, "node")
+             .groupBy("half").agg(F.collect_list(F.struct("node", "name")).alias("names")))
+    links = (alike.select(F.explode("names").alias("a"), "names").select("a", F.explode("names").alias("b"))
+             .where("a.node < b.node AND levenshtein(a.name, b.name, 2) >= 0")
+             .select(F.col("b.node").alias("node"), F.col("a.node").alias("near")).distinct())
+    crowded = shared.where(F.col("size") > MOST_COMPARED).select("node").distinct()
+    return links if crowded.isEmpty() else links.union(_near_by_rests(names.join(crowded, "node", "left_semi")))
+
+
+def _near_by_rests(names: DataFrame) -> DataFrame:
+    """Links that connect all ``names`` at most two edits apart, however many are alike.
+
     Two names are that close exactly when they leave the same rest in one of four ways, each
     of which makes everyone in a group of rows close to one of them.  So each group gives one
     link per row, and neither pairs are listed nor distances computed.
     """
-    rests = names.select("node", F.inline(_shortened(F.col("name"))))
+    parts = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rests = names.repartition(parts, "node").select("node", F.inline(_shortened(F.col("name"))))
     shared = rests.groupBy("rest").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("rest")
-    rests = rests.join(shared, "rest").checkpoint()
+    rests = rests.hint("merge").join(shared, "rest").checkpoint()
     whole, one, two = rests.where("first < 0"), rests.where("first >= 0 AND second < 0"), rests.where("second >= 0")
     least = F.min("node").alias("near")
     # One character added or replaced, or one added and another removed.

@@ -49,6 +49,28 @@ def test_people_equal_those_of_all_pairs(spark):
         assert people(df) == plain_people(part)
 
 
+def test_people_are_the_same_however_many_names_are_compared(spark, monkeypatch):
+    draw = random.Random(9)
+    names = [f"{w} {draw.randrange(10**5):05d}" for w in ["guest"] * 90 + ["hotel guest"] * 40 + ["gest"] * 20]
+    df = spark.createDataFrame(list(enumerate(names)), "id long, nombre_completo string")
+    for most in (1, 5, 1000):
+        monkeypatch.setattr("posada.operators.people.MOST_COMPARED", most)
+        assert people(df) == plain_people(names)
+
+
+def test_small_tables_of_long_names_need_no_large_broadcast(spark, scratch):
+    draw = random.Random(5)
+    names = ["".join(draw.choices("abcdefghij", k=60)) for _ in range(300)]
+    names += [name[1:] for name in names]
+    df = spark.createDataFrame(list(enumerate(names)), "id long, nombre_completo string")
+    df.write.parquet(f"{scratch}/names")  # files tell Spark how small the table is
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "48m")
+    try:
+        assert people(spark.read.parquet(f"{scratch}/names")) == {i: (i % 300, 2) for i in range(600)}
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_case_accents_and_spacing_do_not_matter(spark):
     names = ["José  Peña Ruiz", "jose pena ruiz ", "Jose Penna Ruis", "JOSÉ PEÑA RUIZ", "Ana", " ANÁ ", "Eva", "", "  "]
     df = spark.createDataFrame(list(enumerate(names)), "id long, nombre_completo string")
