@@ -40,6 +40,8 @@ TOKENS = 96
 SMALL_NODE = 12
 MOST_OTHERS = 1_000
 BLOCK = 256
+#: How many ids of texts to compare are sent to every executor, some 80 bytes each.
+SENT_IDS = 1_000_000
 
 _FACTORS = np.random.default_rng(5).integers(1, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -234,7 +236,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, trees: int = TREES) -> D
             # Whatever is compared later met another set in the first nodes.
             met = pairs.select(F.explode(F.array("a", "b")).alias("num")).distinct()
             chosen = sets.join(met, "num", "left_semi").select("num", "set_id", "doc_id").checkpoint()
-            texts = (docs.join(chosen, docs.doc_id.eqNullSafe(chosen.doc_id), "left_semi")
+            # Sending the ids to the documents spares a shuffle of all their texts.
+            ids = chosen.select("doc_id")
+            ids = F.broadcast(ids) if chosen.count() <= SENT_IDS else ids
+            texts = (docs.join(ids, docs.doc_id.eqNullSafe(ids.doc_id), "left_semi")
                      .mapInArrow(_set_texts, "set_id binary, text string")
                      .groupBy("set_id").agg(F.first("text").alias("text"))
                      .join(chosen, "set_id").select("num", "text").persist(StorageLevel.DISK_ONLY))
@@ -253,6 +258,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, trees: int = TREES) -> D
             break
         entering = rest.join(sets.select("num", "tokens"), "num").select("num", "tokens", "node").checkpoint()
         levels = 2
+    texts.unpersist()
     grouped = (sets.join(groups, sets.num == groups.node, "left")
                .select("set_id", "doc_id", F.coalesce("root", "num").alias("root")))
     names = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))

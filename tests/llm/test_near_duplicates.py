@@ -5,6 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from posada.functions.components import connected_components
+from posada.llm import near_duplicates as operator
 from posada.llm.near_duplicates import near_duplicates
 from tests.llm.rows import documents, edited, odd_texts, prose
 
@@ -61,3 +62,19 @@ def test_components_of_a_long_chain_and_a_star(spark):
     star = [(1000, k) for k in range(900, 1400)]
     got = connected_components(spark.createDataFrame(chain + star, "a long, b long")).collect()
     assert {r.node: r.root for r in got} == {**{k: 1 for k in range(2, 61)}, **{k: 900 for k in range(901, 1400)}}
+
+
+def test_only_texts_to_compare_are_shuffled(spark, monkeypatch):
+    texts = [prose(80, seed) for seed in range(40)]
+    df = documents(spark, texts + [edited(t, 1, 7) for t in texts[:10]] + [None, "", "two words"])
+    plans, persist = [], type(df).persist
+
+    def noted(frame, *level):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return persist(frame, *level)
+
+    monkeypatch.setattr(type(df), "persist", noted)
+    check(df, 80)
+    assert any("BroadcastHashJoin" in plan and "LeftSemi" in plan for plan in plans)
+    monkeypatch.setattr(operator, "SENT_IDS", 0)  # too many ids to send
+    check(df, 80)
