@@ -200,6 +200,7 @@ def _encode(tokenizer_json: str):
                     "doc_id": batch.column("doc_id").slice(first, end - first),
                     "ids": pa.array([ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary()),
                     "doc_tokens": np.diff(bounds) + 1, "curve": np.concatenate(curve)})
+        pa.default_memory_pool().release_unused()  # the worker process lives on for other stages
 
     return run
 

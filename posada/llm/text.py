@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 ASCII_LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90),
                        np.arange(256) + 32, np.arange(256)).astype(np.uint8)
