@@ -64,6 +64,20 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert {r.node: r.root for r in got} == {**{k: 1 for k in range(2, 61)}, **{k: 900 for k in range(901, 1400)}}
 
 
+def test_components_shuffle_links_few_times_a_round(spark, monkeypatch):
+    links = spark.createDataFrame([(k, k + 1) for k in range(1, 9)] + [(20, 4), (20, 11), (12, 11)], "a long, b long")
+    shuffles, checkpoint = [], type(links).checkpoint
+
+    def noted(frame, *args):
+        shuffles.append(len(re.findall(r"\bExchange ", frame._jdf.queryExecution().executedPlan().toString())))
+        return checkpoint(frame, *args)
+
+    monkeypatch.setattr(type(links), "checkpoint", noted)
+    got = connected_components(links).collect()
+    assert {r.node: r.root for r in got} == {k: 1 for k in (*range(2, 10), 11, 12, 20)}
+    assert 1 < max(shuffles) <= 7, shuffles
+
+
 def test_only_texts_to_compare_are_shuffled(spark, monkeypatch):
     texts = [prose(80, seed) for seed in range(40)]
     df = documents(spark, texts + [edited(t, 1, 7) for t in texts[:10]] + [None, "", "two words"])
